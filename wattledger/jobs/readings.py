@@ -13,10 +13,9 @@ from wattledger.operators.groups import least_row
 from wattledger.operators.keys import UID_PREFIX, duplicate_keys, with_new_ids, with_uid
 from wattledger.operators.ranges import timed
 from wattledger.schema import READING_KEY, VALUES
-from wattledger.session import cached
-from wattledger.sources.folders import Folder, shared_folder
+from wattledger.sources.folders import scratch_folder
 from wattledger.sources.ordered import read_in_order, write_in_order
-from wattledger.sources.table import Batch, Table
+from wattledger.sources.table import Batch, Table, materialize
 
 log = logging.getLogger(__name__)
 
@@ -41,25 +40,21 @@ def highest_id(table: Table) -> int:
 
 def insert_readings(
     table: Table, rows: DataFrame, key: Sequence[str] = READING_KEY, batch: Batch | None = None
-) -> int:
-    """Append rows that are unique in `key`, and return how many there were.
+) -> None:
+    """Append rows, filling in the table's own `id`, `uid` and `loaded_at` as far as it has them.
 
-    The table's own `id`, `uid` and `loaded_at` are filled in, as far as it has these columns.
+    `key` must tell any two different rows apart.
     """
-    columns = table.columns()
-    facts = ["count(*) AS inserted"]
+    columns, measures = table.columns(), {}
     if "id" in columns:
-        rows = with_new_ids(rows, key, highest_id(table))
-        facts.append("max(id) AS highest_id")
+        last_id = highest_id(table)
+        rows = with_new_ids(rows, key, last_id)
+        measures["highest_id"] = F.coalesce(F.max("id"), F.lit(last_id))
     if "uid" in columns:
         rows = with_uid(rows)
     if "loaded_at" in columns:
         rows = rows.withColumn("loaded_at", instant(datetime.now(timezone.utc)))
-    with cached(rows):
-        notes = rows.selectExpr(*facts).first().asDict()
-        if notes["inserted"]:
-            table.append(rows, batch, **notes)
-    return notes["inserted"]
+    table.append(rows, batch, **measures)
 
 
 def compact(table: Table, set_aside: Table) -> None:
@@ -71,16 +66,28 @@ def compact(table: Table, set_aside: Table) -> None:
     version, columns = table.version(), table.columns()
     rows = table.read(version).selectExpr(*columns)
     with table.replacing(least_row(timed(rows), READING_KEY, ["loaded_at", *VALUES])) as kept:
-        surplus = (
-            rows.selectExpr("*", "1 AS _weight")
-            .union(kept.selectExpr(*columns, "-1"))
-            .groupBy(*columns)
-            .agg(F.expr("sum(_weight) AS copies"))
-            .where("copies > 0")
-        )
+        surplus = _surplus(rows, kept.selectExpr(*columns))
         set_aside.append(surplus, Batch(table.path, version.number))
 
 
+def _surplus(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows less the kept ones, with equal rows counted in `copies`.
+
+    Only repeated times can have any. They are written first, so that Spark knows their true size
+    and can spare all other rows the shuffle if they are few.
+    """
+    repeated = materialize(duplicate_keys(rows, READING_KEY).drop("row_count"), "repeated-times")
+    return (
+        rows.selectExpr("*", "1 AS _weight")
+        .union(kept.selectExpr("*", "-1"))
+        .join(repeated, list(READING_KEY), "left_semi")
+        .unionByName(rows.where("tm IS NULL").selectExpr("*", "1 AS _weight"))
+        .groupBy(*rows.columns)
+        .agg(F.expr("sum(_weight) AS copies"))
+        .where("copies > 0")
+    )
+
+
 def with_copy_counts(compacted: DataFrame, set_aside: DataFrame) -> DataFrame:
     """Add how many `copies` each compacted row had, and whether they were `conflicting`."""
     values = f"struct({', '.join(VALUES)})"
@@ -101,7 +108,7 @@ def add_surrogate_key(table: Table, prefix: str = UID_PREFIX) -> KeyReport:
     rows, last_id = table.read(), highest_id(table)
     if "id" not in rows.columns:
         rows = rows.withColumn("id", F.lit(None).cast("bigint"))
-    with Folder(table.spark, shared_folder(table.spark)).scratch() as scratch:
+    with scratch_folder(table.spark) as scratch:
         order = [F.asc_nulls_last("tm"), F.asc("meter_id")]
         write_in_order(rows.where("id IS NULL"), order, f"{scratch}/sorted")
         numbered = read_in_order(table.spark, f"{scratch}/sorted")

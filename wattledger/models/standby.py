@@ -1,11 +1,7 @@
 """Each meter's steady night-time load, found by discarding outliers until none is left."""
 
-import math
-from collections.abc import Callable
-from fractions import Fraction
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,87 +11,57 @@ from wattledger.sources.table import materialize
 
 NIGHT_HOURS = (1, 2, 3, 4)
 
-# Below this many watts every value has a bin of its own; beyond it a bin is this wide. A meter
-# thus has fewer than 200,000 bins, however many readings and wild values it has.
-COARSE_BIN = 2**16
+# So many clips run in one stage, without a shuffle between them, before the result is written.
+CLIPS_PER_PASS = 8
 
-_OUTCOME = (
-    "meter_id bigint, seen bigint, kept bigint, standby_pwr double,"
-    " lowest bigint, highest bigint, settled boolean"
-)
+_METER = "OVER (PARTITION BY meter_id)"
 
 
-def standby_power(readings: DataFrame, zone: str = LOCAL_ZONE, deviations: float = 2.5) -> DataFrame:
+def standby_power(
+    readings: DataFrame, zone: str = LOCAL_ZONE, deviations: float = 2.5
+) -> DataFrame:
     """Per meter, its night-time `points`, how many are `kept`, and their mean `standby_pwr`.
 
     Points further than `deviations` standard deviations from the mean are discarded, again and
-    again. The repeating happens on a histogram per meter, so the readings are read once. Only a
-    meter whose limits come to lie inside a coarse bin is counted again, within those limits.
+    again until none is. The readings are read once, into a count per meter and wattage, and each
+    further pass takes only the meters that have not settled.
     """
-    if deviations < 1:
-        raise ValueError("fewer than one deviation could discard every point")
+    if deviations <= 1:
+        raise ValueError("one deviation or less could discard every point")
     night = readings.where(F.hour(wall_clock("tm", zone)).isin(*NIGHT_HOURS))
-    points = power_points(night).select("meter_id", "pwr")
-    clip = _clipper(Fraction(deviations))
-
-    passes, remaining = [], points
-    while True:
-        outcome = _histogram(remaining).groupBy("meter_id").applyInArrow(clip, _OUTCOME)
-        passes.append(materialize(outcome, "standby"))
-        unsettled = passes[-1].where("NOT settled")
-        if unsettled.isEmpty():
-            break
-        remaining = points.join(unsettled, "meter_id").where("pwr BETWEEN lowest AND highest")
-
+    levels = (
+        power_points(night)
+        .groupBy("meter_id", "pwr")
+        .count()
+        .selectExpr("*", f"sum(count) {_METER} AS points")
+    )
+    settled = []
+    while not settled or not levels.isEmpty():
+        for _ in range(CLIPS_PER_PASS):
+            levels = _clip(levels, deviations)
+        passed = materialize(levels.selectExpr("*", f"n = sum(count) {_METER} AS done"), "standby")
+        settled.append(passed.where("done"))
+        levels = passed.where("NOT done")
     return (
-        reduce(DataFrame.union, passes)
-        .groupBy("meter_id")
-        .agg(
-            F.expr("max(seen) AS points"),
-            F.expr("min(kept) AS kept"),
-            F.expr("min_by(standby_pwr, kept) AS standby_pwr"),
-        )
+        reduce(DataFrame.union, settled)
+        .groupBy("meter_id", "points")
+        .agg(F.expr("sum(count) AS kept"), F.expr("sum(count * pwr) / sum(count) AS standby_pwr"))
     )
 
 
-def _histogram(points: DataFrame) -> DataFrame:
-    """Per bin its extremes and the moments of its values, taken from the bin's `base`."""
-    offset = f"if(abs(bigint(pwr)) < {COARSE_BIN}, 0L, pmod(pwr, {COARSE_BIN}L))"
+def _clip(levels: DataFrame, deviations: float) -> DataFrame:
+    """Discard each meter's outliers once. `n` is the number of points that it had before.
+
+    Distances are scaled by `n` to be whole numbers, so that a point right on the limit stays.
+    """
+    level = ("meter_id", "pwr", "count", "points")
     return (
-        points.selectExpr("meter_id", "pwr", f"{offset} AS above")
-        .groupBy("meter_id", F.expr("pwr - above").alias("base"))
-        .agg(
-            F.expr("min(pwr) AS low"),
-            F.expr("max(pwr) AS high"),
-            F.expr("count(*) AS points"),
-            F.expr("sum(above) AS total"),
-            F.expr("sum(above * above) AS squares"),
+        levels.selectExpr(
+            *level,
+            f"sum(count) {_METER} AS n",
+            f"pow(pwr * sum(count) {_METER} - sum(count * pwr) {_METER}, 2) AS squared",
         )
+        .selectExpr("*", f"sum(count * squared) {_METER} AS all_squared")
+        .where(f"n * squared <= {deviations**2}D * all_squared")
+        .selectExpr(*level, "n")
     )
-
-
-def _clipper(deviations: Fraction) -> Callable[[pa.Table], pa.Table]:
-    """The work for one meter, in whole numbers so that a point right on a limit stays."""
-
-    def clip(histogram: pa.Table) -> pa.Table:
-        columns = histogram.select(["base", "low", "high", "points", "total", "squares"])
-        bins = [
-            (low, high, n, n * base + total, n * base**2 + 2 * base * total + squares)
-            for base, low, high, n, total, squares in zip(*columns.to_pydict().values())
-        ]
-        seen = sum(each[2] for each in bins)
-        while True:
-            lows, highs, *moments = zip(*bins)
-            n, total, squares = map(sum, moments)
-            reach = math.isqrt(int(deviations**2 * (n * squares - total**2)))
-            lowest = max(-((reach - total) // n), min(lows))
-            highest = min((total + reach) // n, max(highs))
-            settled = (lowest, highest) == (min(lows), max(highs))
-            bins = [each for each in bins if each[1] >= lowest and each[0] <= highest]
-            if settled or any(each[0] < lowest or each[1] > highest for each in bins):
-                break
-        meter = histogram["meter_id"][0].as_py()
-        outcome = dict(meter_id=meter, seen=seen, kept=n, standby_pwr=total / n)
-        return pa.Table.from_pylist([outcome | dict(lowest=lowest, highest=highest, settled=settled)])
-
-    return clip

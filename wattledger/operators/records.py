@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.periods import UTC_DAYS
 from wattledger.operators.groups import greatest_row
 from wattledger.operators.series import Running, even_blocks, with_running
 
@@ -118,6 +119,32 @@ def version_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def replication_status(changes: DataFrame) -> DataFrame:
+    """Per node and UTC day, how many of its writes have turned up in another node's log.
+
+    A write and its replicated twin agree in id, operation and time. `max_lag` is the greatest
+    distance between such a pair in the combined log.
+    """
+    writer = F.coalesce("origin", "node_name").alias("node_name")
+    return (
+        logged_changes(changes)
+        .groupBy(writer, "id", "op", "updated_at")
+        .agg(
+            F.expr("min(if(origin IS NULL, change_seq, NULL)) AS written"),
+            F.expr("min(if(origin IS NULL, NULL, change_seq)) AS applied"),
+        )
+        .where("written IS NOT NULL")
+        .groupBy("node_name", UTC_DAYS.period_of("updated_at").alias("day"))
+        .agg(
+            F.expr("count(*) AS writes"),
+            F.expr("count(applied) AS replicated"),
+            F.expr("count_if(applied IS NULL) AS pending"),
+            F.expr("min(if(applied IS NULL, written, NULL)) AS first_pending_seq"),
+            F.expr("max(applied - written) AS max_lag"),
+        )
+    )
+
+
 def _events(snapshot: DataFrame, changes: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """The snapshot followed by the log, in which a change that was delivered twice counts once."""
     return snapshot_events(snapshot).select(*columns).union(changes.select(*columns).distinct())

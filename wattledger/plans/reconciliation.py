@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.functions.counters import delta
 from wattledger.functions.periods import UTC_DAYS
@@ -27,7 +28,7 @@ def sync_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     replica = working_copy(load_replica(spark, data_dir), target)
     before = replica.version()
     sync.sync(spark, data_dir, target, "meter_readings")
-    appended = replica.read_appended(before, replica.version())
+    appended = replica.read_appended(before)
     return appended.selectExpr(*READING_KEY, *VALUES, "id", "uid")
 
 
@@ -58,8 +59,8 @@ def sync_both_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     primary_before, replica_before = primary.version(), replica.version()
     sync.sync_both_ways(primary, replica)
     parts = {
-        "added_to_primary": primary.read_appended(primary_before, primary.version()),
-        "added_to_replica": replica.read_appended(replica_before, replica.version()),
+        "added_to_primary": primary.read_appended(primary_before),
+        "added_to_replica": replica.read_appended(replica_before),
         "primary_rows": primary.read(),
         "replica_rows": replica.read(),
     }
@@ -98,7 +99,7 @@ def sync_then_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     version_before, net_before = replica.version(), net_use("net_before")
     sync.sync_then_refresh(load_readings(spark, data_dir), replica, summary)
     return (
-        replica.read_appended(version_before, replica.version())
+        replica.read_appended(version_before)
         .groupBy("meter_id", UTC_DAYS.period_of("tm").alias("day"))
         .agg(F.expr("count(*) AS rows_added"))
         .join(net_before, ["meter_id", "day"], "left")
@@ -173,15 +174,14 @@ FROM {sql.missing("meter_readings", "replica_readings", f"loaded_at, {sql.INGEST
 
 def sync_missing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a continuous sync appends to the replica, across a restart."""
-    work = workspace(spark, "sync-stream")
-    landing, replica = f"{work}/landing", working_copy(load_replica(spark, data_dir), work)
+    replica = working_copy(load_replica(spark, data_dir))
     before = replica.version()
-    replay(
-        {landing: load_readings(spark, data_dir)},
-        "loaded_at",
-        lambda: start_sync(arriving(spark, landing, READINGS), replica, f"{work}/checkpoint"),
-    )
-    return replica.read_appended(before, replica.version()).select(*READING_KEY, *INGESTED_VALUES)
+
+    def start(landing: str, checkpoint: str) -> StreamingQuery:
+        return start_sync(arriving(spark, landing, READINGS), replica.path, checkpoint)
+
+    replay([load_readings(spark, data_dir)], "loaded_at", start)
+    return replica.read_appended(before).select(*READING_KEY, *INGESTED_VALUES)
 
 
 REPLICA_LAG_STREAM_SQL = """
@@ -195,21 +195,18 @@ WHERE tm IS NOT NULL AND (replica_at IS NULL OR replica_at > primary_at + INTERV
 
 def replica_lag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that reached the replica over an hour late or never, from two streams."""
-    work = workspace(spark, "replica-lag")
-    primary, replica, target = f"{work}/primary", f"{work}/replica", f"{work}/findings"
-    readings = load_readings(spark, data_dir)
-    replay(
-        {
-            primary: readings.select(*READING_KEY, "loaded_at"),
-            replica: load_replica(spark, data_dir).select(*READING_KEY, "loaded_at"),
-        },
-        "loaded_at",
-        lambda: start_lag_watch(
-            arriving(spark, primary, READINGS),
-            arriving(spark, replica, KEYED_READINGS),
+    primary, replica = load_readings(spark, data_dir), load_replica(spark, data_dir)
+    target = workspace(spark, "replica-lag")
+
+    def start(primary_landing: str, replica_landing: str, checkpoint: str) -> StreamingQuery:
+        return start_lag_watch(
+            arriving(spark, primary_landing, READINGS),
+            arriving(spark, replica_landing, KEYED_READINGS),
             target,
-            f"{work}/checkpoint",
-            folder_grain=folder_grain_for(readings),
-        ),
-    )
+            checkpoint,
+            folder_grain=folder_grain_for(primary),
+        )
+
+    arrivals = [rows.select(*READING_KEY, "loaded_at") for rows in (primary, replica)]
+    replay(arrivals, "loaded_at", start)
     return Table(spark, target).rows()

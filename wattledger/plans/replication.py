@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.jobs.records import merge_records
 from wattledger.operators import records
@@ -28,18 +29,17 @@ QUALIFY change_seq = max(change_seq) OVER (PARTITION BY id) AND op <> 'D'
 """
 
 
-def replicate_one_way_stream(spark: SparkSession, data_dir: str, copy_first: bool = True) -> DataFrame:
+def replicate_one_way_stream(
+    spark: SparkSession, data_dir: str, copy_first: bool = True
+) -> DataFrame:
     """A subscriber's table after it has copied node a and applied all of that node's changes."""
-    work = workspace(spark, "subscription")
-    landing, target, checkpoint = f"{work}/landing", f"{work}/records", f"{work}/checkpoint"
-    publisher = load(spark, data_dir, "node_a_records")
-    replay(
-        {landing: load(spark, data_dir, "record_changes")},
-        "updated_at",
-        lambda: subscribe(
-            publisher, arriving(spark, landing, CHANGES), "a", target, checkpoint, copy_first
-        ),
-    )
+    publisher, target = load(spark, data_dir, "node_a_records"), workspace(spark, "subscriber")
+
+    def start(landing: str, checkpoint: str) -> StreamingQuery:
+        changes = arriving(spark, landing, CHANGES)
+        return subscribe(publisher, changes, "a", target, checkpoint, copy_first)
+
+    replay([load(spark, data_dir, "record_changes")], "updated_at", start)
     return live_records(spark, target)
 
 
@@ -59,15 +59,38 @@ SELECT unnest(['a', 'b']) AS node_name, id, payload, updated_at FROM (
 
 def replicate_two_way_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both nodes' tables after they have exchanged their rows and all of their changes."""
-    work = workspace(spark, "two-way")
-    landing, paths = f"{work}/landing", {node: f"{work}/node_{node}" for node in "ab"}
-    nodes = [(load(spark, data_dir, f"node_{node}_records"), path) for node, path in paths.items()]
-    replay(
-        {landing: load(spark, data_dir, "record_changes")},
-        "change_seq",
-        lambda: replicate_between(nodes, arriving(spark, landing, CHANGES), f"{work}/checkpoint"),
-    )
-    return labelled("node_name", ((node, live_records(spark, path)) for node, path in paths.items()))
+    paths = {node: workspace(spark, f"node-{node}") for node in ("a", "b")}
+    nodes = [(load(spark, data_dir, f"node_{node}_records"), paths[node]) for node in paths]
+
+    def start(landing: str, checkpoint: str) -> StreamingQuery:
+        return replicate_between(nodes, arriving(spark, landing, CHANGES), checkpoint)
+
+    replay([load(spark, data_dir, "record_changes")], "change_seq", start)
+    return labelled("node_name", ((node, live_records(spark, paths[node])) for node in paths))
+
+
+REPLICATION_STATUS_SQL = f"""
+WITH logged AS (
+    SELECT node_name, origin, id, op, updated_at, min(change_seq) AS seq FROM ({_LOGGED_SQL})
+    GROUP BY ALL
+), writes AS (
+    SELECT *, (
+        SELECT min(seq) FROM logged twin
+        WHERE twin.origin = own.node_name AND twin.id = own.id AND twin.op = own.op
+            AND twin.updated_at = own.updated_at
+    ) AS twin_seq
+    FROM logged own WHERE origin IS NULL
+)
+SELECT node_name, timezone('UTC', updated_at)::DATE AS day, count(*) AS writes,
+    count(twin_seq) AS replicated, count(*) - count(twin_seq) AS pending,
+    min(seq) FILTER (twin_seq IS NULL) AS first_pending_seq, max(twin_seq - seq) AS max_lag
+FROM writes GROUP BY ALL
+"""
+
+
+def replication_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node and day, how many of its writes the other node has applied and how many wait."""
+    return records.replication_status(load(spark, data_dir, "record_changes"))
 
 
 RECORD_CONFLICTS_SQL = """

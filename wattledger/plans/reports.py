@@ -93,6 +93,21 @@ def daily_usage_report(
     return reports.daily_usage(summary.read(), readings, now, zone)
 
 
+DAILY_USAGE_REPORT_LOCAL_SQL = f"""
+SELECT meter_id, period AS time, {sql.FLOWS}
+FROM {sql.ends("day", LOCAL_ZONE)} WHERE period BETWEEN '2024-10-15' AND '2024-11-04'
+UNION ALL
+SELECT meter_id, period, {sql.FLOWS} FROM {_TODAY_SQL}
+"""
+
+
+def daily_usage_report_local(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """The daily usage panel on a summary of local days, so that no hour counts in two rows."""
+    return daily_usage_report(spark, data_dir, now, summary_zone=zone, zone=zone)
+
+
 MONTHLY_USAGE_REPORT_SQL = f"""
 SELECT meter_id, period AS time, {sql.FLOWS}
 FROM {sql.ends("month")} WHERE period BETWEEN '2023-01-01' AND '2024-10-01'

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.functions.periods import LOCAL_ZONE, UTC_DAYS, UTC_MONTHS, Calendar, wall_clock
 from wattledger.jobs.summaries import StoredSummary
@@ -16,7 +17,6 @@ from wattledger.plans.common import BUILT_AT, NOW, built_summary, loaded_before,
 from wattledger.schema import READINGS
 from wattledger.session import in_parallel
 from wattledger.sources.dataset import load_readings
-from wattledger.sources.folders import workspace
 from wattledger.sources.landing import arriving
 from wattledger.streaming.replay import replay, replay_into_table
 from wattledger.streaming.summaries import start_closed_days, start_summary
@@ -215,13 +215,11 @@ def _refreshed(
 
 
 def _streamed(readings: DataFrame, calendar: Calendar) -> DataFrame:
-    spark = readings.sparkSession
-    work, summary = workspace(spark, "summary-stream"), new_summary(readings, calendar)
-    landing = f"{work}/landing"
-    replay(
-        {landing: readings.select("meter_id", *READING_ORDER, "loaded_at")},
-        "loaded_at",
-        lambda: start_summary(arriving(spark, landing, READINGS), summary, f"{work}/checkpoint"),
-        deliveries=3,
-    )
+    summary = new_summary(readings, calendar)
+
+    def start(landing: str, checkpoint: str) -> StreamingQuery:
+        return start_summary(arriving(readings.sparkSession, landing, READINGS), summary, checkpoint)
+
+    history = readings.select("meter_id", *READING_ORDER, "loaded_at")
+    replay([history], "loaded_at", start, deliveries=3)
     return _counter_ends(summary)

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 
 from pyspark.sql import SparkSession
@@ -83,6 +83,11 @@ def workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A fresh folder in the shared one, for files that are needed only within a block."""
+    return Folder(spark, shared_folder(spark)).scratch()
+
+
 @cache
 def _folder_of_this_process() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="wattledger-", ignore_cleanup_errors=True)

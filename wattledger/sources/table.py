@@ -18,7 +18,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -109,8 +109,9 @@ class Table:
             .drop("_day")
         )
 
-    def read_appended(self, earlier: Version, later: Version) -> DataFrame | None:
-        """The rows added between two versions, or None if any rows were replaced."""
+    def read_appended(self, earlier: Version, later: Version | None = None) -> DataFrame | None:
+        """The rows added since a version, up to a later one; None if any rows were replaced."""
+        later = later or self.version()
         if not set(earlier.folders) <= set(later.folders):
             return None
         return self._scan(later, sorted(set(later.folders) - set(earlier.folders)))
@@ -121,11 +122,20 @@ class Table:
             self._publish(replace(self._base(schema), number=1))
         return self
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
-        """Add rows by column name. Missing columns become null; an unknown one is an error."""
-        if not self.has_applied(batch):
-            base = self._base(rows.schema)
-            self._publish(self._write(base, rows, base.folders, batch, notes))
+    def append(self, rows: DataFrame, batch: Batch | None = None, **measures: Column) -> None:
+        """Add rows by column name. Missing columns become null; an unknown one is an error.
+
+        `measures` are aggregates over the rows as written. They become the new version's notes.
+        """
+        if self.has_applied(batch):
+            return
+        base = self._base(rows.schema)
+        version = self._write(base, rows, base.folders, batch, {})
+        if measures:
+            aggregates = (measure.alias(name) for name, measure in measures.items())
+            notes = self.read_appended(base, version).agg(*aggregates).first().asDict()
+            version = replace(version, notes=notes)
+        self._publish(version)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
         """Replace all rows, and the columns with them."""

@@ -22,18 +22,19 @@ from wattledger.streaming.runner import for_each_batch
 
 
 def start_sync(
-    readings: DataFrame, target: Table, checkpoint: str, every: str | None = None
+    readings: DataFrame, target: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each arriving reading unless the target has its meter and time.
+    """Append each arriving reading unless the table at `target` has its meter and time.
 
     Of several such readings the one that was loaded first wins. A replayed batch finds its own
     rows in the target and adds nothing.
     """
+    table = Table(readings.sparkSession, target)
 
     def append_missing(arrived: DataFrame, _: Batch) -> None:
-        held = target.read_days_of(arrived)
+        held = table.read_days_of(arrived)
         missing = missing_rows(arrived, held, prefer=("loaded_at", *INGESTED_VALUES))
-        insert_readings(target, missing.drop("loaded_at"))
+        insert_readings(table, missing.drop("loaded_at"))
 
     copied = insertable(readings, generated=("id", "uid"))
     return for_each_batch(copied, append_missing, checkpoint, every)
