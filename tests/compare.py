@@ -1,7 +1,6 @@
 """Comparing Spark results with DuckDB's, by types and by rows in any order."""
 
 import math
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -14,8 +13,7 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
-            if Path(path_of(data_dir, name)).exists():
-                database.sql(f"CREATE VIEW {name} AS FROM '{path_of(data_dir, name)}'")
+            database.sql(f"CREATE VIEW {name} AS FROM '{path_of(data_dir, name)}'")
         return database.sql(query).to_arrow_table()
 
 
@@ -28,14 +26,16 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:
         found, wanted = actual[field.name], expected[field.name].cast(field.type)
-        if found.equals(wanted):
-            continue
-        for row, (a, b) in enumerate(zip(found, wanted)):
-            assert _close(a, b), f"{field.name} differs:\n{actual[row : row + 1].to_pylist()}\n{expected[row : row + 1].to_pylist()}"
+        if not found.equals(wanted):
+            wrong = [n for n, pair in enumerate(zip(found, wanted)) if not _close(*pair)][:2]
+            assert not wrong, f"{actual.take(wrong).to_pylist()}\n{expected.take(wrong).to_pylist()}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(f.name, "instant" if getattr(f.type, "tz", None) else str(f.type)) for f in table.schema]
+    return [
+        (field.name, "instant" if getattr(field.type, "tz", None) else str(field.type))
+        for field in table.schema
+    ]
 
 
 def _close(a: pa.Scalar, b: pa.Scalar) -> bool:
