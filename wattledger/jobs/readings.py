@@ -29,7 +29,7 @@ class KeyReport:
 
 
 def highest_id(table: Table) -> int:
-    """The greatest id in a table, 0 if it has none. An insert notes it, to spare the next a scan."""
+    """The greatest id in a table, 0 if it has none. Inserts note it, which spares a scan."""
     version = table.version()
     if "highest_id" in version.notes:
         return version.notes["highest_id"]

@@ -30,7 +30,9 @@ def estimate_days(usable_days: DataFrame, tolerance: float = 0.008) -> DataFrame
         levels.selectExpr("meter_id", "level", "explode(days) AS day")
         .join(factors, "day")
         .join(observed, ["meter_id", "day"], "left")
-        .selectExpr("meter_id", "day", "import_kwh AS observed_kwh", "level * factor AS estimate_kwh")
+        .selectExpr(
+            "meter_id", "day", "import_kwh AS observed_kwh", "level * factor AS estimate_kwh"
+        )
     )
 
 

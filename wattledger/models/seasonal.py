@@ -13,7 +13,7 @@ def fit_cycles(usable_days: DataFrame, min_months: int = 6) -> DataFrame:
     """
     moments = (
         usable_days.selectExpr(
-            "meter_id", "day", "double(import_kwh) AS y", f"cos({_ANGLE}) AS c", f"sin({_ANGLE}) AS s"
+            "*", "double(import_kwh) AS y", f"cos({_ANGLE}) AS c", f"sin({_ANGLE}) AS s"
         )
         .groupBy("meter_id")
         .agg(

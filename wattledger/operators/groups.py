@@ -85,7 +85,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, **extra: Colu
     return (
         rows.groupBy(*keys, value)
         .count()
-        .withColumns({"_reached": F.sum("count").over(so_far), "_total": F.sum("count").over(group)})
+        .withColumn("_reached", F.sum("count").over(so_far))
+        .withColumn("_total", F.sum("count").over(group))
         .groupBy(*keys)
         .agg(
             F.expr(f"(double({lower}) + {upper}) / 2 AS median_{value}"),
@@ -94,7 +95,9 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, **extra: Colu
     )
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
+) -> DataFrame:
     """The first `count` rows per key, or overall without keys, numbered from 1 in `place`.
 
     Spark keeps only each task's best rows before the shuffle, so no group is gathered whole.

@@ -1,6 +1,6 @@
 """Readings as series of points, with one value per meter and time: the least that was stored."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,15 @@ def one_per_time(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def for_each_register(registers: Sequence[str], measures: Mapping[str, str]) -> list[Column]:
+    """A column `<measure>_<register>` for each SQL template, in which `{r}` is the register."""
+    return [
+        F.expr(f"{template.format(r=register)} AS {measure}_{register}")
+        for register in registers
+        for measure, template in measures.items()
+    ]
+
+
 def per_register(
     rows: DataFrame, keys: Sequence[str], registers: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:

@@ -127,7 +127,6 @@ def yearly_quantiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
         powered(readings)
         .groupBy("meter_id", F.year(UTC_DAYS.period_of("tm")).alias("year"))
         .agg(F.expr("count(*) AS readings"), levels.alias("levels"))
-        .selectExpr(
-            "meter_id", "year", "readings", *(f"levels[{n}] AS {q}" for n, q in enumerate(QUANTILES))
-        )
+        .withColumns({name: F.get("levels", n) for n, name in enumerate(QUANTILES)})
+        .drop("levels")
     )

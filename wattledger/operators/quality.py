@@ -13,7 +13,13 @@ from wattledger.functions.periods import (
     interval_start,
     micros,
 )
-from wattledger.operators.points import WITHIN_DAY, net_crossings, one_per_time, per_register
+from wattledger.operators.points import (
+    WITHIN_DAY,
+    for_each_register,
+    net_crossings,
+    one_per_time,
+    per_register,
+)
 from wattledger.schema import COUNTERS, REGISTERS
 
 # The registers are rounded one by one, so their sum may miss the net counter by this much.
@@ -75,9 +81,8 @@ def counter_drops(readings: DataFrame) -> DataFrame:
         "next_value": f"lead({{r}}) IGNORE NULLS OVER ({WITHIN_DAY})",
     }
     point = ["meter_id", "day", "tm"]
-    within_days = one_per_time(readings, registers).selectExpr(
-        *point,
-        *(f"{sql.format(r=r)} AS {name}_{r}" for r in registers for name, sql in neighbours.items()),
+    within_days = one_per_time(readings, registers).select(
+        *point, *for_each_register(registers, neighbours)
     )
     on_edge = "previous_value IS NULL OR next_value IS NULL"
     series = Window.partitionBy("meter_id", "register", "day").orderBy("tm")

@@ -61,7 +61,8 @@ def on_spine(facts: DataFrame, series: DataFrame, column: str, spine: Column) ->
 
     The facts are aggregated already and matched by equality, so no raw row meets the calendar.
     """
-    return series.withColumn(column, F.explode(spine)).join(facts, [*series.columns, column], "left")
+    grid = series.withColumn(column, F.explode(spine))
+    return grid.join(facts, grid.columns, "left")
 
 
 def _spine(first: str, last: str, unit: str) -> Column:

@@ -149,7 +149,9 @@ def overlay_start(now: datetime, zone: str = UTC, years: int = 5) -> datetime:
     return calendar.start(calendar.shift(calendar.period_at(now), -years))
 
 
-def daily_net(daily_summary: DataFrame, now: datetime, zone: str = UTC, years: int = 5) -> DataFrame:
+def daily_net(
+    daily_summary: DataFrame, now: datetime, zone: str = UTC, years: int = 5
+) -> DataFrame:
     """Net use per day with its year and day number, for this year and some years before it."""
     recent = in_range(daily_summary, "day", overlay_start(now, zone, years))
     day = Calendar("day", zone).period_of("day")
@@ -188,7 +190,9 @@ def year_overlay(
     )
 
 
-def average_power(readings: DataFrame, start: datetime, end: datetime, every: timedelta) -> DataFrame:
+def average_power(
+    readings: DataFrame, start: datetime, end: datetime, every: timedelta
+) -> DataFrame:
     """The plain mean of power per fixed interval. Gaps are not filled."""
     return (
         between(readings, "tm", start, end)

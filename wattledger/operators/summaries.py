@@ -110,7 +110,11 @@ def freshness(summary: DataFrame, readings: DataFrame, calendar: Calendar) -> Da
 
 
 def drift(
-    readings: DataFrame, calendar: Calendar, built_at: datetime, policy: RefreshPolicy, now: datetime
+    readings: DataFrame,
+    calendar: Calendar,
+    built_at: datetime,
+    policy: RefreshPolicy,
+    now: datetime,
 ) -> DataFrame:
     """The periods that a summary built at `built_at` lacks or has wrong, given later arrivals.
 

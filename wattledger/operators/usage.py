@@ -6,7 +6,7 @@ number, however many readings the meter has.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.counters import (
@@ -25,7 +25,13 @@ from wattledger.functions.periods import (
     micros,
 )
 from wattledger.operators.groups import top_rows
-from wattledger.operators.points import WITHIN_DAY, net_crossings, one_per_time, per_register
+from wattledger.operators.points import (
+    WITHIN_DAY,
+    for_each_register,
+    net_crossings,
+    one_per_time,
+    per_register,
+)
 from wattledger.operators.summaries import period_ends
 from wattledger.schema import IMPORT_REGISTERS, REGISTERS
 
@@ -83,11 +89,13 @@ def year_over_year(readings: DataFrame) -> DataFrame:
         imported().alias("import_kwh"),
         exported().alias("export_kwh"),
     )
-    changes = {
-        f"{flow}_change": (F.col(f"{flow}_kwh") - F.max(f"{flow}_kwh").over(year_before)).cast(ENERGY)
-        for flow in ("import", "export")
-    }
-    return months.withColumns(changes)
+
+    def change(flow: str) -> Column:
+        return (F.col(flow) - F.max(flow).over(year_before)).cast(ENERGY)
+
+    return months.withColumns(
+        {"import_change": change("import_kwh"), "export_change": change("export_kwh")}
+    )
 
 
 def daily_gas(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -144,9 +152,7 @@ def reset_aware_monthly(readings: DataFrame) -> DataFrame:
         "opening": "min_by({r}, nvl2({r}, tm, NULL))",
         "closing": "max_by({r}, nvl2({r}, tm, NULL))",
     }
-    days = steps.groupBy("meter_id", "day").agg(
-        *(F.expr(f"{sql.format(r=r)} AS {name}_{r}") for r in REGISTERS for name, sql in totals.items())
-    )
+    days = steps.groupBy("meter_id", "day").agg(*for_each_register(REGISTERS, totals))
     series = Window.partitionBy("meter_id", "register").orderBy("day")
     return (
         per_register(days, ["meter_id", "day"], REGISTERS, list(totals))
@@ -193,23 +199,25 @@ def unusual_days(
 ) -> DataFrame:
     """Days whose import is over `factor` times, or under one `factor`th of, the recent median."""
     before = Window.partitionBy("meter_id").orderBy(F.unix_date("day"))
-    recent = F.sort_array(F.collect_list("import_kwh").over(before.rangeBetween(-lookback_days, -1)))
-    # The sum of the two middle values keeps the comparison in exact decimals.
-    twice_usual = F.expr("recent[(size(recent) - 1) div 2] + recent[size(recent) div 2]")
+    recent = F.collect_list("wh").over(before.rangeBetween(-lookback_days, -1))
+    # In whole watt-hours, and with the median doubled, the comparison is exact.
+    twice_usual = "get(recent, int((size(recent) - 1) / 2)) + get(recent, int(size(recent) / 2))"
     direction = f"""CASE
-        WHEN 2 * import_kwh > {factor} * twice_usual THEN 'high'
-        WHEN 2 * {factor} * import_kwh < twice_usual THEN 'low'
+        WHEN 2 * wh > {factor} * twice_usual THEN 'high'
+        WHEN 2 * wh * {factor} < twice_usual THEN 'low'
     END"""
     return (
         usable_import_days(readings)
-        .withColumn("recent", recent)
-        .withColumn("twice_usual", F.when(F.size("recent") >= min_days, twice_usual))
+        .withColumn("wh", F.expr("bigint(import_kwh * 1000)"))
+        .withColumn("recent", F.sort_array(recent))
+        .withColumn("twice_usual", F.expr(f"if(size(recent) >= {min_days}, {twice_usual}, NULL)"))
         .selectExpr(
             "meter_id",
             "day",
             "import_kwh",
-            "double(twice_usual) / 2 AS usual_kwh",
-            f"{direction} AS direction",
+            "twice_usual / 2000 AS usual_kwh",
+            # A filter cannot pass `explode`, so it does not sort the recent days over again.
+            f"explode(array({direction})) AS direction",
         )
         .where("direction IS NOT NULL")
     )

@@ -20,7 +20,7 @@ QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY {sql.descending("tm, n
 
 def live_meter_state_stream(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Each meter's newest reading, and whether the meter has been silent for over a day."""
-    history = load_readings(spark, data_dir).select("meter_id", "tm", "net", "pwr", "gas", "loaded_at")
+    history = load_readings(spark, data_dir).select(*panels.METER_STATE, "loaded_at")
     state = replay_into_table(history, READINGS, "loaded_at", panels.start_meter_state)
     return panels.with_silence(state, now)
 

@@ -80,7 +80,9 @@ repaired AS (
 SELECT meter_id, period::DATE AS day, rows_added,
     {sql.energy("b.last_net::DECIMAL(28, 3) - b.first_net")} AS net_before,
     {sql.energy("a.last_net::DECIMAL(28, 3) - a.first_net")} AS net_after
-FROM (SELECT meter_id, {sql.period("day")} AS period, count(*) AS rows_added FROM added GROUP BY ALL)
+FROM (
+    SELECT meter_id, {sql.period("day")} AS period, count(*) AS rows_added FROM added GROUP BY ALL
+)
 JOIN {sql.ends("day", source="repaired", order="tm, net")} a USING (meter_id, period)
 LEFT JOIN {sql.ends("day", source="replica_readings", order="tm, net")} b USING (meter_id, period)
 """
@@ -155,7 +157,8 @@ FROM (
     SELECT *, count(held) OVER (PARTITION BY meter_id ORDER BY tm) AS held_so_far,
         tm = max(tm) OVER (PARTITION BY meter_id) AS is_newest
     FROM (SELECT DISTINCT meter_id, tm FROM meter_readings WHERE tm IS NOT NULL)
-    LEFT JOIN (SELECT DISTINCT meter_id, tm, true AS held FROM replica_readings) USING (meter_id, tm)
+    LEFT JOIN (SELECT DISTINCT meter_id, tm, true AS held FROM replica_readings)
+        USING (meter_id, tm)
 )
 WHERE held IS NULL GROUP BY meter_id, held_so_far
 """

@@ -163,7 +163,8 @@ SELECT id, row_number() OVER (PARTITION BY id ORDER BY change_seq NULLS FIRST) A
     payload, updated_at, change_seq AS from_seq, to_seq
 FROM (
     SELECT *, lead(change_seq) OVER (PARTITION BY id ORDER BY change_seq NULLS FIRST) AS to_seq
-    FROM (SELECT *, 'I' AS op FROM node_a_records UNION ALL BY NAME {_LOGGED_SQL} AND node_name = 'a')
+    FROM (SELECT *, 'I' AS op FROM node_a_records
+          UNION ALL BY NAME {_LOGGED_SQL} AND node_name = 'a')
 )
 WHERE op <> 'D'
 """

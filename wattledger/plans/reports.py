@@ -203,7 +203,8 @@ WITH wanted AS (
     WHERE created BETWEEN TIMESTAMPTZ '2024-10-22 09:30:00+00' AND {sql.NOW}
 )
 SELECT *, (
-    SELECT count(id) FROM wanted WHERE hour = time AND status_name = status AND order_type = category
+    SELECT count(id) FROM wanted
+    WHERE hour = time AND status_name = status AND order_type = category
 ) AS number
 FROM (
     SELECT unnest(generate_series(

@@ -207,7 +207,11 @@ def _counter_ends(summary: StoredSummary) -> DataFrame:
 
 
 def _refreshed(
-    readings: DataFrame, calendar: Calendar, built_at: datetime, now: datetime, policy: RefreshPolicy
+    readings: DataFrame,
+    calendar: Calendar,
+    built_at: datetime,
+    now: datetime,
+    policy: RefreshPolicy,
 ) -> DataFrame:
     summary = built_summary(loaded_before(readings, built_at), calendar)
     summary.refresh(readings, now, policy)
@@ -215,10 +219,10 @@ def _refreshed(
 
 
 def _streamed(readings: DataFrame, calendar: Calendar) -> DataFrame:
-    summary = new_summary(readings, calendar)
+    spark, summary = readings.sparkSession, new_summary(readings, calendar)
 
     def start(landing: str, checkpoint: str) -> StreamingQuery:
-        return start_summary(arriving(readings.sparkSession, landing, READINGS), summary, checkpoint)
+        return start_summary(arriving(spark, landing, READINGS), summary, checkpoint)
 
     history = readings.select("meter_id", *READING_ORDER, "loaded_at")
     replay([history], "loaded_at", start, deliveries=3)

@@ -79,8 +79,10 @@ VALIDATE_CANDIDATE_KEYS_SQL = " UNION ALL ".join(
 
 def validate_candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each candidate, whether its columns could be declared the table's primary key."""
-    checks = ((name, validate_key(load(spark, data_dir, name), key)) for name, key in CANDIDATE_KEYS)
-    return labelled("table_name", checks)
+    return labelled(
+        "table_name",
+        ((name, validate_key(load(spark, data_dir, name), key)) for name, key in CANDIDATE_KEYS),
+    )
 
 
 DUPLICATE_READING_IDS_SQL = """

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.periods import HOUR, micros
 
+_HOUR_OF_MICROS = f'"tm" / {micros(HOUR)}'
+_HOUR_OF_TIMESTAMP = 'CAST("tm" AS DATE), {fn HOUR("tm")}'
 _DATABASE_CLOSED = "08006"
 
 
@@ -65,15 +67,15 @@ class DatabaseTable:
         Ranges of equal width would leave most rows to one connection, because recent weeks are the
         densest and a reset clock lies decades back. So the database counts its rows per hour.
         """
-        hour = f'"tm" / {micros(HOUR)}' if self.time_as_micros else 'CAST("tm" AS DATE), {fn HOUR("tm")}'
+        hour = _HOUR_OF_MICROS if self.time_as_micros else _HOUR_OF_TIMESTAMP
         histogram = (
             f'(SELECT MIN("tm") AS earliest, COUNT(*) AS readings FROM {self.name}'
             f' WHERE "tm" IS NOT NULL GROUP BY {hour}) hours'
         )
-        hours = sorted(self.spark.read.jdbc(self.url, histogram, properties=self._options()).collect())
+        hours = self.spark.read.jdbc(self.url, histogram, properties=self._options()).collect()
         share = sum(readings for _, readings in hours) / self.connections
         cuts, passed = [], 0
-        for earliest, readings in hours:
+        for earliest, readings in sorted(hours):
             if passed >= share * (len(cuts) + 1):
                 cuts.append(_literal(earliest))
             passed += readings

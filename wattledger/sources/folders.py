@@ -14,8 +14,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._jvm = context._jvm
-        self._as_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self.path = path
+        self._as_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._as_path(path)
         self._files = self._root.getFileSystem(context._jsc.hadoopConfiguration())
 

@@ -36,7 +36,7 @@ def read_polls(
     streaming: bool = False,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Captured meter responses. A damaged line becomes a poll of no meter, with the line as body."""
+    """Captured responses. A damaged line becomes a poll of no meter, with the line as body."""
     schema = StructType(POLLS.fields[:]).add("_corrupt_record", "string")
     if streaming:
         lines = arriving(spark, folder, schema, file_format, max_files)

@@ -1,4 +1,4 @@
-"""Files that hold rows in one overall order, and numbering by that order without a global window."""
+"""Files that hold rows in one overall order, and each row's number in that order."""
 
 from collections.abc import Sequence
 
@@ -15,8 +15,12 @@ def write_in_order(rows: DataFrame, order: Sequence[Column], folder: str) -> Non
     """Write a new folder of Parquet files that give the rows in order when read by name."""
     files = min(shuffle_partitions(rows.sparkSession), MAX_FILES)
     # Tied rows may be split by the task that they came from, so a large tie fills several files.
-    ranges = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(files, *order, "_task")
-    ordered = ranges.drop("_task").sortWithinPartitions(*order)
+    ordered = (
+        rows.withColumn("_task", F.spark_partition_id())
+        .repartitionByRange(files, *order, "_task")
+        .drop("_task")
+        .sortWithinPartitions(*order)
+    )
     ordered.write.option("maxRecordsPerFile", 0).parquet(folder)
 
 

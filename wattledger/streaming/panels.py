@@ -22,12 +22,14 @@ from wattledger.sources.layout import Layout
 from wattledger.sources.table import Batch, Table
 from wattledger.streaming.runner import for_each_batch
 
+METER_STATE = ("meter_id", "tm", "net", "pwr", "gas")
+
 
 def start_meter_state(
     readings: DataFrame, target: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each meter's newest reading. An older one that arrives late does not replace it."""
-    shown = timed(readings).select("meter_id", "tm", "net", "pwr", "gas")
+    shown = timed(readings).select(*METER_STATE)
     table = Table(readings.sparkSession, target, Layout(order=("meter_id",)))
     return _upsert(greatest_row(shown, ["meter_id"]), table, ["meter_id"], checkpoint, every)
 

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.operators.groups import greatest_row
-from wattledger.operators.records import DELETE, RECORD, change_events, local_writes, snapshot_events
+from wattledger.operators.records import (
+    DELETE,
+    RECORD,
+    change_events,
+    local_writes,
+    snapshot_events,
+)
 from wattledger.session import cached, in_parallel, shuffle_partitions
 from wattledger.sources.layout import Layout
 from wattledger.sources.table import Batch, Table
@@ -66,12 +72,13 @@ def replicate_between(
     """
     spark = changes.sparkSession
     tables = [_records_table(spark, path) for _, path in nodes]
-    starting_rows = reduce(
-        DataFrame.union,
-        (snapshot_events(rows).withColumn("precedence", F.lit(-n)) for n, (rows, _) in enumerate(nodes)),
-    )
-    exchanged = greatest_row(starting_rows, ["id"], _LAST_UPDATE)
-    in_parallel(spark, *(partial(table.replace, exchanged) for table in tables if not table.exists()))
+    starting_rows = [
+        snapshot_events(rows).withColumn("precedence", F.lit(-position))
+        for position, (rows, _) in enumerate(nodes)
+    ]
+    exchanged = greatest_row(reduce(DataFrame.union, starting_rows), ["id"], _LAST_UPDATE)
+    absent = [table for table in tables if not table.exists()]
+    in_parallel(spark, *(partial(table.replace, exchanged) for table in absent))
     events = change_events(local_writes(changes)).withColumn("precedence", F.lit(0))
     return for_each_batch(events, partial(_apply, tables, _LAST_UPDATE), checkpoint, every)
 

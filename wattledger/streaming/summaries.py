@@ -47,20 +47,21 @@ def start_closed_days(
     def close_days(arrived: DataFrame, batch: Batch) -> None:
         if open_days.has_applied(batch):
             return
-        earlier = open_days.version().notes.get("clock") if open_days.exists() else None
-        seen_at = F.greatest(F.unix_micros("loaded_at"), F.lit(earlier))
-        clock = arrived.agg(F.max(seen_at)).first()[0]
+        earlier = F.lit(open_days.version().notes.get("clock") if open_days.exists() else None)
+        seen_at = F.greatest(F.unix_micros("loaded_at"), earlier)
+        clock = arrived.agg(F.coalesce(F.max(seen_at), earlier)).first()[0]
 
         dated = arrived.withColumn("day", interval_start("tm", DAY))
+        in_time, late = dated.where(seen_at < closes_at), dated.where(seen_at >= closes_at)
         key = ["day", "meter_id"]
-        new = first_and_last(dated.where(seen_at < closes_at), key, ("tm", "net"), readings=F.count("*"))
+        new = first_and_last(in_time, key, ("tm", "net"), readings=F.count("*"))
         waiting = open_days.create(new.schema).rows()
         days = merge_first_and_last(waiting.unionByName(new), key, readings=F.sum("readings"))
         with cached(days):
             in_parallel(
                 spark,
                 lambda: closed_days.append(days.where(closes_at <= F.lit(clock)), batch),
-                lambda: late_readings.append(dated.where(seen_at >= closes_at), batch),
+                lambda: late_readings.append(late, batch),
             )
             open_days.replace(days.where(closes_at > F.lit(clock)), batch, clock=clock)
 
