@@ -28,7 +28,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         found, wanted = actual[field.name], expected[field.name].cast(field.type)
         if not found.equals(wanted):
             wrong = [n for n, pair in enumerate(zip(found, wanted)) if not _close(*pair)][:2]
-            assert not wrong, f"{actual.take(wrong).to_pylist()}\n{expected.take(wrong).to_pylist()}"
+            assert not wrong, [table.take(wrong).to_pylist() for table in (actual, expected)]
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -1,5 +1,7 @@
 """Every ready-made query against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_same, run_sql
@@ -9,12 +11,26 @@ WITH_SQL = [name for name in QUERIES if sql_of(name)]
 WITHOUT_SQL = [name for name in QUERIES if not sql_of(name)]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The results that the selected tests need. A few run at once, as each alone is mostly idle."""
+
+    def run(name: str, data: str):
+        return QUERIES[name](spark, folders[data]).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.parent is request.node]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_gives_what_its_sql_states(spark, folders, name, data):
-    assert_same(QUERIES[name](spark, folders[data]), run_sql(folders[data], sql_of(name)))
+def test_query_gives_what_its_sql_states(results, folders, name, data):
+    assert_same(results[name, data].result(), run_sql(folders[data], sql_of(name)))
 
 
+@pytest.mark.parametrize("data", ["awkward", "empty"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_query_without_sql_gives_no_rows_for_empty_tables(spark, folders, name):
-    assert QUERIES[name](spark, folders["empty"]).count() == 0
+def test_query_without_sql_has_rows_only_if_the_tables_do(results, name, data):
+    assert (results[name, data].result().num_rows == 0) == (data == "empty")
