@@ -47,6 +47,8 @@ def test_sync_and_upkeep(spark, tmp_path, run):
     run("compact ~/new/meter_readings")
     assert "repeated_ids=0" in run("add-key ~/new/meter_readings --prefix B")
     assert "tm_month=2024-01-01" in run("unused-folders ~/new/meter_readings")
+    run("create ~/third")
+    assert "third: inserted 2" in run("sync-both ~/new/meter_readings ~/third")
     run("export ~/new ~/export")
     assert spark.read.parquet(f"{tmp_path}/export").where("uid LIKE 'B%'").count() == 2
 
@@ -62,6 +64,8 @@ def test_streams(spark, tmp_path, run):
     land(frame(spark, CHANGES, "change_seq node_name op id", (1, "a", "D", 1)), f"{tmp_path}/log")
     run("subscribe a ~/records ~/log ~/copy --checkpoint ~/c3")
     assert values(live_records(spark, f"{tmp_path}/copy"), "id") == [(2,)]
+    run("replicate ~/records ~/records ~/log ~/a ~/b --checkpoint ~/c4")
+    assert values(live_records(spark, f"{tmp_path}/b"), "id") == [(2,)]
 
 
 def test_an_option_that_a_query_lacks_is_refused(run):

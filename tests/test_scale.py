@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.rows import at
+from tests.settings import settings
 from wattledger.functions.periods import LOCAL_ZONE, Calendar
 from wattledger.operators import polls, records, reports
 from wattledger.operators.series import even_blocks
@@ -56,13 +57,9 @@ def skewed(spark, folders, tmp_path_factory):
     for name in ("node_a_records", "refresh_jobs"):
         load(spark, folders["small"], name).write.parquet(path_of(folder, name))
 
-    settings = {"spark.sql.shuffle.partitions": TASKS, "spark.sql.autoBroadcastJoinThreshold": -1}
-    usual = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield folder
-    for name, value in usual.items():
-        spark.conf.set(name, value)
+    at_scale = {"spark.sql.shuffle.partitions": TASKS, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, at_scale):
+        yield folder
 
 
 def executed_nodes(result):
@@ -122,7 +119,7 @@ def test_cursors_reach_a_hot_meter_without_gathering_it(spark, skewed):
     captured = load(spark, skewed, "meter_polls")
     cursors = spark.range(30).selectExpr("id AS meter_id", "5L AS last_seq")
     block = even_blocks(captured, "seq")
-    unseen = polls.after_cursor(polls.decode_once(captured), cursors, block)
+    unseen = polls.after_cursor(polls.once_each(polls.decode(captured)), cursors, block)
     assert_spreads(polls.drop_repeats(unseen, block))
 
 

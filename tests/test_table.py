@@ -63,13 +63,13 @@ def test_a_write_that_fails_changes_nothing(table):
     failing = table.read().withColumn("pwr", F.expr("if(pwr = 2, raise_error('stop'), 0)"))
     with pytest.raises(PySparkException):
         table.replace(failing)
-    with pytest.raises(KeyboardInterrupt), table.replacing(table.read().limit(1)):
+    with pytest.raises(KeyboardInterrupt), table.replacing(table.read().limit(0), [None]):
         raise KeyboardInterrupt
     assert powers(table.read()) == [1, 2, 3]
 
 
 def test_a_second_writer_is_noticed(spark, table):
-    with pytest.raises(FileExistsError), table.replacing(table.read().limit(1)):
+    with pytest.raises(FileExistsError), table.replacing(table.read().limit(0), [None]):
         Table(spark, table.path).append(readings(spark, "pwr", (4,)))
     assert powers(table.read()) == [1, 2, 3, 4]
 

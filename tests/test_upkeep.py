@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from tests.rows import readings, values
+from tests.rows import at, readings, values
 from tests.stops import run_with_stops
 from wattledger.jobs.readings import KeyReport, add_surrogate_key, compact, export_newest_first
 from wattledger.operators.keys import validate_key
@@ -25,6 +25,14 @@ def test_compaction_loses_and_doubles_nothing_wherever_it_stops(spark, folders,
     assert_same(table.rows().union(others.drop("copies")), original)
 
 
+def test_compacting_recent_folders_leaves_the_earlier_ones(spark, tmp_path):
+    rows = readings(spark, "tm", *[("2023-05-01",), ("2024-05-01",)] * 2)
+    table, set_aside = working_copy(rows, str(tmp_path)), Table(spark, f"{tmp_path}/aside")
+    compact(table, set_aside, since=at("2024-03-01"))
+    assert values(table.read(), "tm") == [("2023-05-01",), ("2023-05-01",), ("2024-05-01",)]
+    assert values(set_aside.read(), "tm copies") == [("2024-05-01", 1)]
+
+
 def test_new_ids_follow_time_and_a_second_run_changes_none(spark, tmp_path):
     rows = [("2024-01-01", 1), ("2024-01-04", None), ("2024-01-03", 5), ("2024-01-02", None)]
     original = readings(spark, "tm id", *rows, (None, None), ("2024-01-09", 1))

@@ -29,7 +29,7 @@ from wattledger.sources.table import Table
 from wattledger.streaming import panels
 from wattledger.streaming.copies import start_sync
 from wattledger.streaming.polls import start_failure_alerts, start_ingest
-from wattledger.streaming.replication import subscribe
+from wattledger.streaming.replication import replicate_between, subscribe
 from wattledger.streaming.summaries import start_closed_days, start_summary
 
 # The streams that keep one table from one landing folder, with the schema of what lands there.
@@ -120,10 +120,17 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"processed {report.processed}, inserted {report.inserted}, skipped {report.skipped}")
 
 
+def _sync_both(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give each of two stored readings tables the times that only the other has."""
+    tables = Table(spark, args.first), Table(spark, args.second)
+    for table, report in zip(tables, sync.sync_both_ways(*tables)):
+        print(f"{table.path}: inserted {report.inserted}")
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Leave one row per meter and time; the others go to <table>_set_aside."""
     table = Table(spark, args.table)
-    readings.compact(table, Table(spark, f"{table.path}_set_aside"))
+    readings.compact(table, Table(spark, f"{table.path}_set_aside"), args.since)
 
 
 def _add_key(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -152,6 +159,14 @@ def _subscribe(spark: SparkSession, args: argparse.Namespace) -> None:
     ).awaitTermination()
 
 
+def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep two nodes' tables in step from the changes that land; the last update wins."""
+    read = spark.read.schema(RECORDS).parquet
+    nodes = [(read(args.records_a), args.target_a), (read(args.records_b), args.target_b)]
+    changes = arriving(spark, args.changes, CHANGES)
+    replicate_between(nodes, changes, args.checkpoint, args.every).awaitTermination()
+
+
 def _unused_folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """List a table's folders that only old versions use."""
     for folder in Table(spark, args.table).unused_folders(args.keep_versions):
@@ -238,7 +253,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--batch-size", type=int, default=DatabaseTable.batch_size)
     option("--meter-id", type=int, help="the meter of a database table without that column")
 
-    command(_compact, "table")
+    command(_sync_both, "first", "second")
+    command(_compact, "table")("--since", type=_moment, help="leave earlier folders alone")
     command(_add_key, "table")("--prefix", default=UID_PREFIX)
     command(_export, "data", "folder")
 
@@ -250,5 +266,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--first-copy", action=argparse.BooleanOptionalAction, default=True)
     streaming(option, required=True)
 
+    option = command(_replicate, "records_a", "records_b", "changes", "target_a", "target_b")
+    streaming(option, required=True)
+
     command(_unused_folders, "table")("--keep-versions", type=int, default=2)
     return parser

@@ -57,17 +57,20 @@ def insert_readings(
     table.append(rows, batch, **measures)
 
 
-def compact(table: Table, set_aside: Table) -> None:
-    """Leave one row per meter and time, the one that was loaded first.
+def compact(table: Table, set_aside: Table, since: datetime | None = None) -> None:
+    """Leave one row per meter and time, the one that was loaded first, in few large files.
 
     All other rows, and those without a time, go to `set_aside`, where `copies` tells how often
     each was there. The table changes only after that, so a stop at any point loses nothing.
+    With `since`, the folders of earlier periods are left alone.
     """
-    version, columns = table.version(), table.columns()
-    rows = table.read(version).selectExpr(*columns)
-    with table.replacing(least_row(timed(rows), READING_KEY, ["loaded_at", *VALUES])) as kept:
-        surplus = _surplus(rows, kept.selectExpr(*columns))
-        set_aside.append(surplus, Batch(table.path, version.number))
+    version = table.version()
+    partitions = version.partitions(since)
+    rows = table.read_partitions(partitions)
+    first_loaded = least_row(timed(rows), READING_KEY, ["loaded_at", *VALUES])
+    with table.replacing(first_loaded, partitions) as kept:
+        surplus = _surplus(rows, kept.selectExpr(*rows.columns))
+        set_aside.append(surplus, Batch(f"{table.path} since {since}", version.number))
 
 
 def _surplus(rows: DataFrame, kept: DataFrame) -> DataFrame:

@@ -4,12 +4,20 @@ The weights are shared by the fleet, are not negative and add up to one, so a pr
 within the meter's own recent range. They minimise the absolute error, which odd days barely move.
 """
 
+import logging
 from datetime import date
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.sources.table import materialize, store
+
+log = logging.getLogger(__name__)
+
+MIN_LEARNING_DAYS = 3
+
+# Weights are multiples of one over this number.
 WEIGHT_STEPS = 5
 
 
@@ -28,6 +36,22 @@ PREDICTORS = {
 }
 
 
+def backtest(usable_days: DataFrame, first: date, last: date, folder: str) -> DataFrame:
+    """Learn from the days before `first`, then predict each day through `last` a day ahead.
+
+    The model is stored as `<folder>/model` and applied from there. Its error, beside that of
+    repeating the previous day, is logged and stored as `<folder>/errors`.
+    """
+    day = F.col("day")
+    examples = materialize(with_predictors(usable_days.where(day <= last), first), "examples")
+    model = store(fit_blend(examples.where(day < first)), f"{folder}/model")
+    tested = examples.where((day >= first) & (F.col("learning_days") >= MIN_LEARNING_DAYS))
+    predictions = predict(tested, model.rows())
+    scores = store(errors(predictions), f"{folder}/errors")
+    log.info("forecast errors: %s", scores.rows().first().asDict())
+    return predictions.selectExpr("meter_id", "day", "import_kwh AS actual_kwh", "predicted_kwh")
+
+
 def with_predictors(usable_days: DataFrame, learn_before: date) -> DataFrame:
     """Each day that follows another of its meter, with predictors made from earlier days only.
 

@@ -65,12 +65,7 @@ def local_writes(changes: DataFrame, node: str | None = None) -> DataFrame:
 
 def snapshot_events(snapshot: DataFrame) -> DataFrame:
     """A node's rows as inserts from before the log began, which have no `change_seq`."""
-    return snapshot.selectExpr(*RECORD, f"'{INSERT}' AS op", "bigint(NULL) AS change_seq")
-
-
-def change_events(changes: DataFrame) -> DataFrame:
-    """Changes in the shape of `snapshot_events`."""
-    return changes.select(*RECORD, "op", "change_seq")
+    return snapshot.selectExpr("*", f"'{INSERT}' AS op", "bigint(NULL) AS change_seq")
 
 
 def clashes(subscriber: DataFrame, changes: DataFrame) -> DataFrame:

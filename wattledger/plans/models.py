@@ -1,10 +1,8 @@
 """Models of consumption, fitted on the readings."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattledger.functions.periods import LOCAL_ZONE, UTC_DAYS
 from wattledger.models import forecast, load_shapes, missing_days, projection, seasonal, standby
@@ -15,10 +13,6 @@ from wattledger.sources.dataset import load_readings
 from wattledger.sources.folders import workspace
 from wattledger.sources.table import Table, materialize, store
 
-log = logging.getLogger(__name__)
-
-MIN_LEARNING_DAYS = 3
-
 
 def standby_power_clipped(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each meter's steady night-time load, without appliance bursts and spikes."""
@@ -54,16 +48,9 @@ def daily_import_forecast(
 ) -> DataFrame:
     """Day-ahead predictions for the last whole days, by a model that learned from earlier ones."""
     today = UTC_DAYS.period_at(now)
-    first = UTC_DAYS.shift(today, -test_days)
+    first, last = UTC_DAYS.shift(today, -test_days), UTC_DAYS.shift(today, -1)
     days = usable_import_days(load_readings(spark, data_dir))
-    examples = materialize(forecast.with_predictors(days, first), "forecast-examples")
-
-    day = F.col("day")
-    model = store(forecast.fit_blend(examples.where(day < first)), workspace(spark, "forecast"))
-    tested = (day >= first) & (day < today) & (F.col("learning_days") >= MIN_LEARNING_DAYS)
-    predictions = forecast.predict(examples.where(tested), model.read())
-    log.info("forecast errors: %s", forecast.errors(predictions).first().asDict())
-    return predictions.selectExpr("meter_id", "day", "import_kwh AS actual_kwh", "predicted_kwh")
+    return forecast.backtest(days, first, last, workspace(spark, "forecast"))
 
 
 def year_end_projection(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

@@ -12,6 +12,9 @@ DEFAULT_GRAIN = "month"
 # The size from which a table is worth dividing into folders of each grain.
 LEAST_BYTES = {"day": 2**39, "month": 2**34, "year": 0}
 
+BUCKET_BYTES = 2**27
+DEFAULT_BUCKETS, MAX_BUCKETS = 64, 8192
+
 # Spark estimates a source that it cannot measure, such as a database, at exabytes.
 _UNKNOWN_SIZE = 2**60
 
@@ -66,7 +69,19 @@ def readings_layout(grain: str = DEFAULT_GRAIN) -> Layout:
 
 def folder_grain_for(readings: DataFrame) -> str:
     """The finest folders that several years of these readings would still fill with large files."""
-    size = int(str(readings._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size >= _UNKNOWN_SIZE:
+    size = _estimated_bytes(readings)
+    if size is None:
         return DEFAULT_GRAIN
     return next(grain for grain, least in LEAST_BYTES.items() if size >= least)
+
+
+def keyed_layout(rows: DataFrame, key: str) -> Layout:
+    """Folders by the hash of a key, as many as these rows fill with one large file each."""
+    size = _estimated_bytes(rows)
+    buckets = DEFAULT_BUCKETS if size is None else min(1 + size // BUCKET_BYTES, MAX_BUCKETS)
+    return Layout(key, buckets=buckets, order=(key,))
+
+
+def _estimated_bytes(rows: DataFrame) -> int | None:
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size if size < _UNKNOWN_SIZE else None

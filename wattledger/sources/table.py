@@ -16,13 +16,14 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date, datetime
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattledger.functions.periods import UTC_DAYS
+from wattledger.functions.periods import UTC_DAYS, Calendar
 from wattledger.session import cached
 from wattledger.sources.folders import Folder, workspace
 from wattledger.sources.layout import Layout
@@ -48,6 +49,20 @@ class Version:
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def partitions(self, since: datetime | None = None) -> set[str]:
+        """The partitions that have rows; with `since`, not those whose period ended before it."""
+        first = str(Calendar(self.layout.grain).period_at(since)) if since else ""
+        return {name for name in map(_partition_of, self.folders) if name >= first}
+
+    def changed_span(self, earlier: "Version") -> tuple[datetime, datetime] | None:
+        """The span of time that holds all periods whose folders differ from an earlier version."""
+        changed = {_partition_of(folder) for folder in set(self.folders) ^ set(earlier.folders)}
+        if not self.layout.grain or changed <= {_NULL_PARTITION}:
+            return None
+        calendar = Calendar(self.layout.grain)
+        periods = [date.fromisoformat(name) for name in changed - {_NULL_PARTITION}]
+        return calendar.start(min(periods)), calendar.end(max(periods))
+
 
 class Table:
     """A stored table. `layout` applies if it is created; an existing table keeps its own."""
@@ -140,21 +155,20 @@ class Table:
     def replace(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
         """Replace all rows, and the columns with them."""
         if not self.has_applied(batch):
-            self._publish(self._write_anew(rows, batch, notes))
-
-    @contextmanager
-    def replacing(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Write a replacement and read it back. It takes effect only if the block succeeds."""
-        version = self._write_anew(rows, None, {})
-        yield self._scan(version, version.folders)
-        self._publish(version)
+            base = self._base(rows.schema)
+            reshaped = replace(base, schema=_own_columns(rows.schema, base.layout))
+            self._publish(self._write(reshaped, rows, [], batch, notes))
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, **notes: Any) -> None:
         """Replace the content of some partitions, also of those for which there are no rows."""
-        base = self.version()
-        outdated = set(_folders_of(base, partitions))
-        kept = [folder for folder in base.folders if folder not in outdated]
-        self._publish(self._write(base, rows, kept, None, notes))
+        self._publish(self._write_over(rows, partitions, notes))
+
+    @contextmanager
+    def replacing(self, rows: DataFrame, partitions: Collection) -> Iterator[DataFrame]:
+        """As `replace_partitions`, but only if a block that gets the rows as written succeeds."""
+        version = self._write_over(rows, partitions, {})
+        yield self._scan(version, _folders_of(version, partitions))
+        self._publish(version)
 
     def merge(
         self,
@@ -162,13 +176,15 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         **notes: Any,
     ) -> None:
-        """Rewrite only the partitions that `updates` touch, as `combine(stored, updates)`."""
+        """Rewrite only the partitions that `updates` touch, as `combine(stored, updates)`.
+
+        The updates are read twice, first for their partitions, so cache them if they are costly.
+        """
         layout = self.create(updates.schema).version().layout
-        with cached(updates):
-            touched = [row[0] for row in updates.select(layout.partition()).distinct().collect()]
-            if touched:
-                merged = combine(self.read_partitions(touched), updates)
-                self.replace_partitions(merged, touched, **notes)
+        touched = [row[0] for row in updates.select(layout.partition()).distinct().collect()]
+        if touched:
+            merged = combine(self.read_partitions(touched), updates)
+            self.replace_partitions(merged, touched, **notes)
 
     def upsert(self, updates: DataFrame, key: Sequence[str], keep: str = "true") -> None:
         """Insert rows, or replace those with the same key, in which null equals null.
@@ -181,7 +197,8 @@ class Table:
             untouched = stored.alias("stored").join(new.alias("new"), same_key, "left_anti")
             return untouched.unionByName(new.where(keep))
 
-        self.merge(updates, newer_wins)
+        with cached(updates):
+            self.merge(updates, newer_wins)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """The folders that only older versions list, for a retention job to clear."""
@@ -222,10 +239,10 @@ class Table:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.option("basePath", self.path).parquet(*paths).drop("write")
 
-    def _write_anew(self, rows: DataFrame, batch: Batch | None, notes: dict) -> Version:
-        base = self._base(rows.schema)
-        schema = _own_columns(rows.schema, base.layout)
-        return self._write(replace(base, schema=schema), rows, [], batch, notes)
+    def _write_over(self, rows: DataFrame, partitions: Iterable, notes: dict) -> Version:
+        base = self.version()
+        outdated = set(_folders_of(base, partitions))
+        return self._write(base, rows, [f for f in base.folders if f not in outdated], None, notes)
 
     def _write(
         self, base: Version, rows: DataFrame, kept: list[str], batch: Batch | None, notes: dict
@@ -265,9 +282,13 @@ def _version_file(number: int) -> str:
     return f"_versions/{number}.json"
 
 
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 def _folders_of(version: Version, partitions: Iterable) -> list[str]:
     wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-    return [folder for folder in version.folders if folder.rpartition("=")[2] in wanted]
+    return [folder for folder in version.folders if _partition_of(folder) in wanted]
 
 
 def _by_name(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -17,12 +17,13 @@ from wattledger.operators.groups import greatest_row
 from wattledger.operators.power import powered
 from wattledger.operators.ranges import timed
 from wattledger.operators.reports import hourly_order_counts
-from wattledger.session import shuffle_partitions
+from wattledger.session import at_most_partitions
 from wattledger.sources.layout import Layout
 from wattledger.sources.table import Batch, Table
 from wattledger.streaming.runner import for_each_batch
 
 METER_STATE = ("meter_id", "tm", "net", "pwr", "gas")
+MIN_STATE_PARTITIONS, MAX_STATE_PARTITIONS = 8, 256
 
 
 def start_meter_state(
@@ -77,7 +78,10 @@ def _upsert(
 ) -> StreamingQuery:
     def write(changed: DataFrame, _: Batch) -> None:
         # Spark 4.1 cannot cache a batch that claims a sort order; coalescing drops the claim.
-        table.upsert(changed.coalesce(shuffle_partitions(table.spark)), key)
+        table.upsert(changed.coalesce(MAX_STATE_PARTITIONS), key)
 
     table.create(totals.schema)
-    return for_each_batch(totals, write, checkpoint, every)
+    # Every partition of the state costs files in each batch, and this state is small.
+    cores = max(table.spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
+    with at_most_partitions(table.spark, min(cores, MAX_STATE_PARTITIONS)):
+        return for_each_batch(totals, write, checkpoint, every)

@@ -1,4 +1,4 @@
-"""Keeping tables of keyed records current from a stream of changes.
+"""Keeping any table with the key `id` current from a stream of changes that carry its columns.
 
 A table holds the winning version of each id, deletes included. Applying a batch means picking
 the winner again, so changes may come late, twice or out of order, and a late one cannot bring a
@@ -13,20 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.operators.groups import greatest_row
-from wattledger.operators.records import (
-    DELETE,
-    RECORD,
-    change_events,
-    local_writes,
-    snapshot_events,
-)
-from wattledger.session import cached, in_parallel, shuffle_partitions
-from wattledger.sources.layout import Layout
+from wattledger.operators.records import DELETE, local_writes, snapshot_events
+from wattledger.session import cached, in_parallel
+from wattledger.sources.layout import keyed_layout
 from wattledger.sources.table import Batch, Table
 from wattledger.streaming.runner import for_each_batch
 
-MAX_BUCKETS = 1024
-
 # Orders in which the greatest version wins. A copied row has no `change_seq`, which is lowest.
 _LOG_ORDER = ("change_seq",)
 _LAST_UPDATE = ("updated_at", "change_seq", "precedence")
@@ -34,7 +26,8 @@ _LAST_UPDATE = ("updated_at", "change_seq", "precedence")
 
 def live_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of a replicated table that have not been deleted."""
-    return Table(spark, path).read().where(F.col("op") != DELETE).select(*RECORD)
+    versions = Table(spark, path).rows()
+    return versions.where(F.col("op") != DELETE).drop("op", "change_seq", "precedence")
 
 
 def subscribe(
@@ -50,12 +43,12 @@ def subscribe(
 
     With `copy_first`, a table that does not exist yet starts as a copy of the publisher's rows.
     """
-    table = _records_table(changes.sparkSession, target)
+    table = Table(changes.sparkSession, target, keyed_layout(publisher, "id"))
     snapshot = snapshot_events(publisher)
     if copy_first and not table.exists():
         table.replace(snapshot)
     table.create(snapshot.schema)
-    events = change_events(local_writes(changes, node))
+    events = local_writes(changes, node).select(*snapshot.columns)
     return for_each_batch(events, partial(_apply, [table], _LOG_ORDER), checkpoint, every)
 
 
@@ -71,7 +64,7 @@ def replicate_between(
     rows once, and on a tie between them the node that is listed first wins.
     """
     spark = changes.sparkSession
-    tables = [_records_table(spark, path) for _, path in nodes]
+    tables = [Table(spark, path, keyed_layout(rows, "id")) for rows, path in nodes]
     starting_rows = [
         snapshot_events(rows).withColumn("precedence", F.lit(-position))
         for position, (rows, _) in enumerate(nodes)
@@ -79,15 +72,10 @@ def replicate_between(
     exchanged = greatest_row(reduce(DataFrame.union, starting_rows), ["id"], _LAST_UPDATE)
     absent = [table for table in tables if not table.exists()]
     in_parallel(spark, *(partial(table.replace, exchanged) for table in absent))
-    events = change_events(local_writes(changes)).withColumn("precedence", F.lit(0))
+    events = local_writes(changes).withColumn("precedence", F.lit(0)).select(*exchanged.columns)
     return for_each_batch(events, partial(_apply, tables, _LAST_UPDATE), checkpoint, every)
 
 
-def _records_table(spark: SparkSession, path: str) -> Table:
-    buckets = min(shuffle_partitions(spark), MAX_BUCKETS)
-    return Table(spark, path, Layout("id", buckets=buckets, order=("id",)))
-
-
 def _apply(tables: Sequence[Table], order: Sequence[str], events: DataFrame, _: Batch) -> None:
     def winners(stored: DataFrame, new: DataFrame) -> DataFrame:
         return greatest_row(stored.unionByName(new), ["id"], order)
