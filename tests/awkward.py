@@ -13,8 +13,9 @@ from tests.rows import arrow_table, at
 from wattledger.schema import COUNTERS
 from wattledger.sources.dataset import SCHEMAS, path_of
 
-# Moments at which some rule flips: midnights, clock changes, policy bounds and report ranges.
+# Far-off moments, then ones at which a rule flips: midnights, clock changes and range bounds.
 EDGES = """
+    0001-01-09T00:00 1582-10-10T00:00 9990-01-01T00:00
     1969-12-31T23:00 2000-01-01T00:00 2019-01-01T00:00 2022-10-28T00:00 2023-01-01T00:00
     2023-03-01T00:00 2023-10-31T23:00 2024-02-29T23:00 2024-03-31T01:00 2024-03-31T22:00
     2024-06-30T22:00 2024-09-01T00:00 2024-10-14T22:00 2024-10-20T00:00 2024-10-22T09:30

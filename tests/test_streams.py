@@ -1,5 +1,7 @@
 """Streams under redelivery, disorder and stops in the middle of a batch."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,12 +109,12 @@ def test_alerts_survive_stops(rig):
 
 
 def test_the_summary_is_right_in_any_order(spark, rig):
-    summary = StoredSummary(spark, rig.target, UTC_DAYS, folder_grain="year")
+    summary = partial(StoredSummary, spark, rig.target, UTC_DAYS, folder_grain="year")
     rig.deliver_twice(
         *rig.split("meter_readings"),
-        lambda: start_summary(rig.stream(READINGS), summary, rig.checkpoint),
+        lambda: start_summary(rig.stream(READINGS), summary(), rig.checkpoint),
     )
-    rig.assert_equals_query(summary.read(), "daily_summary_stream")
+    rig.assert_equals_query(summary().read(), "daily_summary_stream")
 
 
 @pytest.mark.parametrize(
@@ -159,14 +161,15 @@ def test_a_published_day_is_never_revised(spark, rig):
 
 def test_continuous_sync_keeps_ids_unique(rig):
     replica = working_copy(rig.load("replica_readings"), rig.target)
-    before = replica.version()
+    before = replica.version
     first, second = rig.split("meter_readings", EARLY)
     rig.deliver_twice(
         first,
         second.union(first),
         lambda: start_sync(rig.stream(READINGS), replica.path, rig.checkpoint),
     )
-    rig.assert_equals_query(replica.read_appended(before), "sync_missing_stream")
+    replica = replica.reopened()
+    rig.assert_equals_query(replica.appended_since(before), "sync_missing_stream")
     keys = values(replica.read(), "id uid")
     assert keys == [(number, f"A{number}") for number in sorted({number for number, _ in keys})]
 

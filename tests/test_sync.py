@@ -17,7 +17,7 @@ from wattledger.plans import sql
 from wattledger.plans.common import working_copy
 from wattledger.plans.reconciliation import sync_missing_readings
 from wattledger.schema import KEYED_READINGS, READING_KEY, VALUES
-from wattledger.sources.database import DatabaseTable, embedded_database
+from wattledger.sources.database import SKIPPED_DAYS, DatabaseTable, embedded_database
 from wattledger.sources.dataset import load, load_readings, load_replica
 from wattledger.sources.layout import readings_layout
 from wattledger.sources.table import Table, store
@@ -54,6 +54,7 @@ def test_sync_reports_its_rows_and_a_second_run_inserts_nothing(spark, source, t
     assert run(since=at(THREE)) == SyncReport(processed=1, inserted=1, without_time=0)
     assert run() == SyncReport(processed=5, inserted=1, without_time=1)
     assert run().skipped == 5
+    target = target.reopened()
     assert values(target.read(), "tm net") == [(ONE, 99), (TWO, 2), (THREE, 4)]
     assert target.read().select("id").distinct().count() == 3
 
@@ -69,16 +70,17 @@ def test_an_empty_source_gives_zeros_and_an_unfit_one_fails(source, target):
 def test_nothing_is_copied_back(spark, source, tmp_path):
     first = working_copy(source, f"{tmp_path}/first")
     second = working_copy(readings(spark, "tm", (ONE,), ("2023-01-01",), (None,)), str(tmp_path))
-    run_with_stops(lambda: sync.sync_both_ways(first, second))
+    run_with_stops(lambda: sync.sync_both_ways(first.reopened(), second.reopened()))
+    first, second = first.reopened(), second.reopened()
     assert (first.read().count(), second.read().count()) == (6, 5)
     assert [report.inserted for report in sync.sync_both_ways(first, second)] == [0, 0]
 
 
 def test_a_stop_between_sync_and_refresh_still_updates_the_summary(spark, source, target, tmp_path):
-    summary = StoredSummary(spark, f"{tmp_path}/summary", UTC_DAYS)
-    summary.catch_up(target)
-    run_with_stops(lambda: sync.sync_then_refresh(source, target, summary))
-    assert values(summary.read(), "day last_net") == [(ONE, 99), (TWO, 2), (THREE, 4)]
+    summary = partial(StoredSummary, spark, f"{tmp_path}/summary", UTC_DAYS)
+    summary().catch_up(target)
+    run_with_stops(lambda: sync.sync_then_refresh(source, target.reopened(), summary()))
+    assert values(summary().read(), "day last_net") == [(ONE, 99), (TWO, 2), (THREE, 4)]
 
 
 def test_merging_copies_again_changes_nothing(spark, folders, tmp_path):
@@ -110,6 +112,10 @@ def test_a_database_returns_every_row_over_even_connections(spark, folders, time
     rows = load_readings(spark, folders["awkward"]).select(*READING_KEY, *VALUES)
     with embedded_database(spark) as url:
         table = DatabaseTable(spark, url, "readings", connections=4, time_as_micros=time_as_micros)
+        if not time_as_micros:
+            with pytest.raises(ValueError, match="1582"):
+                table.append(rows)
+            rows = rows.where(f"({SKIPPED_DAYS}) IS NOT TRUE")
         table.append(rows)
         assert_same(table.read(), rows)
         shares = table.read().selectExpr("spark_partition_id() AS task").groupBy("task").count()

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.rows import readings, values
+from wattledger.jobs.updates import upsert
 from wattledger.schema import ORDERS, READINGS
 from wattledger.sources.folders import scratch_folder, shared_folder
 from wattledger.sources.layout import folder_grain_for, readings_layout
@@ -27,7 +28,7 @@ def powers(rows) -> list[int]:
 
 def test_creating_leaves_an_existing_table_as_it_is(table):
     assert powers(table.create(ORDERS).read()) == [1, 2, 3]
-    assert table.columns() == READINGS.names
+    assert table.columns == READINGS.names
 
 
 def test_append_goes_by_name_and_refuses_unknown_columns(spark, table):
@@ -50,13 +51,13 @@ def test_replacing_partitions_can_empty_one(spark, table):
 
 
 def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, table):
-    before = table.version()
+    before = table.version
     updates = readings(spark, "tm pwr", ("2024-02-05", 20), ("2024-03-05", 30), (None, -1))
-    table.upsert(updates, ["meter_id", "tm"], keep="pwr > 0")
+    upsert(table, updates, ["meter_id", "tm"], keep="pwr > 0")
     assert powers(table.read()) == [1, 20, 30]
-    (shared,) = set(before.folders) & set(table.version().folders)
+    (shared,) = set(before.folders) & set(table.version.folders)
     assert shared.endswith("tm_month=2024-01-01")
-    assert table.read_appended(before) is None
+    assert table.appended_since(before) is None
 
 
 def test_a_write_that_fails_changes_nothing(table):
@@ -65,17 +66,19 @@ def test_a_write_that_fails_changes_nothing(table):
         table.replace(failing)
     with pytest.raises(KeyboardInterrupt), table.replacing(table.read().limit(0), [None]):
         raise KeyboardInterrupt
-    assert powers(table.read()) == [1, 2, 3]
+    assert powers(table.reopened().read()) == [1, 2, 3]
 
 
 def test_a_second_writer_is_noticed(spark, table):
     with pytest.raises(FileExistsError), table.replacing(table.read().limit(0), [None]):
         Table(spark, table.path).append(readings(spark, "pwr", (4,)))
-    assert powers(table.read()) == [1, 2, 3, 4]
+    with pytest.raises(FileExistsError):
+        table.replace(table.read())
+    assert powers(table.reopened().read()) == [1, 2, 3, 4]
 
 
 def test_earlier_versions_stay_readable_and_are_listed_for_retention(spark, table):
-    earlier, folders = table.read(), table.version().folders
+    earlier, folders = table.read(), table.version.folders
     table.replace(readings(spark, "pwr", (7,)))
     assert (powers(earlier), powers(table.read())) == ([1, 2, 3], [7])
     assert table.unused_folders(keep_versions=2) == []

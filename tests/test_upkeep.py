@@ -19,7 +19,8 @@ from wattledger.sources.table import Table
 def test_compaction_loses_and_doubles_nothing_wherever_it_stops(spark, folders, tmp_path):
     original = load_readings(spark, folders["awkward"])
     table, set_aside = working_copy(original, str(tmp_path)), Table(spark, f"{tmp_path}/aside")
-    run_with_stops(lambda: compact(table, set_aside))
+    run_with_stops(lambda: compact(table.reopened(), set_aside.reopened()))
+    table, set_aside = table.reopened(), set_aside.reopened()
     assert validate_key(table.read(), READING_KEY).first().is_valid
     others = set_aside.rows().withColumn("copies", F.expr("explode(sequence(1, copies))"))
     assert_same(table.rows().union(others.drop("copies")), original)

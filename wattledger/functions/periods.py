@@ -114,14 +114,6 @@ class Calendar:
         """The period so many steps later, or earlier if negative."""
         return period + relativedelta(**{f"{self.grain}s": steps})
 
-    def overlapping(self, start: datetime, end: datetime) -> list[date]:
-        """The periods that share any time with the span from `start` up to `end`."""
-        found, period = [], self.period_at(start)
-        while self.start(period) < end:
-            found.append(period)
-            period = self.shift(period, 1)
-        return found
-
 
 UTC_DAYS = Calendar("day")
 UTC_MONTHS = Calendar("month")

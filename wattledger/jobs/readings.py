@@ -13,9 +13,9 @@ from wattledger.operators.groups import least_row
 from wattledger.operators.keys import UID_PREFIX, duplicate_keys, with_new_ids, with_uid
 from wattledger.operators.ranges import timed
 from wattledger.schema import READING_KEY, VALUES
-from wattledger.sources.folders import scratch_folder
+from wattledger.sources.folders import materialize, scratch_folder
 from wattledger.sources.ordered import read_in_order, write_in_order
-from wattledger.sources.table import Batch, Table, materialize
+from wattledger.sources.table import Batch, Table
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +30,11 @@ class KeyReport:
 
 def highest_id(table: Table) -> int:
     """The greatest id in a table, 0 if it has none. Inserts note it, which spares a scan."""
-    version = table.version()
-    if "highest_id" in version.notes:
-        return version.notes["highest_id"]
-    if "id" not in table.columns():
+    if "highest_id" in table.version.notes:
+        return table.version.notes["highest_id"]
+    if "id" not in table.columns:
         return 0
-    return table.read(version).selectExpr("nvl(max(id), 0)").first()[0]
+    return table.read().selectExpr("nvl(max(id), 0)").first()[0]
 
 
 def insert_readings(
@@ -45,7 +44,7 @@ def insert_readings(
 
     `key` must tell any two different rows apart.
     """
-    columns, measures = table.columns(), {}
+    columns, measures = table.columns, {}
     if "id" in columns:
         last_id = highest_id(table)
         rows = with_new_ids(rows, key, last_id)
@@ -64,9 +63,9 @@ def compact(table: Table, set_aside: Table, since: datetime | None = None) -> No
     each was there. The table changes only after that, so a stop at any point loses nothing.
     With `since`, the folders of earlier periods are left alone.
     """
-    version = table.version()
+    version = table.version
     partitions = version.partitions(since)
-    rows = table.read_partitions(partitions)
+    rows = table.rows(partitions)
     first_loaded = least_row(timed(rows), READING_KEY, ["loaded_at", *VALUES])
     with table.replacing(first_loaded, partitions) as kept:
         surplus = _surplus(rows, kept.selectExpr(*rows.columns))

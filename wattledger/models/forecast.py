@@ -11,7 +11,8 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.sources.table import materialize, store
+from wattledger.sources.folders import materialize
+from wattledger.sources.table import store
 
 log = logging.getLogger(__name__)
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wattledger.functions.periods import LOCAL_ZONE, wall_clock
 from wattledger.operators.groups import exact_median
 from wattledger.operators.power import powered
-from wattledger.sources.table import Table, materialize
+from wattledger.sources.folders import materialize
+from wattledger.sources.table import Table
 
 HOURS = 24
 MAX_STARTS = 10

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.session import cached
-from wattledger.sources.table import materialize
+from wattledger.sources.folders import materialize
 
 MAX_ITERATIONS = 2000
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.periods import LOCAL_ZONE, wall_clock
 from wattledger.operators.power import power_points
-from wattledger.sources.table import materialize
+from wattledger.sources.folders import materialize
 
 NIGHT_HOURS = (1, 2, 3, 4)
 

@@ -9,13 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.counters import (
-    ENERGY,
-    MAX_PLAUSIBLE_DAILY_KWH,
-    delta,
-    exported,
-    imported,
-)
+from wattledger.functions.counters import ENERGY, MAX_PLAUSIBLE_DAILY_KWH, delta, exported, imported
 from wattledger.functions.periods import (
     LOCAL_ZONE,
     UTC_DAYS,

@@ -25,8 +25,8 @@ def live_meter_state_stream(spark: SparkSession, data_dir: str, now: datetime =
     return panels.with_silence(state, now)
 
 
-SLIDING_POWER_STREAM_SQL = """
-SELECT to_timestamp((floor(epoch(tm) / 900) - back) * 900) AS span_start, count(*) AS readings,
+SLIDING_POWER_STREAM_SQL = f"""
+SELECT {sql.interval(900)} - to_minutes(15 * back) AS span_start, count(*) AS readings,
     avg(pwr) AS mean_pwr, min(pwr) AS min_pwr, max(pwr) AS max_pwr
 FROM (SELECT tm, pwr, unnest([0, 1, 2, 3]) AS back FROM meter_readings)
 WHERE tm IS NOT NULL AND pwr IS NOT NULL GROUP BY ALL

@@ -10,8 +10,8 @@ from wattledger.operators.summaries import summarize
 from wattledger.operators.usage import usable_import_days
 from wattledger.plans.common import NOW
 from wattledger.sources.dataset import load_readings
-from wattledger.sources.folders import workspace
-from wattledger.sources.table import Table, materialize, store
+from wattledger.sources.folders import materialize, workspace
+from wattledger.sources.table import Table, store
 
 
 def standby_power_clipped(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:

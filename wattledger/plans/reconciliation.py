@@ -26,9 +26,8 @@ def sync_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a sync appends to the replica, with the ids that the replica gave them."""
     target = workspace(spark, "sync")
     replica = working_copy(load_replica(spark, data_dir), target)
-    before = replica.version()
     sync.sync(spark, data_dir, target, "meter_readings")
-    appended = replica.read_appended(before)
+    appended = replica.reopened().appended_since(replica.version)
     return appended.selectExpr(*READING_KEY, *VALUES, "id", "uid")
 
 
@@ -56,11 +55,11 @@ def sync_both_ways(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: working_copy(load_readings(spark, data_dir)),
         lambda: working_copy(load_replica(spark, data_dir)),
     )
-    primary_before, replica_before = primary.version(), replica.version()
+    primary_before, replica_before = primary.version, replica.version
     sync.sync_both_ways(primary, replica)
     parts = {
-        "added_to_primary": primary.read_appended(primary_before),
-        "added_to_replica": replica.read_appended(replica_before),
+        "added_to_primary": primary.appended_since(primary_before),
+        "added_to_replica": replica.appended_since(replica_before),
         "primary_rows": primary.read(),
         "replica_rows": replica.read(),
     }
@@ -98,10 +97,10 @@ def sync_then_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         day = UTC_DAYS.period_of("day").alias("day")
         return summary.read().select("meter_id", day, delta("net").alias(name))
 
-    version_before, net_before = replica.version(), net_use("net_before")
+    version_before, net_before = replica.version, net_use("net_before")
     sync.sync_then_refresh(load_readings(spark, data_dir), replica, summary)
     return (
-        replica.read_appended(version_before)
+        replica.appended_since(version_before)
         .groupBy("meter_id", UTC_DAYS.period_of("tm").alias("day"))
         .agg(F.expr("count(*) AS rows_added"))
         .join(net_before, ["meter_id", "day"], "left")
@@ -178,13 +177,13 @@ FROM {sql.missing("meter_readings", "replica_readings", f"loaded_at, {sql.INGEST
 def sync_missing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a continuous sync appends to the replica, across a restart."""
     replica = working_copy(load_replica(spark, data_dir))
-    before = replica.version()
 
     def start(landing: str, checkpoint: str) -> StreamingQuery:
         return start_sync(arriving(spark, landing, READINGS), replica.path, checkpoint)
 
     replay([load_readings(spark, data_dir)], "loaded_at", start)
-    return replica.read_appended(before).select(*READING_KEY, *INGESTED_VALUES)
+    appended = replica.reopened().appended_since(replica.version)
+    return appended.select(*READING_KEY, *INGESTED_VALUES)
 
 
 REPLICA_LAG_STREAM_SQL = """

@@ -11,10 +11,10 @@ from wattledger.operators.inspection import labelled
 from wattledger.schema import CHANGES
 from wattledger.session import in_parallel
 from wattledger.sources.dataset import load
-from wattledger.sources.folders import workspace
+from wattledger.sources.folders import materialize, workspace
 from wattledger.sources.landing import arriving
 from wattledger.sources.layout import Layout
-from wattledger.sources.table import materialize, store
+from wattledger.sources.table import store
 from wattledger.streaming.replay import replay
 from wattledger.streaming.replication import live_records, replicate_between, subscribe
 

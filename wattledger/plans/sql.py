@@ -20,7 +20,8 @@ def period(grain: str, zone: str = UTC, column: str = "tm") -> str:
 
 def interval(seconds: int, column: str = "tm") -> str:
     """The instant at which the epoch-aligned interval around an instant starts."""
-    return f"to_timestamp(floor(epoch({column}) / {seconds}) * {seconds})"
+    start = f"time_bucket(to_seconds({seconds}), timezone('UTC', {column}), TIMESTAMP '1970-01-01')"
+    return f"timezone('UTC', {start})"
 
 
 def ascending(columns: str) -> str:

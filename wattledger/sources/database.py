@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.periods import HOUR, micros
 
+# JDBC's calendar lacks the ten days that the Gregorian reform skipped.
+SKIPPED_DAYS = "tm >= TIMESTAMP '1582-10-05 00:00:00Z' AND tm < TIMESTAMP '1582-10-15 00:00:00Z'"
+
 _HOUR_OF_MICROS = f'"tm" / {micros(HOUR)}'
 _HOUR_OF_TIMESTAMP = 'CAST("tm" AS DATE), {fn HOUR("tm")}'
 _DATABASE_CLOSED = "08006"
@@ -47,6 +50,8 @@ class DatabaseTable:
             readings = readings.where(F.col("meter_id") == self.meter_id).drop("meter_id")
         if self.time_as_micros:
             readings = readings.withColumn("tm", F.unix_micros("tm"))
+        elif not readings.where(SKIPPED_DAYS).isEmpty():
+            raise ValueError("a timestamp would shift times in October 1582; set time_as_micros")
         writer = readings.repartition(self.connections).write
         writer.jdbc(self.url, self.name, "append", self._options())
 

@@ -29,7 +29,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A stored table at `<data_dir>/<name>`, as the jobs write it, goes before plain Parquet.
     """
     stored = Table(spark, f"{data_dir.rstrip('/')}/{name}")
-    if stored.exists():
+    if stored.exists:
         return stored.read()
     return spark.read.schema(SCHEMAS[name]).parquet(path_of(data_dir, name))
 

@@ -7,28 +7,21 @@ small version file that lists the table's current folders appears::
     readings/_versions/2.json
     readings/write=5f0c1e/tm_month=2024-10-01/part-00000.parquet
 
-Nothing is changed or removed once written, so a DataFrame keeps showing the version that it was
-read from, and a job may read the table that it replaces. A table takes one writer at a time.
+Nothing is changed or removed once written, so a job may read the table that it replaces.
 """
 
-import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
-from datetime import date, datetime
+from dataclasses import replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattledger.functions.periods import UTC_DAYS, Calendar
-from wattledger.session import cached
-from wattledger.sources.folders import Folder, workspace
+from wattledger.sources.folders import Folder
 from wattledger.sources.layout import Layout
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from wattledger.sources.versions import Version, load_version, newest_number, save_version
 
 
 class Batch(NamedTuple):
@@ -38,103 +31,61 @@ class Batch(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
-class Version:
-    """The content of a version file. `notes` are facts that its writer left for the next run."""
-
-    number: int
-    schema: dict
-    layout: Layout
-    folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-    def partitions(self, since: datetime | None = None) -> set[str]:
-        """The partitions that have rows; with `since`, not those whose period ended before it."""
-        first = str(Calendar(self.layout.grain).period_at(since)) if since else ""
-        return {name for name in map(_partition_of, self.folders) if name >= first}
-
-    def changed_span(self, earlier: "Version") -> tuple[datetime, datetime] | None:
-        """The span of time that holds all periods whose folders differ from an earlier version."""
-        changed = {_partition_of(folder) for folder in set(self.folders) ^ set(earlier.folders)}
-        if not self.layout.grain or changed <= {_NULL_PARTITION}:
-            return None
-        calendar = Calendar(self.layout.grain)
-        periods = [date.fromisoformat(name) for name in changed - {_NULL_PARTITION}]
-        return calendar.start(min(periods)), calendar.end(max(periods))
-
-
 class Table:
-    """A stored table. `layout` applies if it is created; an existing table keeps its own."""
+    """A stored table, at the version that this object opened or wrote last.
+
+    A write fails if someone else has written in the meantime, so no update is ever lost. `layout`
+    applies if the table is created; an existing one keeps its own.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._new_layout = layout
         self._folder = Folder(spark, self.path)
+        newest = newest_number(self._folder)
+        self.version = self.version_at(newest) if newest else Version(0, layout)
 
+    @property
     def exists(self) -> bool:
-        """Whether any version has been written."""
-        return self._folder.has(_version_file(1))
-
-    def version(self, number: int | None = None) -> Version:
-        """The given version, by default the newest."""
-        if not self.exists():
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        content = json.loads(self._folder.read_text(_version_file(number or self._newest())))
-        layout = Layout(**{**content["layout"], "order": tuple(content["layout"]["order"])})
-        return Version(**{**content, "layout": layout})
+        """Whether the table has been created."""
+        return self.version.number > 0
 
+    @property
     def columns(self) -> list[str]:
         """The table's own columns, without the one that its folders stand for."""
-        return StructType.fromJson(self.version().schema).names
+        return self._schema_of(self.version).names
+
+    def reopened(self) -> "Table":
+        """The table with all that others have written since."""
+        return Table(self.spark, self.path, self.version.layout)
+
+    def version_at(self, number: int) -> Version:
+        """A version by its number."""
+        return load_version(self._folder, number)
 
     def has_applied(self, batch: Batch | None) -> bool:
         """Whether this batch, or a later one of its writer, is part of the table."""
-        if batch is None or not self.exists():
-            return False
-        return self.version().batches.get(batch.writer, -1) >= batch.number
+        return batch is not None and self.version.batches.get(batch.writer, -1) >= batch.number
 
-    def read(self, version: Version | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """All rows, with the partition column at the end so that filters can prune by it."""
-        version = version or self.version()
-        return self._scan(version, version.folders)
-
-    def rows(self) -> DataFrame:
-        """All rows, with the table's own columns only."""
-        version = self.version()
-        return self.read(version).drop(version.layout.partition_column)
-
-    def read_partitions(self, partitions: Iterable) -> DataFrame:
-        """The rows of some partitions. Other folders are not even listed."""
-        version = self.version()
-        rows = self._scan(version, _folders_of(version, partitions))
-        return rows.drop(version.layout.partition_column)
-
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows on the days that `rows` touch, for a table that is laid out by time."""
-        layout = self.version().layout
-        day = UTC_DAYS.period_of(layout.column)
-        touched = rows.select(F.unix_date(day), layout.partition()).dropna().distinct().collect()
-        days = ", ".join(str(number) for number, _ in touched) or "NULL"
-        return (
-            self.read_partitions(partition for _, partition in touched)
-            .withColumn("_day", F.unix_date(day))
-            .where(f"_day IN ({days})")
-            .drop("_day")
-        )
-
-    def read_appended(self, earlier: Version, later: Version | None = None) -> DataFrame | None:
-        """The rows added since a version, up to a later one; None if any rows were replaced."""
-        later = later or self.version()
-        if not set(earlier.folders) <= set(later.folders):
-            return None
-        return self._scan(later, sorted(set(later.folders) - set(earlier.folders)))
+        return self._scan(self.version, self.version.folders)
+
+    def rows(self, partitions: Iterable | None = None) -> DataFrame:
+        """The table's own columns, of all rows or of those in some partitions."""
+        version = self.version
+        folders = version.folders if partitions is None else version.folders_of(partitions)
+        return self._scan(version, folders).drop(version.layout.partition_column)
+
+    def appended_since(self, earlier: Version) -> DataFrame | None:
+        """The rows that were added after a version, or None if any rows were replaced."""
+        then, now = set(earlier.folders), set(self.version.folders)
+        return self._scan(self.version, now - then) if then <= now else None
 
     def create(self, schema: StructType) -> "Table":
         """Create the table without rows if it is absent. An existing one is left as it is."""
-        if not self.exists():
-            self._publish(replace(self._base(schema), number=1))
+        if not self.exists:
+            self._publish(self._next_version(schema))
         return self
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **measures: Column) -> None:
@@ -144,120 +95,79 @@ class Table:
         """
         if self.has_applied(batch):
             return
-        base = self._base(rows.schema)
-        version = self._write(base, rows, base.folders, batch, {})
+        version = self._write(rows, self._next_version(None if self.exists else rows.schema, batch))
         if measures:
-            aggregates = (measure.alias(name) for name, measure in measures.items())
-            notes = self.read_appended(base, version).agg(*aggregates).first().asDict()
-            version = replace(version, notes=notes)
+            added = self._scan(version, set(version.folders) - set(self.version.folders))
+            notes = added.agg(*(measure.alias(name) for name, measure in measures.items())).first()
+            version = replace(version, notes=notes.asDict())
         self._publish(version)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
         """Replace all rows, and the columns with them."""
         if not self.has_applied(batch):
-            base = self._base(rows.schema)
-            reshaped = replace(base, schema=_own_columns(rows.schema, base.layout))
-            self._publish(self._write(reshaped, rows, [], batch, notes))
+            emptied = replace(self._next_version(rows.schema, batch), folders=[], notes=notes)
+            self._publish(self._write(rows, emptied))
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, **notes: Any) -> None:
         """Replace the content of some partitions, also of those for which there are no rows."""
-        self._publish(self._write_over(rows, partitions, notes))
+        self._publish(self._write(rows, replace(self._without(partitions), notes=notes)))
 
     @contextmanager
     def replacing(self, rows: DataFrame, partitions: Collection) -> Iterator[DataFrame]:
         """As `replace_partitions`, but only if a block that gets the rows as written succeeds."""
-        version = self._write_over(rows, partitions, {})
-        yield self._scan(version, _folders_of(version, partitions))
+        version = self._write(rows, self._without(partitions))
+        yield self._scan(version, version.folders_of(partitions))
         self._publish(version)
 
-    def merge(
-        self,
-        updates: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        **notes: Any,
-    ) -> None:
-        """Rewrite only the partitions that `updates` touch, as `combine(stored, updates)`.
-
-        The updates are read twice, first for their partitions, so cache them if they are costly.
-        """
-        layout = self.create(updates.schema).version().layout
-        touched = [row[0] for row in updates.select(layout.partition()).distinct().collect()]
-        if touched:
-            merged = combine(self.read_partitions(touched), updates)
-            self.replace_partitions(merged, touched, **notes)
-
-    def upsert(self, updates: DataFrame, key: Sequence[str], keep: str = "true") -> None:
-        """Insert rows, or replace those with the same key, in which null equals null.
-
-        An update that fails the SQL condition `keep` deletes its key instead.
-        """
-
-        def newer_wins(stored: DataFrame, new: DataFrame) -> DataFrame:
-            same_key = F.expr(" AND ".join(f"stored.{name} <=> new.{name}" for name in key))
-            untouched = stored.alias("stored").join(new.alias("new"), same_key, "left_anti")
-            return untouched.unionByName(new.where(keep))
-
-        with cached(updates):
-            self.merge(updates, newer_wins)
-
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """The folders that only older versions list, for a retention job to clear."""
         if keep_versions < 1:
             raise ValueError("the newest version must be kept")
-        oldest_kept = max(self.version().number - keep_versions + 1, 1)
-        older = {f for number in range(1, oldest_kept) for f in self.version(number).folders}
-        return [f"{self.path}/{f}" for f in sorted(older - set(self.version(oldest_kept).folders))]
-
-    def _newest(self) -> int:
-        """Versions count up without gaps, so bisection finds the last without listing them."""
-        present, absent = 1, 2
-        while self._folder.has(_version_file(absent)):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self._folder.has(_version_file(middle)):
-                present = middle
-            else:
-                absent = middle
-        return present
-
-    def _base(self, schema: StructType) -> Version:
-        """The version that a write builds on; an empty one for a new table."""
-        if self.exists():
-            return self.version()
-        if any(not name.startswith("write=") for name in self._folder.names()):
-            raise FileExistsError(f"{self.path} holds files that are not part of a table")
-        return Version(0, _own_columns(schema, self._new_layout), self._new_layout)
+        oldest_kept = max(self.version.number - keep_versions + 1, 1)
+        older = {f for number in range(1, oldest_kept) for f in self.version_at(number).folders}
+        unused = older - set(self.version_at(oldest_kept).folders)
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
+
+    def _schema_of(self, version: Version) -> StructType:
+        if version.schema is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return StructType.fromJson(version.schema)
 
     def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
         layout = version.layout
-        schema = StructType.fromJson(version.schema)
-        schema.add(layout.partition_column, layout.partition_type)
+        schema = self._schema_of(version).add(layout.partition_column, layout.partition_type)
         if not folders:
             return _by_name(self.spark.range(0).drop("id").limit(0), schema)
-        reader = self.spark.read.schema(StructType(schema.fields[:]).add("write", "string"))
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.option("basePath", self.path).parquet(*paths).drop("write")
-
-    def _write_over(self, rows: DataFrame, partitions: Iterable, notes: dict) -> Version:
-        base = self.version()
-        outdated = set(_folders_of(base, partitions))
-        return self._write(base, rows, [f for f in base.folders if f not in outdated], None, notes)
-
-    def _write(
-        self, base: Version, rows: DataFrame, kept: list[str], batch: Batch | None, notes: dict
-    ) -> Version:
-        """Write rows to a new folder, and describe the version that would include them."""
-        partition = base.layout.partition_column
-        rows = _by_name(rows.drop(partition), StructType.fromJson(base.schema))
-        write = f"write={uuid.uuid4().hex}"
-        base.layout.arrange(rows).write.partitionBy(partition).parquet(f"{self.path}/{write}")
-        folders = kept + [f"{write}/{name}" for name in self._folder.names(write)]
-        batches = {**base.batches, **dict([batch] if batch else [])}
-        return Version(base.number + 1, base.schema, base.layout, folders, batches, notes)
+        reader = self.spark.read.schema(schema.add("write", "string")).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in sorted(folders))).drop("write")
+
+    def _next_version(self, schema: StructType | None, batch: Batch | None = None) -> Version:
+        """The version after this one with the same folders, and with a new schema if given."""
+        if not self.exists and any(not name.startswith("write=") for name in self._folder.names()):
+            raise FileExistsError(f"{self.path} holds files that are not part of a table")
+        version = replace(self.version, number=self.version.number + 1, notes={})
+        if schema is not None:
+            own = [column for column in schema if column.name != version.layout.partition_column]
+            version = replace(version, schema=StructType(own).jsonValue())
+        if batch is not None:
+            version = replace(version, batches=version.batches | {batch.writer: batch.number})
+        return version
+
+    def _without(self, partitions: Iterable) -> Version:
+        kept = set(self.version.folders) - set(self.version.folders_of(partitions))
+        return replace(self._next_version(None), folders=sorted(kept))
+
+    def _write(self, rows: DataFrame, version: Version) -> Version:
+        """Write rows to a new subfolder, and add that to a version that is not yet published."""
+        partition, write = version.layout.partition_column, f"write={uuid.uuid4().hex}"
+        rows = version.layout.arrange(_by_name(rows.drop(partition), self._schema_of(version)))
+        rows.write.partitionBy(partition).parquet(f"{self.path}/{write}")
+        written = [f"{write}/{name}" for name in self._folder.names(write)]
+        return replace(version, folders=version.folders + written)
 
     def _publish(self, version: Version) -> None:
-        self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+        save_version(self._folder, version)
+        self.version = version
 
 
 def store(rows: DataFrame, path: str, layout: Layout = Layout()) -> Table:
@@ -267,30 +177,6 @@ def store(rows: DataFrame, path: str, layout: Layout = Layout()) -> Table:
     return table
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Rows computed once into the shared folder, where they survive the loss of executors."""
-    path = workspace(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _own_columns(schema: StructType, layout: Layout) -> dict:
-    return StructType([c for c in schema if c.name != layout.partition_column]).jsonValue()
-
-
-def _version_file(number: int) -> str:
-    return f"_versions/{number}.json"
-
-
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
-def _folders_of(version: Version, partitions: Iterable) -> list[str]:
-    wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-    return [folder for folder in version.folders if _partition_of(folder) in wanted]
-
-
 def _by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     """Rows in the shape of `schema`, with nulls for the columns that they lack."""
     given = set(rows.columns)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.functions.periods import HOUR, elapsed_seconds, micros
 from wattledger.jobs.readings import insert_readings
+from wattledger.jobs.updates import on_days_of, upsert
 from wattledger.operators.copies import insertable, missing_rows
 from wattledger.operators.ranges import timed
 from wattledger.schema import INGESTED_VALUES, READING_KEY
@@ -29,10 +30,10 @@ def start_sync(
     Of several such readings the one that was loaded first wins. A replayed batch finds its own
     rows in the target and adds nothing.
     """
-    table = Table(readings.sparkSession, target)
 
     def append_missing(arrived: DataFrame, _: Batch) -> None:
-        held = table.read_days_of(arrived)
+        table = Table(readings.sparkSession, target)
+        held = on_days_of(arrived, table)
         missing = missing_rows(arrived, held, prefer=("loaded_at", *INGESTED_VALUES))
         insert_readings(table, missing.drop("loaded_at"))
 
@@ -66,7 +67,7 @@ def start_lag_watch(
 
     def judge(arrived: DataFrame, batch: Batch) -> None:
         lags = (
-            log.read_days_of(arrived)
+            on_days_of(arrived, log)
             .withColumn("in_batch", F.lit(False))
             .unionByName(arrived.withColumn("in_batch", F.lit(True)))
             .groupBy(*READING_KEY)
@@ -81,7 +82,7 @@ def start_lag_watch(
         )
         in_parallel(
             spark,
-            lambda: findings.upsert(lags, READING_KEY, keep=is_finding),
+            lambda: upsert(findings, lags, READING_KEY, keep=is_finding),
             lambda: log.append(arrived, batch),
         )
 

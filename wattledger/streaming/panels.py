@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.functions.periods import DAY, aware, instant
+from wattledger.jobs.updates import upsert
 from wattledger.operators.groups import greatest_row
 from wattledger.operators.power import powered
 from wattledger.operators.ranges import timed
@@ -32,7 +33,7 @@ def start_meter_state(
     """Keep each meter's newest reading. An older one that arrives late does not replace it."""
     shown = timed(readings).select(*METER_STATE)
     table = Table(readings.sparkSession, target, Layout(order=("meter_id",)))
-    return _upsert(greatest_row(shown, ["meter_id"]), table, ["meter_id"], checkpoint, every)
+    return _keep_current(greatest_row(shown, ["meter_id"]), table, ["meter_id"], checkpoint, every)
 
 
 def with_silence(state: DataFrame, now: datetime, after: timedelta = DAY) -> DataFrame:
@@ -61,7 +62,7 @@ def start_sliding_power(
         .selectExpr("window.start AS span_start", "* EXCEPT (window)")
     )
     table = Table(readings.sparkSession, target, Layout("span_start", "year"))
-    return _upsert(spans, table, ["span_start"], checkpoint, every)
+    return _keep_current(spans, table, ["span_start"], checkpoint, every)
 
 
 def start_order_counts(
@@ -70,15 +71,15 @@ def start_order_counts(
     """Keep the number of connection orders per hour, status and type."""
     table = Table(orders.sparkSession, target, Layout("hour_start", "month"))
     key = ["hour_start", "status_name", "order_type"]
-    return _upsert(hourly_order_counts(orders), table, key, checkpoint, every)
+    return _keep_current(hourly_order_counts(orders), table, key, checkpoint, every)
 
 
-def _upsert(
+def _keep_current(
     totals: DataFrame, table: Table, key: Sequence[str], checkpoint: str, every: str | None
 ) -> StreamingQuery:
     def write(changed: DataFrame, _: Batch) -> None:
         # Spark 4.1 cannot cache a batch that claims a sort order; coalescing drops the claim.
-        table.upsert(changed.coalesce(MAX_STATE_PARTITIONS), key)
+        upsert(table, changed.coalesce(MAX_STATE_PARTITIONS), key)
 
     table.create(totals.schema)
     # Every partition of the state costs files in each batch, and this state is small.

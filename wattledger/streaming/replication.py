@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattledger.jobs.updates import merge_into
 from wattledger.operators.groups import greatest_row
 from wattledger.operators.records import DELETE, local_writes, snapshot_events
 from wattledger.session import cached, in_parallel
@@ -45,7 +46,7 @@ def subscribe(
     """
     table = Table(changes.sparkSession, target, keyed_layout(publisher, "id"))
     snapshot = snapshot_events(publisher)
-    if copy_first and not table.exists():
+    if copy_first and not table.exists:
         table.replace(snapshot)
     table.create(snapshot.schema)
     events = local_writes(changes, node).select(*snapshot.columns)
@@ -70,7 +71,7 @@ def replicate_between(
         for position, (rows, _) in enumerate(nodes)
     ]
     exchanged = greatest_row(reduce(DataFrame.union, starting_rows), ["id"], _LAST_UPDATE)
-    absent = [table for table in tables if not table.exists()]
+    absent = [table for table in tables if not table.exists]
     in_parallel(spark, *(partial(table.replace, exchanged) for table in absent))
     events = local_writes(changes).withColumn("precedence", F.lit(0)).select(*exchanged.columns)
     return for_each_batch(events, partial(_apply, tables, _LAST_UPDATE), checkpoint, every)
@@ -81,4 +82,4 @@ def _apply(tables: Sequence[Table], order: Sequence[str], events: DataFrame, _:
         return greatest_row(stored.unionByName(new), ["id"], order)
 
     with cached(greatest_row(events, ["id"], order)) as latest:
-        in_parallel(tables[0].spark, *(partial(table.merge, latest, winners) for table in tables))
+        in_parallel(tables[0].spark, *(partial(merge_into, t, latest, winners) for t in tables))
