@@ -37,6 +37,12 @@ def test_from_polls_to_the_daily_panel(spark, tmp_path, run):
     panel = spark.read.parquet(f"{tmp_path}/panel")
     assert values(panel, "time from_net") == [("1970-01-01", 2), ("1970-01-02", 5)]
     assert "5.000" in run("query today_usage ~/data --now 1970-01-02T12:00 --zone UTC")
+    assert "row_count" in run("query duplicate_reading_ids ~/data")
+
+    run("create ~/replica/meter_readings")
+    run("add-key ~/replica/meter_readings")
+    assert run("sync ~/data ~/replica") == "processed 4, inserted 4, skipped 0\n"
+    assert Table(spark, f"{tmp_path}/replica/meter_readings").read().where("id > 0").count() == 4
 
 
 def test_sync_and_upkeep(spark, tmp_path, run):

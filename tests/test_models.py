@@ -222,3 +222,19 @@ def test_the_projection_learns_the_season_and_its_band_covers_held_out_days(spar
     end = projected.where("day = DATE '2024-12-31'").join(actual, "meter_id").toArrow().to_pandas()
     assert (abs(end.projected_kwh - end.actual) / (end.actual - end.year_to_date_kwh)).mean() < 0.08
     assert 0.7 <= end.actual.between(end.low_kwh, end.high_kwh).mean() <= 0.92
+
+
+@pytest.mark.parametrize("today", ["2023-07-05", "2023-11-05"])
+def test_the_projection_of_a_past_year_beats_carrying_on_unchanged(spark, folders, today):
+    rates = f"""
+        SELECT meter_id, avg(net_kwh) FILTER (day < '{today}') AS recent,
+            avg(net_kwh) FILTER (day >= '{today}') AS rest
+        FROM ({sql_of("daily_net_use")})
+        WHERE day BETWEEN DATE '{today}' - 28 AND '2023-12-31' AND abs(net_kwh) < 500
+        GROUP BY meter_id HAVING count(*) FILTER (day >= '{today}') >= 8"""
+    found = result(spark, "year_end_projection", folders["large"], now=at(today))
+    end = found[found.day == found.day.max()].merge(duck(folders["large"], rates)).dropna()
+    actual = end.year_to_date_kwh + found.day.nunique() * end.rest
+    unchanged = end.year_to_date_kwh + found.day.nunique() * end.recent
+    assert abs(end.projected_kwh - actual).mean() < 0.85 * abs(unchanged - actual).mean()
+    assert actual.between(end.low_kwh, end.high_kwh).mean() >= 0.7

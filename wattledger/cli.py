@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.functions.periods import GRAINS, LOCAL_ZONE, UTC, Calendar
 from wattledger.jobs import readings, sync
-from wattledger.jobs.ingest import ingest
+from wattledger.jobs.ingest import ingest, readings_table
 from wattledger.jobs.summaries import StoredSummary
 from wattledger.operators import reports
 from wattledger.operators.keys import UID_PREFIX
@@ -24,7 +24,7 @@ from wattledger.session import build_session
 from wattledger.sources.database import DatabaseTable
 from wattledger.sources.dataset import load_readings
 from wattledger.sources.landing import arriving
-from wattledger.sources.layout import DEFAULT_GRAIN, readings_layout
+from wattledger.sources.layout import DEFAULT_GRAIN
 from wattledger.sources.table import Table
 from wattledger.streaming import panels
 from wattledger.streaming.copies import start_sync
@@ -63,7 +63,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _create(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create an empty readings table, unless it exists."""
-    Table(spark, args.table, readings_layout(args.folders)).create(READINGS)
+    readings_table(spark, args.table, args.folders)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -30,9 +30,10 @@ MAX_DRIFT = 3
 def project_year_end(daily_summary: DataFrame, now: datetime, coverage: float = 0.8) -> DataFrame:
     """One row per meter and UTC day from today through 31 December.
 
-    `projected_kwh` continues the curve from `year_to_date_kwh`, its value after yesterday. It is
-    meant to lie between `low_kwh` and `high_kwh` for a share `coverage` of the meters. `own_years`
-    and `peer_years` tell how much history stands behind it.
+    `projected_kwh` continues the curve from `year_to_date_kwh`, its value after yesterday, for a
+    meter that reports on all remaining days. The true curve should lie between `low_kwh` and
+    `high_kwh` for a share `coverage` of the meters. `own_years` and `peer_years` tell how much
+    history stands behind a row.
     """
     today = UTC_DAYS.period_at(now)
     horizon = (date(today.year, 12, 31) - today).days + 1

@@ -45,7 +45,7 @@ REGISTERS = IMPORT_REGISTERS + EXPORT_REGISTERS
 COUNTERS = ("net", *REGISTERS)
 
 # Columns that each copy of the readings fills by itself, and that are never copied across.
-GENERATED = ("id", "uid", "loaded_at")
+GENERATED = ("id", "uid", "seq", "loaded_at")
 
 READINGS = _struct(meter_id=_LONG, tm=_INSTANT, **VALUE_TYPES, loaded_at=_INSTANT, id=_LONG)
 KEYED_READINGS = _struct(

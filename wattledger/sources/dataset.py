@@ -1,6 +1,7 @@
 """A data folder: one Parquet file or folder per table, named `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger import schema
 from wattledger.sources.table import Table
@@ -29,9 +30,10 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A stored table at `<data_dir>/<name>`, as the jobs write it, goes before plain Parquet.
     """
     stored = Table(spark, f"{data_dir.rstrip('/')}/{name}")
-    if stored.exists:
-        return stored.read()
-    return spark.read.schema(SCHEMAS[name]).parquet(path_of(data_dir, name))
+    if not stored.exists:
+        return spark.read.schema(SCHEMAS[name]).parquet(path_of(data_dir, name))
+    absent = [column for column in SCHEMAS[name] if column.name not in stored.columns]
+    return stored.read().withColumns({c.name: F.lit(None).cast(c.dataType) for c in absent})
 
 
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def start_sync(
         missing = missing_rows(arrived, held, prefer=("loaded_at", *INGESTED_VALUES))
         insert_readings(table, missing.drop("loaded_at"))
 
-    copied = insertable(readings, generated=("id", "uid"))
+    copied = insertable(readings, keep=["loaded_at"])
     return for_each_batch(copied, append_missing, checkpoint, every)
 
 
