@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_same, run_sql
 from tests.rows import at, frame, readings, values
@@ -130,3 +131,20 @@ def test_sync_between_databases_that_serve_one_meter(spark, source):
         reports = [sync.sync(spark, origin, copy, "data", database=settings) for _ in range(2)]
         assert [report.inserted for report in reports] == [2, 0]
         assert values(DatabaseTable(spark, copy, "data").read()) == [(ONE, 1), (TWO, 2), (THREE, 4)]
+
+
+def test_a_database_fills_its_own_key_and_ignores_tasks_that_ran_twice(spark, source, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, name, mode, properties):
+        for each_mode in (mode, "append"):
+            write(writer, url, name, each_mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    with embedded_database(spark) as url:
+        table = DatabaseTable(spark, url, "keyed", connections=2)
+        key = '"id" BIGINT GENERATED ALWAYS AS IDENTITY'
+        table.execute(f'CREATE TABLE keyed ({key}, "meter_id" BIGINT, "tm" TIMESTAMP)')
+        table.append(source.select(*READING_KEY))
+        assert values(table.read(), "tm") == values(source, "tm")
+        assert values(table.read(), "id") == [(1,), (2,), (3,), (4,), (5,)]

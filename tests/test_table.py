@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.rows import readings, values
+from tests.rows import in_order, readings, values
 from wattledger.jobs.updates import upsert
 from wattledger.schema import ORDERS, READINGS
 from wattledger.sources.folders import scratch_folder, shared_folder
@@ -60,6 +60,12 @@ def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, table):
     assert table.appended_since(before) is None
 
 
+def test_files_are_ordered_by_day_then_meter_then_time(spark, tmp_path):
+    ordered = [(m, f"2024-01-0{d} 0{h}:00") for d in (1, 2) for m in (1, 2) for h in (1, 2)]
+    table = store(readings(spark, "meter_id tm", *ordered[::-1]), str(tmp_path), readings_layout())
+    assert in_order(table.read(), "meter_id tm") == ordered
+
+
 def test_a_write_that_fails_changes_nothing(table):
     failing = table.read().withColumn("pwr", F.expr("if(pwr = 2, raise_error('stop'), 0)"))
     with pytest.raises(PySparkException):

@@ -76,7 +76,7 @@ def _surplus(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows less the kept ones, with equal rows counted in `copies`.
 
     Only repeated times can have any. They are written first, so that Spark knows their true size
-    and can spare all other rows the shuffle if they are few.
+    and can spare all other rows the shuffle if they are few. If not, it splits a hot time itself.
     """
     repeated = materialize(duplicate_keys(rows, READING_KEY).drop("row_count"), "repeated-times")
     return (

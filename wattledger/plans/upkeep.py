@@ -130,8 +130,10 @@ def database_table_copy(
 
     Without a JDBC `url`, a database embedded in this process stands in.
     """
+    # The embedded database has no zone-aware timestamp, and no executors to lose.
+    settings = {} if url else {"time_as_micros": True, "staged": False}
     with nullcontext(url) if url else embedded_database(spark) as address:
-        database = DatabaseTable(spark, address, table, properties or {}, time_as_micros=not url)
+        database = DatabaseTable(spark, address, table, properties or {}, **settings)
         database.append(load_readings(spark, data_dir).select(*READING_KEY, *VALUES))
         copy = working_copy(database.read())
     return copy.read().groupBy("meter_id").agg(

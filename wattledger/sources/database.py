@@ -29,6 +29,10 @@ class DatabaseTable:
     for a database without a zone-aware timestamp: `tm` is then kept as microseconds since the
     epoch, which cannot shift in the hour that clocks repeat. `meter_id` names the meter of a
     table that serves only one and so has no such column.
+
+    Rows are added all at once and exactly once, by way of a staging table. Without `staged` they
+    go in directly, which is faster, but an executor that is lost just after its commit inserts
+    its share twice.
     """
 
     spark: SparkSession
@@ -39,21 +43,22 @@ class DatabaseTable:
     batch_size: int = 5000
     time_as_micros: bool = False
     meter_id: int | None = None
+    staged: bool = True
 
     def append(self, readings: DataFrame) -> None:
-        """Create the table if it is absent and add the rows by column name.
-
-        Each connection's share is one transaction, so a task that fails leaves nothing behind. An
-        executor lost between its commit and its report does insert its share twice.
-        """
+        """Create the table if it is absent and add the rows by column name."""
         if self.meter_id is not None:
             readings = readings.where(F.col("meter_id") == self.meter_id).drop("meter_id")
         if self.time_as_micros:
             readings = readings.withColumn("tm", F.unix_micros("tm"))
         elif not readings.where(SKIPPED_DAYS).isEmpty():
             raise ValueError("a timestamp would shift times in October 1582; set time_as_micros")
-        writer = readings.repartition(self.connections).write
-        writer.jdbc(self.url, self.name, "append", self._options())
+        shares = readings.repartition(self.connections)
+        if self.staged:
+            shares.limit(0).write.jdbc(self.url, self.name, "append", self._options())
+            self._insert_through_staging(shares)
+        else:
+            shares.write.jdbc(self.url, self.name, "append", self._options())
 
     def read(self) -> DataFrame:
         """The whole table, in time ranges that hold about equally many rows."""
@@ -66,6 +71,34 @@ class DatabaseTable:
             rows = rows.select(F.lit(self.meter_id).cast("bigint").alias("meter_id"), "*")
         return rows
 
+    def _insert_through_staging(self, shares: DataFrame) -> None:
+        """A task that runs again numbers its rows alike, so its second copy can be told apart."""
+        staging = f"{self.name}_staging_{uuid.uuid4().hex[:12]}"
+        columns = ", ".join(f'"{name}"' for name in shares.columns)
+        numbered = shares.sortWithinPartitions(*shares.columns).withColumn(
+            "staged_row", F.monotonically_increasing_id()
+        )
+        numbered.limit(0).write.jdbc(self.url, staging, "error", self._options())
+        try:
+            numbered.write.jdbc(self.url, staging, "append", self._options())
+            self.execute(
+                f"INSERT INTO {self.name} ({columns})"
+                f" SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) once"
+            )
+        finally:
+            self.execute(f"DROP TABLE {staging}")
+
+    def execute(self, statement: str) -> None:
+        """Run one statement as a transaction of its own."""
+        java = self.spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.createStatement().execute(statement)
+        finally:
+            connection.close()
+
     def _time_ranges(self) -> list[str]:
         """Conditions that cover every row once, null and outlying times included.
 

@@ -51,14 +51,20 @@ class Layout:
         return F.lit(0)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Rows ready to be written: small partitions share a task and large ones are split."""
-        name = self.partition_column
-        spread_by = [name] if self.column else rows.columns
-        day = [UTC_DAYS.period_of(self.column)] if self.grain else []
+        """Rows ready to be written, spread over the tasks by day or bucket, or else evenly.
+
+        Adaptive execution lets small days share a task and splits large ones, so files stay near
+        the advisory partition size whatever the skew.
+        """
+        if self.grain:
+            group = UTC_DAYS.period_of(self.column)
+        else:
+            group = self.partition() if self.buckets else F.lit(0)
         return (
-            rows.withColumn(name, self.partition())
-            .hint("rebalance", *spread_by)
-            .sortWithinPartitions(name, *day, *self.order)
+            rows.withColumns({self.partition_column: self.partition(), "_group": group})
+            .hint("rebalance", *(["_group"] if self.column else rows.columns))
+            .sortWithinPartitions(self.partition_column, "_group", *self.order)
+            .drop("_group")
         )
 
 

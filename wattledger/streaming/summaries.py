@@ -47,7 +47,7 @@ def start_closed_days(
     def close_days(arrived: DataFrame, batch: Batch) -> None:
         if open_days.has_applied(batch):
             return
-        earlier = F.lit(open_days.version.notes.get("clock") if open_days.exists else None)
+        earlier = F.lit(open_days.version.notes.get("clock"))
         seen_at = F.greatest(F.unix_micros("loaded_at"), earlier)
         clock = arrived.agg(F.coalesce(F.max(seen_at), earlier)).first()[0]
 
