@@ -51,6 +51,7 @@ def test_sync_and_upkeep(spark, tmp_path, run):
     run("create ~/new/meter_readings")
     assert run("sync ~/old ~/new") == "processed 3, inserted 2, skipped 1\n"
     run("compact ~/new/meter_readings")
+    run("consolidate ~/new/meter_readings")
     assert "repeated_ids=0" in run("add-key ~/new/meter_readings --prefix B")
     assert "tm_month=2024-01-01" in run("unused-folders ~/new/meter_readings")
     run("create ~/third")

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.rows import in_order, readings, values
-from wattledger.jobs.updates import upsert
+from wattledger.jobs.updates import consolidate, upsert
 from wattledger.schema import ORDERS, READINGS
 from wattledger.sources.folders import scratch_folder, shared_folder
 from wattledger.sources.layout import folder_grain_for, readings_layout
@@ -60,6 +60,16 @@ def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, table):
     assert table.appended_since(before) is None
 
 
+def test_consolidating_keeps_rows_batches_and_notes(spark, table):
+    table.append(readings(spark, "tm pwr", ("2024-02-06", 4)), Batch("a", 0), top=F.max("pwr"))
+    before = table.version
+    consolidate(table)
+    assert powers(table.read()) == [1, 2, 3, 4]
+    assert len(table.version.folders) == 3
+    assert len(set(before.folders) & set(table.version.folders)) == 2
+    assert table.has_applied(Batch("a", 0)) and table.version.notes == {"top": 4}
+
+
 def test_files_are_ordered_by_day_then_meter_then_time(spark, tmp_path):
     ordered = [(m, f"2024-01-0{d} 0{h}:00") for d in (1, 2) for m in (1, 2) for h in (1, 2)]
     table = store(readings(spark, "meter_id tm", *ordered[::-1]), str(tmp_path), readings_layout())

@@ -15,6 +15,7 @@ from wattledger.functions.periods import GRAINS, LOCAL_ZONE, UTC, Calendar
 from wattledger.jobs import readings, sync
 from wattledger.jobs.ingest import ingest, readings_table
 from wattledger.jobs.summaries import StoredSummary
+from wattledger.jobs.updates import consolidate
 from wattledger.operators import reports
 from wattledger.operators.keys import UID_PREFIX
 from wattledger.operators.summaries import POLICIES, RefreshPolicy
@@ -133,6 +134,11 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     readings.compact(table, Table(spark, f"{table.path}_set_aside"), args.since)
 
 
+def _consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files that many appends have left in any stored table."""
+    consolidate(Table(spark, args.table), args.max_folders)
+
+
 def _add_key(spark: SparkSession, args: argparse.Namespace) -> None:
     """Number the readings that lack an id, and derive uid."""
     print(readings.add_surrogate_key(Table(spark, args.table), args.prefix))
@@ -255,6 +261,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_sync_both, "first", "second")
     command(_compact, "table")("--since", type=_moment, help="leave earlier folders alone")
+    command(_consolidate, "table")("--max-folders", type=int, default=16)
     command(_add_key, "table")("--prefix", default=UID_PREFIX)
     command(_export, "data", "folder")
 

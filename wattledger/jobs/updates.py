@@ -54,5 +54,13 @@ def upsert(table: Table, updates: DataFrame, key: Sequence[str], keep: str = "tr
         merge_into(table, updates, newer_wins)
 
 
+def consolidate(table: Table, max_folders: int = 1) -> None:
+    """Rewrite the partitions that appends have split over more folders than that. Rows stay."""
+    version = table.version
+    split = [name for name in version.partitions() if len(version.folders_of([name])) > max_folders]
+    if split:
+        table.replace_partitions(table.rows(split), split, **version.notes)
+
+
 def _partition_name(table: Table) -> Column:
     return table.version.layout.partition().cast("string")

@@ -61,6 +61,7 @@ def fleet_totals(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def top_importers(readings: DataFrame, count: int = 10) -> DataFrame:
     """The meters that took most from the grid in each UTC month, with their share of the total."""
+    # The join would add the test on `month` to one side only, and they would not share a scan.
     imports = (
         period_ends(readings, UTC_MONTHS, _IMPORT_ORDER)
         .select(F.col("period").alias("month"), "meter_id", imported().alias("import_kwh"))
