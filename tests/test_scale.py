@@ -7,9 +7,10 @@ import pytest
 from tests.rows import at
 from tests.settings import settings
 from wattledger.functions.periods import LOCAL_ZONE, Calendar
-from wattledger.operators import polls, records, reports
+from wattledger.operators import compaction, copies, keys, polls, records, reports
 from wattledger.operators.series import even_blocks
 from wattledger.plans.catalog import QUERIES
+from wattledger.schema import READING_KEY
 from wattledger.sources.dataset import SCHEMAS, load, load_readings, path_of
 from wattledger.sources.layout import readings_layout
 from wattledger.sources.table import store
@@ -103,6 +104,7 @@ def test_the_check_catches_a_window_per_meter(spark, skewed):
     replica_missing_ranges refresh_job_health reading_quality_profile reading_gaps counter_drops
     reset_aware_monthly_usage midnight_counter_estimates hourly_power_time_weighted
     hourly_load_profile monthly_peak_demand power_chart_envelope unusual_usage_days
+    monthly_refresh_runs
     """.split(),
 )
 def test_a_hot_key_does_not_end_up_in_one_task(spark, skewed, name):
@@ -115,6 +117,13 @@ def test_a_hot_record_does_not_end_up_in_one_task(spark, skewed):
     assert_spreads(records.clashes(snapshot, changes))
 
 
+def test_a_time_stored_very_often_does_not_end_up_in_one_task(spark, skewed):
+    rows = load_readings(spark, skewed)
+    assert_spreads(compaction.surplus(rows, compaction.first_loaded(rows)))
+    missing = copies.missing_rows(rows, load(spark, skewed, "replica_readings"))
+    assert_spreads(keys.with_new_ids(missing, READING_KEY, after=0))
+
+
 def test_cursors_reach_a_hot_meter_without_gathering_it(spark, skewed):
     captured = load(spark, skewed, "meter_polls")
     cursors = spark.range(30).selectExpr("id AS meter_id", "5L AS last_seq")

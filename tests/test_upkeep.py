@@ -2,12 +2,19 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tests.rows import at, readings, values
 from tests.stops import run_with_stops
-from wattledger.jobs.readings import KeyReport, add_surrogate_key, compact, export_newest_first
+from wattledger.jobs.readings import (
+    MAX_BROADCAST_TIMES,
+    KeyReport,
+    add_surrogate_key,
+    compact,
+    export_newest_first,
+)
 from wattledger.operators.keys import validate_key
 from wattledger.plans.common import working_copy
 from wattledger.schema import READING_KEY
@@ -16,7 +23,11 @@ from wattledger.sources.ordered import read_in_order, write_in_order
 from wattledger.sources.table import Table
 
 
-def test_compaction_loses_and_doubles_nothing_wherever_it_stops(spark, folders, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [MAX_BROADCAST_TIMES, 0])
+def test_compaction_loses_and_doubles_nothing_wherever_it_stops(
+    spark, folders, tmp_path, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr("wattledger.jobs.readings.MAX_BROADCAST_TIMES", broadcast_limit)
     original = load_readings(spark, folders["awkward"])
     table, set_aside = working_copy(original, str(tmp_path)), Table(spark, f"{tmp_path}/aside")
     run_with_stops(lambda: compact(table.reopened(), set_aside.reopened()))

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.periods import instant
-from wattledger.operators.groups import least_row
+from wattledger.operators.compaction import first_loaded, surplus
 from wattledger.operators.keys import UID_PREFIX, duplicate_keys, with_new_ids, with_uid
-from wattledger.operators.ranges import timed
-from wattledger.schema import READING_KEY, VALUES
+from wattledger.schema import READING_KEY
 from wattledger.sources.folders import materialize, scratch_folder
 from wattledger.sources.ordered import read_in_order, write_in_order
 from wattledger.sources.table import Batch, Table
 
 log = logging.getLogger(__name__)
 
+MAX_BROADCAST_TIMES = 1_000_000
+
 
 @dataclass(frozen=True)
 class KeyReport:
@@ -66,43 +67,14 @@ def compact(table: Table, set_aside: Table, since: datetime | None = None) -> No
     version = table.version
     partitions = version.partitions(since)
     rows = table.rows(partitions)
-    first_loaded = least_row(timed(rows), READING_KEY, ["loaded_at", *VALUES])
-    with table.replacing(first_loaded, partitions) as kept:
-        surplus = _surplus(rows, kept.selectExpr(*rows.columns))
-        set_aside.append(surplus, Batch(f"{table.path} since {since}", version.number))
-
-
-def _surplus(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows less the kept ones, with equal rows counted in `copies`.
-
-    Only repeated times can have any. They are written first, so that Spark knows their true size
-    and can spare all other rows the shuffle if they are few. If not, it splits a hot time itself.
-    """
-    repeated = materialize(duplicate_keys(rows, READING_KEY).drop("row_count"), "repeated-times")
-    return (
-        rows.selectExpr("*", "1 AS _weight")
-        .union(kept.selectExpr("*", "-1"))
-        .join(repeated, list(READING_KEY), "left_semi")
-        .unionByName(rows.where("tm IS NULL").selectExpr("*", "1 AS _weight"))
-        .groupBy(*rows.columns)
-        .agg(F.expr("sum(_weight) AS copies"))
-        .where("copies > 0")
-    )
-
-
-def with_copy_counts(compacted: DataFrame, set_aside: DataFrame) -> DataFrame:
-    """Add how many `copies` each compacted row had, and whether they were `conflicting`."""
-    values = f"struct({', '.join(VALUES)})"
-    others = set_aside.groupBy(*READING_KEY).agg(
-        F.expr("sum(copies) AS _others"),
-        F.expr(f"min({values}) AS _least"),
-        F.expr(f"max({values}) AS _greatest"),
-    )
-    return compacted.join(others, list(READING_KEY), "left").selectExpr(
-        *compacted.columns,
-        "1 + nvl(_others, 0) AS copies",
-        f"(_least != {values} OR _greatest != {values}) IS TRUE AS conflicting",
-    )
+    with table.replacing(first_loaded(rows), partitions) as kept:
+        repeated = materialize(duplicate_keys(rows, READING_KEY), "repeated-times")
+        # Only repeated times have a surplus. If they are few, all other rows skip the shuffle.
+        if repeated.count() <= MAX_BROADCAST_TIMES:
+            few, key = F.broadcast(repeated), list(READING_KEY)
+            rows = rows.where("tm IS NULL").unionByName(rows.join(few, key, "left_semi"))
+            kept = kept.join(few, key, "left_semi")
+        set_aside.append(surplus(rows, kept), Batch(f"{table.path} since {since}", version.number))
 
 
 def add_surrogate_key(table: Table, prefix: str = UID_PREFIX) -> KeyReport:

@@ -4,7 +4,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.session import cached
+from wattledger.session import cached, shuffle_partitions
 from wattledger.sources.folders import materialize
 
 MAX_ITERATIONS = 2000
@@ -23,11 +23,14 @@ def estimate_days(usable_days: DataFrame, tolerance: float = 0.008) -> DataFrame
         .groupBy("meter_id")
         .agg(
             F.expr("double(sum(import_kwh)) / sum(factor) AS level"),
-            F.expr("sequence(min(day), max(day)) AS days"),
+            F.expr("min(day) AS first_day"),
+            F.expr("max(day) AS last_day"),
         )
+        # Each of these few rows becomes years of days, so they must not be packed into few tasks.
+        .repartition(shuffle_partitions(observed.sparkSession), "meter_id")
     )
     return (
-        levels.selectExpr("meter_id", "level", "explode(days) AS day")
+        levels.selectExpr("meter_id", "level", "explode(sequence(first_day, last_day)) AS day")
         .join(factors, "day")
         .join(observed, ["meter_id", "day"], "left")
         .selectExpr(

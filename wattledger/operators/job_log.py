@@ -12,6 +12,8 @@ from wattledger.functions.periods import UTC_DAYS, elapsed_micros, instant
 from wattledger.operators.groups import top_rows
 from wattledger.operators.series import longest_runs, single_row_runs
 
+SALTS = 64
+
 
 def find_jobs(
     jobs: DataFrame,
@@ -34,8 +36,13 @@ def find_jobs(
 
 
 def runs_of(runs: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The runs that belong to the given jobs."""
-    return runs.join(jobs, "job_id", "left_semi").select(*runs.columns)
+    """The runs that belong to the given jobs.
+
+    The join is salted, so that a frequent job spreads even if the jobs are too many to broadcast.
+    """
+    salted_jobs = jobs.selectExpr("job_id", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+    salted_runs = runs.withColumn("_salt", F.pmod(F.hash("run_id"), SALTS))
+    return salted_runs.join(salted_jobs, ["job_id", "_salt"], "left_semi").select(*runs.columns)
 
 
 def latest_failures(runs: DataFrame, count: int = 10) -> DataFrame:

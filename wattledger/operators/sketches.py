@@ -1,6 +1,6 @@
 """Distinct readings and meters, estimated from small sketches that can be combined."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.periods import UTC_MONTHS
@@ -9,17 +9,24 @@ from wattledger.operators.ranges import timed
 # 2**14 HyperLogLog registers: a standard error of 0.8 percent in at most 16 KiB.
 PRECISION = 14
 
+# Every task that scans part of a month makes a sketch of it. They are merged in this many groups
+# first, or the one task for the month would have to read them all.
+MERGE_GROUPS = 512
+
 
 def monthly_sketches(readings: DataFrame, copy: str) -> DataFrame:
     """One row per UTC month of a copy, with its row count and two sketches."""
     return (
         timed(readings)
-        .groupBy(UTC_MONTHS.period_of("tm").alias("month"))
+        .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy(UTC_MONTHS.period_of("tm").alias("month"), "group")
         .agg(
             F.expr("count(*) AS row_count"),
             F.hll_sketch_agg(F.xxhash64("meter_id", "tm"), PRECISION).alias("readings"),
             F.hll_sketch_agg("meter_id", PRECISION).alias("meters"),
         )
+        .groupBy("month")
+        .agg(*_merged())
         .withColumn("copy", F.lit(copy))
     )
 
@@ -30,9 +37,20 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
         sketches.withColumn("scope", F.expr("explode(array(copy, 'both'))"))
         .withColumn("period", F.expr("explode(array(substring_index(month, '-', 2), 'all'))"))
         .groupBy("scope", "period")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("readings")).alias("readings_estimate"),
-            F.hll_sketch_estimate(F.hll_union_agg("meters")).alias("meters_estimate"),
+        .agg(*_merged())
+        .selectExpr(
+            "scope",
+            "period",
+            "row_count",
+            "hll_sketch_estimate(readings) AS readings_estimate",
+            "hll_sketch_estimate(meters) AS meters_estimate",
         )
     )
+
+
+def _merged() -> list[Column]:
+    return [
+        F.sum("row_count").alias("row_count"),
+        F.hll_union_agg("readings").alias("readings"),
+        F.hll_union_agg("meters").alias("meters"),
+    ]

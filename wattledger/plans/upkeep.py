@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.jobs import readings as upkeep
+from wattledger.operators.compaction import with_copy_counts
 from wattledger.operators.inspection import labelled
 from wattledger.operators.keys import duplicate_keys, validate_key
 from wattledger.plans import sql
@@ -15,8 +16,9 @@ from wattledger.schema import INGESTED_VALUES, READING_KEY, VALUES
 from wattledger.sources.database import DatabaseTable, embedded_database
 from wattledger.sources.dataset import load, load_readings
 from wattledger.sources.folders import workspace
+from wattledger.sources.layout import folder_grain_for, readings_layout
 from wattledger.sources.ordered import read_in_order
-from wattledger.sources.table import Table
+from wattledger.sources.table import Table, store
 
 CANDIDATE_KEYS = (
     ("meter_readings", ("id",)),
@@ -40,7 +42,7 @@ def compact_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     table = working_copy(load_readings(spark, data_dir))
     set_aside = Table(spark, f"{table.path}_set_aside")
     upkeep.compact(table, set_aside)
-    counted = upkeep.with_copy_counts(table.read(), set_aside.read())
+    counted = with_copy_counts(table.read(), set_aside.read())
     return counted.select(*READING_KEY, *INGESTED_VALUES, "loaded_at", "copies", "conflicting")
 
 
@@ -132,10 +134,12 @@ def database_table_copy(
     """
     # The embedded database has no zone-aware timestamp, and no executors to lose.
     settings = {} if url else {"time_as_micros": True, "staged": False}
+    readings = load_readings(spark, data_dir)
+    layout = readings_layout(folder_grain_for(readings))
     with nullcontext(url) if url else embedded_database(spark) as address:
         database = DatabaseTable(spark, address, table, properties or {}, **settings)
-        database.append(load_readings(spark, data_dir).select(*READING_KEY, *VALUES))
-        copy = working_copy(database.read())
+        database.append(readings.select(*READING_KEY, *VALUES))
+        copy = store(database.read(), workspace(spark, "database-copy"), layout)
     return copy.read().groupBy("meter_id").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(*) - count(tm) AS null_times"),
