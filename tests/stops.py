@@ -1,9 +1,11 @@
 """Stopping a job on purpose around each moment at which it changes a table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from unittest.mock import patch
 
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.sources.folders import Folder
 
@@ -33,3 +35,12 @@ def run_with_stops(job: Callable[[], object]) -> None:
                 if STOP not in str(error):
                     raise
     assert passed, "the job changed no table"
+
+
+@contextmanager
+def stopping(query: StreamingQuery) -> Iterator[None]:
+    """Let a stream run for the length of a block."""
+    try:
+        yield
+    finally:
+        query.stop()

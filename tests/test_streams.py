@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, run_sql
 from tests.rows import frame, polls, readings, values
-from tests.stops import run_with_stops
+from tests.stops import run_with_stops, stopping
 from wattledger.functions.periods import UTC_DAYS
 from wattledger.jobs.summaries import StoredSummary
 from wattledger.plans.catalog import sql_of
@@ -213,3 +213,35 @@ def test_two_nodes_end_equal(spark, rig):
     )
     a, b = (live_records(spark, path).withColumn("node_name", F.lit(path[-1])) for _, path in nodes)
     rig.assert_equals_query(a.union(b), "replicate_two_way_stream")
+
+
+def test_running_ingest_takes_batch_after_batch_around_a_rewrite(spark, rig):
+    first, second = rig.split("meter_polls", "seq < 5e9")
+    land(first, rig.landing)
+    query = start_ingest(spark, rig.landing, rig.target, rig.checkpoint, "parquet", "0 seconds")
+    with stopping(query):
+        query.processAllAvailable()
+        table = Table(spark, rig.target)
+        table.replace(table.rows())
+        land(second.coalesce(1), rig.landing)
+        query.processAllAvailable()
+    rig.assert_equals_query(rig.stored(), "ingest_meter_stream")
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "goes_first", "name"),
+    [
+        (start_failure_alerts, "meter_polls", "seq < 5e9", "poll_failure_streaks_stream"),
+        (start_closed_days, "meter_readings", EARLY, "closed_days_stream"),
+        (panels.start_sliding_power, "meter_readings", EARLY, "sliding_power_stream"),
+    ],
+)
+def test_a_running_stream_takes_batch_after_batch(rig, start, table, goes_first, name):
+    first, second = rig.split(table, goes_first)
+    land(first, rig.landing)
+    query = start(rig.stream(SCHEMAS[table]), rig.target, rig.checkpoint, every="0 seconds")
+    with stopping(query):
+        query.processAllAvailable()
+        land(second.coalesce(1), rig.landing)
+        query.processAllAvailable()
+    rig.assert_equals_query(rig.stored(), name)

@@ -127,9 +127,12 @@ def test_sync_between_databases_that_serve_one_meter(spark, source):
     rows, settings = source.select("meter_id", "tm", "net"), {"meter_id": 1, "connections": 2}
     with embedded_database(spark) as origin, embedded_database(spark) as copy:
         DatabaseTable(spark, origin, "data", **settings).append(rows)
-        DatabaseTable(spark, copy, "data", **settings).append(rows.where("net = 1"))
+        target = DatabaseTable(spark, copy, "data", **settings)
+        target.append(rows.where("net = 1"))
         reports = [sync.sync(spark, origin, copy, "data", database=settings) for _ in range(2)]
-        assert [report.inserted for report in reports] == [2, 0]
+        other_meter = readings(spark, "meter_id tm", (2, TWO)).select(*rows.columns)
+        reports.append(sync.copy_missing(other_meter, target))
+        assert [report.inserted for report in reports] == [2, 0, 0]
         assert values(DatabaseTable(spark, copy, "data").read()) == [(ONE, 1), (TWO, 2), (THREE, 4)]
 
 

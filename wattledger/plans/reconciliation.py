@@ -149,6 +149,27 @@ def replica_day_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.compare_days(load_readings(spark, data_dir), load_replica(spark, data_dir))
 
 
+_LAST_FIELDS_SQL = f"""(
+    SELECT meter_id, tm, unnest({list(INGESTED_VALUES)}) AS field,
+        unnest([{sql.INGESTED}]::DECIMAL(18, 3)[]) AS amount
+    FROM (FROM {{table}} QUALIFY row_number() OVER (
+        PARTITION BY meter_id, tm ORDER BY loaded_at DESC, {sql.ascending(sql.INGESTED)}
+    ) = 1)
+)"""
+
+REPLICA_VALUE_CONFLICTS_SQL = f"""
+SELECT meter_id, tm, field, p.amount AS primary_value, r.amount AS replica_value
+FROM {_LAST_FIELDS_SQL.format(table="meter_readings")} p
+JOIN {_LAST_FIELDS_SQL.format(table="replica_readings")} r USING (meter_id, tm, field)
+WHERE p.amount IS DISTINCT FROM r.amount
+"""
+
+
+def replica_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each value on which the copies disagree for a time that both hold, side by side."""
+    return copies.value_conflicts(load_readings(spark, data_dir), load_replica(spark, data_dir))
+
+
 REPLICA_MISSING_RANGES_SQL = """
 SELECT meter_id, min(tm) AS first_tm, max(tm) AS last_tm, count(*) AS missing_times,
     bool_or(is_newest) AS is_tail

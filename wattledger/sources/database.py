@@ -4,14 +4,14 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import timedelta
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.periods import HOUR, micros
+from wattledger.functions.periods import EPOCH, HOUR, micros
 
 # JDBC's calendar lacks the ten days that the Gregorian reform skipped.
 SKIPPED_DAYS = "tm >= TIMESTAMP '1582-10-05 00:00:00Z' AND tm < TIMESTAMP '1582-10-15 00:00:00Z'"
@@ -45,10 +45,16 @@ class DatabaseTable:
     meter_id: int | None = None
     staged: bool = True
 
+    def own_rows(self, readings: DataFrame) -> DataFrame:
+        """The readings that belong in this table: all of them, unless it serves one meter."""
+        if self.meter_id is None:
+            return readings
+        return readings.where(F.col("meter_id") == self.meter_id)
+
     def append(self, readings: DataFrame) -> None:
         """Create the table if it is absent and add the rows by column name."""
         if self.meter_id is not None:
-            readings = readings.where(F.col("meter_id") == self.meter_id).drop("meter_id")
+            readings = self.own_rows(readings).drop("meter_id")
         if self.time_as_micros:
             readings = readings.withColumn("tm", F.unix_micros("tm"))
         elif not readings.where(SKIPPED_DAYS).isEmpty():
@@ -110,18 +116,22 @@ class DatabaseTable:
             f'(SELECT MIN("tm") AS earliest, COUNT(*) AS readings FROM {self.name}'
             f' WHERE "tm" IS NOT NULL GROUP BY {hour}) hours'
         )
-        hours = self.spark.read.jdbc(self.url, histogram, properties=self._options()).collect()
-        share = sum(readings for _, readings in hours) / self.connections
-        cuts, passed = [], 0
-        for earliest, readings in sorted(hours):
-            if passed >= share * (len(cuts) + 1):
-                cuts.append(_literal(earliest))
-            passed += readings
+        hours = self.spark.read.jdbc(self.url, histogram, properties=self._options())
+        earliest = F.col("earliest") if self.time_as_micros else F.unix_micros("earliest")
+        shares = [n / self.connections for n in range(self.connections)]
+        starts = hours.agg(F.percentile(earliest, shares, F.expr("bigint(readings)"))).first()[0]
+        whole_hours = sorted({int(start // micros(HOUR)) for start in starts or []})
+        cuts = [self._literal(number * HOUR) for number in whole_hours[1:]]
         if not cuts:
             return ["1 = 1"]
         inner = [f'"tm" >= {start} AND "tm" < {end}' for start, end in pairwise(cuts)]
         return [f'"tm" < {cuts[0]} OR "tm" IS NULL', *inner, f'"tm" >= {cuts[-1]}']
 
+    def _literal(self, since_epoch: timedelta) -> str:
+        if self.time_as_micros:
+            return str(micros(since_epoch))
+        return f"{{ts '{(EPOCH + since_epoch).replace(tzinfo=None)}'}}"
+
     def _options(self) -> dict[str, str]:
         size = str(self.batch_size)
         return {"fetchsize": size, "batchsize": size, **self.properties}
@@ -148,7 +158,3 @@ def embedded_database(spark: SparkSession) -> Iterator[str]:
             # Derby reports that it has freed the database by refusing the connection.
             if answer.java_exception.getSQLState() != _DATABASE_CLOSED:
                 raise
-
-
-def _literal(time: int | datetime) -> str:
-    return f"{{ts '{time.isoformat(' ')}'}}" if isinstance(time, datetime) else str(time)
