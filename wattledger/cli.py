@@ -94,8 +94,11 @@ def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
         summary.build(load_readings(spark, args.source))
     elif args.action == "refresh":
         usual = POLICIES[args.grain]
-        offsets = vars(usual) | {k: v for k, v in vars(args).items() if k in vars(usual)}
-        summary.refresh(load_readings(spark, args.source), args.now, RefreshPolicy(**offsets))
+        policy = RefreshPolicy(
+            usual.start_offset if args.start_offset is None else args.start_offset,
+            usual.end_offset if args.end_offset is None else args.end_offset,
+        )
+        summary.refresh(load_readings(spark, args.source), args.now, policy)
     elif args.action == "rebuild-stale":
         summary.rebuild_stale(load_readings(spark, args.source))
     else:
@@ -241,8 +244,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--zone", default=UTC)
     option("--folders", choices=GRAINS, default=DEFAULT_GRAIN)
     option("--now", type=_moment, default=now)
-    option("--start-offset", type=_offset, default=argparse.SUPPRESS)
-    option("--end-offset", type=_offset, default=argparse.SUPPRESS)
+    option("--start-offset", type=_offset, help="how far back to refresh, such as '3 months'")
+    option("--end-offset", type=_offset, help="how far to stay behind now, such as '1 hour'")
     streaming(option, required=False)
 
     option = command(_panel, "data", "summary", grain=list(POLICIES))
