@@ -5,6 +5,7 @@ import pytest
 from tests.rows import frame, polls, readings, values
 from wattledger.cli import main
 from wattledger.schema import CHANGES, RECORDS
+from wattledger.sources.database import DatabaseTable, embedded_database
 from wattledger.sources.landing import land
 from wattledger.sources.table import Table
 from wattledger.streaming.replication import live_records
@@ -60,6 +61,18 @@ def test_sync_and_upkeep(spark, tmp_path, run):
     assert spark.read.parquet(f"{tmp_path}/export").where("uid LIKE 'B%'").count() == 2
 
 
+def test_moving_over_from_a_database_that_serves_one_meter(spark, tmp_path, run):
+    rows = readings(spark, "tm net", ("2024-01-01", 1.5), ("2024-01-01", 1.5), (None, 2))
+    with embedded_database(spark) as url:
+        DatabaseTable(spark, url, "old", connections=2).append(rows.select("tm", "net"))
+        command = f"copy {url} ~/data --database-table old --meter-id 9"
+        run(command)
+        with pytest.raises(FileExistsError):
+            run(command)
+    stored = Table(spark, f"{tmp_path}/data/meter_readings").read().where("loaded_at IS NOT NULL")
+    assert values(stored, "meter_id tm net") == [(9, *row) for row in values(rows, "tm net")]
+
+
 def test_streams(spark, tmp_path, run):
     land(readings(spark, "tm pwr", ("2024-01-01", 1), ("2024-01-02", 2)), f"{tmp_path}/landing")
     run("follow meter-state ~/landing ~/state --checkpoint ~/c1")

@@ -23,7 +23,7 @@ from wattledger.plans.catalog import QUERIES
 from wattledger.schema import CHANGES, ORDERS, POLLS, READINGS, RECORDS
 from wattledger.session import build_session
 from wattledger.sources.database import DatabaseTable
-from wattledger.sources.dataset import load_readings
+from wattledger.sources.dataset import load_readings, open_table, read_table
 from wattledger.sources.landing import arriving
 from wattledger.sources.layout import DEFAULT_GRAIN
 from wattledger.sources.table import Table
@@ -112,15 +112,15 @@ def _panel(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(report(summary.read(), load_readings(spark, args.data), args.now, args.zone), args.out)
 
 
+def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy all readings, as they are, from one data folder or JDBC URL to another."""
+    rows = read_table(spark, args.source, args.table, _database(args))
+    sync.copy_all(rows, open_table(spark, args.target, args.table, _database(args), args.folders))
+
+
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy missing readings between two data folders or JDBC URLs."""
-    database = {
-        "properties": json.loads(args.properties.read_text()) if args.properties else {},
-        "connections": args.connections,
-        "batch_size": args.batch_size,
-        "meter_id": args.meter_id,
-    }
-    report = sync.sync(spark, args.source, args.target, args.table, args.since, database)
+    report = sync.sync(spark, args.source, args.target, args.table, args.since, _database(args))
     print(f"processed {report.processed}, inserted {report.inserted}, skipped {report.skipped}")
 
 
@@ -182,6 +182,16 @@ def _unused_folders(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
+def _database(args: argparse.Namespace) -> dict:
+    return {
+        "name": args.database_table or args.table,
+        "properties": json.loads(args.properties.read_text()) if args.properties else {},
+        "connections": args.connections,
+        "batch_size": args.batch_size,
+        "meter_id": args.meter_id,
+    }
+
+
 def _deliver(rows: DataFrame, folder: str | None) -> None:
     if folder:
         rows.write.parquet(folder)
@@ -224,6 +234,14 @@ def _parser() -> argparse.ArgumentParser:
         option("--checkpoint", required=required, help="shared folder for the stream's progress")
         option("--every", help="such as '15 minutes'; without it, stop when caught up")
 
+    def tables(option: Callable) -> None:
+        option("--table", default="meter_readings")
+        option("--database-table", help="the table's name in the database, if it differs")
+        option("--properties", type=Path, help="JSON file of JDBC properties, such as the password")
+        option("--connections", type=int, default=DatabaseTable.connections)
+        option("--batch-size", type=int, default=DatabaseTable.batch_size)
+        option("--meter-id", type=int, help="the meter of a database table without that column")
+
     option = command(_query, "data", name=list(QUERIES))
     option("--out", help="new folder for the whole result; without it, the first rows are shown")
     option("--zone")
@@ -254,13 +272,13 @@ def _parser() -> argparse.ArgumentParser:
     option("--now", type=_moment, default=now)
     option("--out")
 
+    option = command(_copy, "source", "target")
+    option("--folders", choices=GRAINS, default=DEFAULT_GRAIN)
+    tables(option)
+
     option = command(_sync, "source", "target")
-    option("--table", default="meter_readings")
     option("--since", type=_moment, help="leave earlier times alone")
-    option("--properties", type=Path, help="JSON file with JDBC properties such as the password")
-    option("--connections", type=int, default=DatabaseTable.connections)
-    option("--batch-size", type=int, default=DatabaseTable.batch_size)
-    option("--meter-id", type=int, help="the meter of a database table without that column")
+    tables(option)
 
     command(_sync_both, "first", "second")
     command(_compact, "table")("--since", type=_moment, help="leave earlier folders alone")

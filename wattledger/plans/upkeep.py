@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.jobs import readings as upkeep
+from wattledger.jobs.sync import copy_all
 from wattledger.operators.compaction import with_copy_counts
 from wattledger.operators.inspection import labelled
 from wattledger.operators.keys import duplicate_keys, validate_key
@@ -18,7 +19,7 @@ from wattledger.sources.dataset import load, load_readings
 from wattledger.sources.folders import workspace
 from wattledger.sources.layout import folder_grain_for, readings_layout
 from wattledger.sources.ordered import read_in_order
-from wattledger.sources.table import Table, store
+from wattledger.sources.table import Table
 
 CANDIDATE_KEYS = (
     ("meter_readings", ("id",)),
@@ -135,11 +136,11 @@ def database_table_copy(
     # The embedded database has no zone-aware timestamp, and no executors to lose.
     settings = {} if url else {"time_as_micros": True, "staged": False}
     readings = load_readings(spark, data_dir)
-    layout = readings_layout(folder_grain_for(readings))
+    copy = Table(spark, workspace(spark, "copy"), readings_layout(folder_grain_for(readings)))
     with nullcontext(url) if url else embedded_database(spark) as address:
         database = DatabaseTable(spark, address, table, properties or {}, **settings)
-        database.append(readings.select(*READING_KEY, *VALUES))
-        copy = store(database.read(), workspace(spark, "database-copy"), layout)
+        copy_all(readings.select(*READING_KEY, *VALUES), database)
+        copy_all(database.read(), copy)
     return copy.read().groupBy("meter_id").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(*) - count(tm) AS null_times"),

@@ -1,9 +1,13 @@
 """A data folder: one Parquet file or folder per table, named `<table>.parquet`."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger import schema
+from wattledger.sources.database import DatabaseTable
+from wattledger.sources.layout import DEFAULT_GRAIN, readings_layout
 from wattledger.sources.table import Table
 
 SCHEMAS = {
@@ -24,6 +28,29 @@ def path_of(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def open_table(
+    spark: SparkSession,
+    location: str,
+    name: str,
+    database: Mapping | None = None,
+    folder_grain: str = DEFAULT_GRAIN,
+) -> Table | DatabaseTable:
+    """A readings table in a data folder, or behind a JDBC URL with the `database` settings."""
+    if location.startswith("jdbc:"):
+        return DatabaseTable(spark, location, **{"name": name, **(database or {})})
+    return Table(spark, f"{location.rstrip('/')}/{name}", readings_layout(folder_grain))
+
+
+def read_table(
+    spark: SparkSession, location: str, name: str, database: Mapping | None = None
+) -> DataFrame:
+    """Such a table, or its plain Parquet form, with whatever columns it has."""
+    table = open_table(spark, location, name, database)
+    if isinstance(table, Table) and not table.exists:
+        return spark.read.parquet(path_of(location, name))
+    return table.read()
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema.
 
