@@ -12,7 +12,7 @@ from wattledger.functions.periods import instant
 from wattledger.operators.compaction import first_loaded, surplus
 from wattledger.operators.keys import UID_PREFIX, duplicate_keys, with_new_ids, with_uid
 from wattledger.schema import READING_KEY
-from wattledger.sources.folders import materialize, scratch_folder
+from wattledger.sources.folders import materialized, scratch_folder
 from wattledger.sources.ordered import read_in_order, write_in_order
 from wattledger.sources.table import Batch, Table
 
@@ -67,8 +67,10 @@ def compact(table: Table, set_aside: Table, since: datetime | None = None) -> No
     version = table.version
     partitions = version.partitions(since)
     rows = table.rows(partitions)
-    with table.replacing(first_loaded(rows), partitions) as kept:
-        repeated = materialize(duplicate_keys(rows, READING_KEY), "repeated-times")
+    with (
+        table.replacing(first_loaded(rows), partitions) as kept,
+        materialized(duplicate_keys(rows, READING_KEY)) as repeated,
+    ):
         # Only repeated times have a surplus. If they are few, all other rows skip the shuffle.
         if repeated.count() <= MAX_BROADCAST_TIMES:
             few, key = F.broadcast(repeated), list(READING_KEY)

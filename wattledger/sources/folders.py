@@ -40,7 +40,10 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a new small file appear whole. An existing file is never replaced."""
+        """Make a new small file appear whole, and fail if it exists.
+
+        Where a rename may overwrite, as on a local disk, two calls in the same instant can race.
+        """
         draft = self._inside(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
@@ -85,9 +88,14 @@ def workspace(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Rows computed once into the shared folder, where they survive the loss of executors."""
-    path = workspace(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _through_files(rows, workspace(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize`, for rows that are needed only within a block."""
+    with scratch_folder(rows.sparkSession) as scratch:
+        yield _through_files(rows, f"{scratch}/rows")
 
 
 def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
@@ -95,6 +103,11 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return Folder(spark, shared_folder(spark)).scratch()
 
 
+def _through_files(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @cache
 def _folder_of_this_process() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="wattledger-", ignore_cleanup_errors=True)

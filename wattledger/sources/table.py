@@ -34,8 +34,8 @@ class Batch(NamedTuple):
 class Table:
     """A stored table, at the version that this object opened or wrote last.
 
-    A write fails if someone else has written in the meantime, so no update is ever lost. `layout`
-    applies if the table is created; an existing one keeps its own.
+    If someone else has written in the meantime, a write fails rather than undo their work.
+    `layout` applies if the table is created; an existing one keeps its own.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
