@@ -9,6 +9,9 @@ from wattledger.sources.folders import materialize
 
 MAX_ITERATIONS = 2000
 
+# Once the factors are roughly right, stepping this far beyond each correction saves iterations.
+PLAIN_ITERATIONS, OVERSHOOT = 2, 1.5
+
 
 def estimate_days(usable_days: DataFrame, tolerance: float = 0.008) -> DataFrame:
     """`estimate_kwh` beside `observed_kwh` for every day from a meter's first through its last.
@@ -51,7 +54,7 @@ def _day_factors(observed: DataFrame, tolerance: float) -> DataFrame:
     by_meter = observed.selectExpr("meter_id", "day", "double(import_kwh) AS kwh")
     with cached(by_meter.repartition("meter_id").sortWithinPartitions("meter_id")) as days:
         scaled = days.withColumn("factor", F.lit(1.0))
-        for _ in range(MAX_ITERATIONS):
+        for iteration in range(MAX_ITERATIONS):
             fit = (
                 scaled.withColumn("level", level)
                 .groupBy("day", "factor")
@@ -62,5 +65,7 @@ def _day_factors(observed: DataFrame, tolerance: float) -> DataFrame:
             factors = observed.sparkSession.createDataFrame(fit)
             if (pc.max(fit["error"]).as_py() or 0) <= tolerance:
                 return factors.select("day", "factor")
-            scaled = days.join(F.broadcast(factors.selectExpr("day", "better AS factor")), "day")
+            step = 1 if iteration < PLAIN_ITERATIONS else OVERSHOOT
+            moved = factors.selectExpr("day", f"factor * pow(better / factor, {step}) AS factor")
+            scaled = days.join(F.broadcast(moved), "day")
     raise RuntimeError(f"day factors did not settle in {MAX_ITERATIONS} iterations")
