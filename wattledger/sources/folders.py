@@ -39,18 +39,22 @@ class Folder:
         finally:
             stream.close()
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a new small file, and fail if it exists."""
+        stream = self._files.create(self._inside(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def publish_text(self, name: str, text: str) -> None:
         """Make a new small file appear whole, and fail if it exists.
 
         Where a rename may overwrite, as on a local disk, two calls in the same instant can race.
         """
-        draft = self._inside(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.has(name) or not self._files.rename(draft, self._inside(name)):
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_bytes(draft, text.encode())
+        if self.has(name) or not self._files.rename(self._inside(draft), self._inside(name)):
             raise FileExistsError(f"{self._root}/{name} was written by someone else")
 
     @contextmanager
