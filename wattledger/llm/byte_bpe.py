@@ -11,7 +11,7 @@ are encoded as one span. A text that fits in one chunk has no seam, and skips th
 
 import base64
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.llm.batches import TokenCache, offsets_of
-from wattledger.llm.columns import readable
+from wattledger.llm.columns import once, readable
 from wattledger.workers import prepare_workers
 
 # The split pattern that belongs to the public byte-level rank files.
@@ -35,7 +35,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _UNSURE = 3
 _CACHED_PIECES = 300_000
 
-_pre_tokens = regex.compile(PATTERN).findall
+_pre_tokens = partial(regex.compile(PATTERN).findall, concurrent=False)
 
 
 def encode(
@@ -62,7 +62,7 @@ def encode(
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     is_long = (F.octet_length("text") > chunk_length).eqNullSafe(True)
-    short = rows.where(~is_long).select("id", encode_chunk(readable("text")))
+    short = rows.where(~is_long).select("id", once(encode_chunk(readable("text"))))
     chunks = _pre_tokenised_chunks(rows.where(is_long), chunk_length, overlap)
     long = _encode_spans(_stitched(chunks, chunk_length, overlap), ranks)
     return short.union(long).toDF(id_column, "token_ids")

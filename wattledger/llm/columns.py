@@ -27,12 +27,14 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def with_fields(rows: DataFrame, result: Column) -> DataFrame:
-    """Add the fields of a struct as columns, in place of any that have their names.
+def once(value: Column) -> Column:
+    """A costly column that the optimizer cannot copy into each later filter or projection."""
+    return F.explode(F.array(value))
+
 
-    A later filter cannot be pushed through `explode`, so the struct is never computed twice.
-    """
+def with_fields(rows: DataFrame, result: Column) -> DataFrame:
+    """Add the fields of a struct as columns, in place of any that have their names."""
     holder = unused_name()
-    held = rows.withColumn(holder, F.explode(F.array(result)))
+    held = rows.withColumn(holder, once(result))
     names = held.schema[holder].dataType.names
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
