@@ -190,6 +190,14 @@ def test_predictors_do_not_see_their_own_day_or_later_ones(spark, folders):
     assert plain == other != []
 
 
+def test_clusters_that_have_not_settled_are_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wattledger.models.load_shapes.MAX_ITERATIONS", 1)
+    monkeypatch.setattr("wattledger.models.load_shapes.MAX_STARTS", 1)
+    shapes = spark.range(50).selectExpr("id AS meter_id", "array(sin(id), cos(id)) AS shape")
+    with pytest.raises(RuntimeError, match="no settled split"):
+        load_shapes.cluster_shapes(shapes, Table(spark, str(tmp_path)))
+
+
 def test_the_projection_continues_the_curve_to_the_end_of_the_year(spark, data_dir):
     found = result(spark, "year_end_projection", data_dir)
     so_far = f"""SELECT meter_id, sum(net_kwh)::DOUBLE AS curve FROM ({sql_of("daily_net_use")})

@@ -12,7 +12,7 @@ from wattledger.sources.folders import materialize
 from wattledger.sources.table import Table
 
 HOURS = 24
-MAX_STARTS = 10
+MAX_STARTS, MAX_ITERATIONS = 10, 500
 
 
 def load_shapes(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -61,15 +61,15 @@ def cluster_shapes(shapes: DataFrame, centres: Table, clusters: int = 4) -> Data
 
 
 def _k_means(shapes: DataFrame, clusters: int) -> DataFrame:
-    """Add `group`. A start that leaves a cluster empty is followed by another, more thorough."""
+    """Add `group`. A start that leaves a cluster empty or does not settle is tried anew."""
     wanted = shapes.select("shape").distinct().limit(clusters).count()
     if wanted < 2:
         return shapes.withColumn("group", F.lit(0))
     points = shapes.withColumn("features", array_to_vector("shape"))
     for start in range(MAX_STARTS):
-        model = KMeans(
-            k=wanted, seed=start, initSteps=2 + start, tol=1e-7, maxIter=500, predictionCol="group"
-        ).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
+        means = KMeans(k=wanted, seed=start, initSteps=2 + start, tol=1e-7, maxIter=MAX_ITERATIONS)
+        model = means.setPredictionCol("group").fit(points)
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        if filled == wanted and model.summary.numIter < MAX_ITERATIONS:
             return model.transform(points).drop("features")
-    raise RuntimeError(f"found no split into {wanted} clusters in {MAX_STARTS} starts")
+    raise RuntimeError(f"found no settled split into {wanted} clusters in {MAX_STARTS} starts")

@@ -24,7 +24,6 @@ PRODUCER_SHARE = 0.1
 PEER_WEIGHT = 2
 # Until a kind has history, its spread leans on this many years with the given spread.
 PRIOR_WEIGHT, PRIOR_SPREAD = 2, 0.4
-MAX_DRIFT = 3
 
 
 def project_year_end(daily_summary: DataFrame, now: datetime, coverage: float = 0.8) -> DataFrame:
@@ -41,10 +40,8 @@ def project_year_end(daily_summary: DataFrame, now: datetime, coverage: float =
     years = _with_standing(days)
 
     through_day = Window.partitionBy("meter_id", "year").orderBy("ahead")
-    drifts = (
-        years.where("ahead > 0 AND net IS NOT NULL")
-        .withColumn("drift", (F.avg("net").over(through_day) - F.col("rate")) / F.col("turnover"))
-        .withColumn("drift", F.expr(f"greatest(least(drift, {MAX_DRIFT}), -{MAX_DRIFT})"))
+    drifts = years.where("ahead > 0 AND net IS NOT NULL").withColumn(
+        "drift", (F.avg("net").over(through_day) - F.col("rate")) / F.col("turnover")
     )
     own = drifts.groupBy("meter_id", "ahead").agg(
         F.expr("count(*) AS own_years"), F.expr("sum(drift) AS own_drift")
