@@ -28,16 +28,23 @@ def test_from_polls_to_the_daily_panel(spark, tmp_path, run):
     land(polls(spark, "seq body", *bodies), f"{tmp_path}/landing", "json")
 
     assert "1970-01-02 02:00:00" in run("ingest ~/landing ~/data/meter_readings --dry-run")
+    run("ingest ~/landing ~/data/meter_readings --dry-run --out ~/preview")
+    assert spark.read.parquet(f"{tmp_path}/preview").count() == 4
     run("create ~/data/meter_readings --folders day")
     run("summary build day ~/data ~/days")
     run("ingest ~/landing ~/data/meter_readings --checkpoint ~/checkpoint")
     assert "true" in run("summary check day ~/data ~/days")
+    run("summary check day ~/data ~/days --out ~/stale")
+    assert values(spark.read.parquet(f"{tmp_path}/stale"), "meter_id") == [(1,)]
     run("summary refresh day ~/data ~/days --now 1970-01-02T12:00 --start-offset", "3 days")
     run("panel day ~/data ~/days --zone UTC --now 1970-01-02T12:00 --out ~/panel")
 
     panel = spark.read.parquet(f"{tmp_path}/panel")
     assert values(panel, "time from_net") == [("1970-01-01", 2), ("1970-01-02", 5)]
     assert "5.000" in run("query today_usage ~/data --now 1970-01-02T12:00 --zone UTC")
+    assert run("query last_14_days ~/data --days 3").count("|1 ") == 3
+    powers = run("query average_power_panel ~/data --start 1970-01-01 --every", "1 day")
+    assert powers.count("|1 ") == 2
     assert "row_count" in run("query duplicate_reading_ids ~/data")
 
     run("create ~/replica/meter_readings")
@@ -73,6 +80,29 @@ def test_moving_over_from_a_database_that_serves_one_meter(spark, tmp_path, run)
     assert values(stored, "meter_id tm net") == [(9, *row) for row in values(rows, "tm net")]
 
 
+def test_from_polls_through_a_database_to_its_panels(spark, tmp_path, run):
+    bodies = [(time, f'[{{"tm":{time},"p1":{time}}}]') for time in (60, 67)]
+    land(polls(spark, "seq body", *bodies), f"{tmp_path}/landing", "json")
+    with embedded_database(spark) as url:
+        for _ in range(2):
+            run(f"ingest ~/landing {url} --state ~/ingest --load-id monday")
+        assert DatabaseTable(spark, url, "meter_readings").read().count() == 2
+        assert "7.000" in run(f"query today_usage {url} --now 1970-01-01T12:00")
+        run(f"publish {url} ~/summaries --now 1970-01-01T12:00")
+        assert "7.000" in run(f"panel day {url} ~/summaries/day_summary --now 1970-01-01T12:00")
+
+
+def test_mirroring_filling_in_and_archiving(spark, tmp_path, run):
+    times = [(f"1970-01-01 00:0{minute}",) for minute in (1, 2, 3)]
+    land(readings(spark, "tm", *times), f"{tmp_path}/published")
+    land(polls(spark, "seq body", (1, '[{"tm":120,"wtr":4}]')), f"{tmp_path}/polls", "json")
+    run("mirror ~/published ~/copy --checkpoint ~/checkpoint")
+    run("add-column ~/copy litres int --derived-as wtr*1000")
+    assert run("backfill ~/polls ~/copy --fields wtr") == "1 readings gained a value\n"
+    run("archive ~/copy ~/cold --before 1971-01-01")
+    assert values(Table(spark, f"{tmp_path}/cold").rows(), "litres copies") == [(4000, 1)]
+
+
 def test_streams(spark, tmp_path, run):
     land(readings(spark, "tm pwr", ("2024-01-01", 1), ("2024-01-02", 2)), f"{tmp_path}/landing")
     run("follow meter-state ~/landing ~/state --checkpoint ~/c1")

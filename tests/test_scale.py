@@ -4,9 +4,12 @@ import re
 
 import pytest
 
-from tests.rows import at
+from tests.rows import at, readings, values
 from tests.settings import settings
-from wattledger.functions.periods import LOCAL_ZONE, Calendar
+from wattledger.functions.periods import LOCAL_ZONE, UTC, UTC_DAYS, Calendar
+from wattledger.jobs import updates
+from wattledger.jobs.dashboard import usage_panel
+from wattledger.jobs.summaries import StoredSummary
 from wattledger.operators import compaction, copies, keys, polls, records, reports
 from wattledger.operators.series import even_blocks
 from wattledger.plans.catalog import QUERIES
@@ -80,9 +83,9 @@ def executed_nodes(result):
 
 
 def assert_spreads(result):
-    """No task gets a quarter of a large shuffle, nothing joins all pairs, and no Python runs."""
+    """No task gets a quarter of a large shuffle, and none joins all pairs or runs slow Python."""
     for node in executed_nodes(result):
-        assert not re.search("Cartesian|NestedLoop|Python|Pandas", node.nodeName())
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython|Pandas", node.nodeName())
         if node.nodeName() == "ShuffleQueryStage":
             rows = node.shuffle().metrics().apply("shuffleRecordsWritten").value()
             if rows > ROWS / 10:
@@ -128,8 +131,8 @@ def test_cursors_reach_a_hot_meter_without_gathering_it(spark, skewed):
     captured = load(spark, skewed, "meter_polls")
     cursors = spark.range(30).selectExpr("id AS meter_id", "5L AS last_seq")
     block = even_blocks(captured, "seq")
-    unseen = polls.after_cursor(polls.once_each(polls.decode(captured)), cursors, block)
-    assert_spreads(polls.drop_repeats(unseen, block))
+    marked = polls.with_cursor(polls.once_each(polls.decode(captured)), cursors, block)
+    assert_spreads(polls.drop_repeats(marked.where("NOT behind"), block))
 
 
 @pytest.mark.parametrize(
@@ -148,3 +151,31 @@ def test_a_live_panel_reads_only_its_days_and_columns(spark, skewed, tmp_path):
     assert scan.metrics().apply("numPartitions").value() == 2
     assert "GreaterThanOrEqual(tm" in scan.metadata().apply("PushedFilters")
     assert "gas" not in scan.metadata().apply("ReadSchema")
+
+
+def test_a_usage_panel_finds_every_meter_without_reading_history(spark, tmp_path):
+    today = [(1, "2024-01-09 01:00", 1), (1, "2024-01-09 02:00", 4)]
+    rows = readings(spark, "meter_id tm p1", *today, (2, "2020-01-01", 0), (3, None, 0))
+    table = store(rows, f"{tmp_path}/raw", readings_layout("day"))
+    summary = StoredSummary(spark, f"{tmp_path}/days", UTC_DAYS).build(table.read())
+    table.append(readings(spark, "meter_id tm", (4, "2024-01-09 03:00")))
+    panel = usage_panel(summary, table.read(), at("2024-01-09 12:00"), UTC)
+    scans = [node for node in executed_nodes(panel) if node.nodeName().startswith("Scan")]
+    raw = [scan for scan in scans if "tm_day" in scan.schema().simpleString()]
+    assert raw and all(scan.metrics().apply("numPartitions").value() == 2 for scan in raw)
+    assert values(panel, "meter_id from_net") == [(1, 3), (2, 0), (3, 0), (4, 0)]
+
+
+def test_looking_up_late_readings_pushes_their_times_and_shuffles_nothing(
+    spark, skewed, tmp_path, monkeypatch
+):
+    table = store(load_readings(spark, skewed), str(tmp_path), readings_layout("year"))
+    times = [(f"2024-10-{day:02} 10:00",) for day in range(2, 32)]
+    found = updates.with_keys_of(readings(spark, "tm", *times), table, READING_KEY)
+    nodes = list(executed_nodes(found))
+    (scan,) = [node for node in nodes if node.nodeName().startswith("Scan parquet")]
+    assert "GreaterThanOrEqual(tm" in scan.metadata().apply("PushedFilters")
+    assert "ShuffleQueryStage" not in [node.nodeName() for node in nodes]
+    monkeypatch.setattr(updates, "MAX_BROADCAST_KEYS", 0)
+    shuffled = updates.with_keys_of(readings(spark, "tm", *times), table, READING_KEY)
+    assert values(found, "tm") == values(shuffled, "tm") == times

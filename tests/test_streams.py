@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, run_sql
@@ -13,13 +14,14 @@ from wattledger.jobs.summaries import StoredSummary
 from wattledger.plans.catalog import sql_of
 from wattledger.plans.common import NOW, working_copy
 from wattledger.schema import CHANGES, KEYED_READINGS, POLLS, READINGS, RECORDS
+from wattledger.sources.database import DatabaseTable, embedded_database
 from wattledger.sources.dataset import SCHEMAS, load
 from wattledger.sources.landing import arriving, land
 from wattledger.sources.table import Table
 from wattledger.streaming import panels
-from wattledger.streaming.copies import start_lag_watch, start_sync
+from wattledger.streaming.copies import start_copy, start_lag_watch, start_sync
 from wattledger.streaming.polls import start_failure_alerts, start_ingest
-from wattledger.streaming.replication import live_records, replicate_between, subscribe
+from wattledger.streaming.replication import journal_of, live_records, replicate_between, subscribe
 from wattledger.streaming.summaries import start_closed_days, start_summary
 
 EARLY = "loaded_at < TIMESTAMP '2024-10-27 00:30:00Z'"
@@ -66,6 +68,13 @@ def rig(spark, folders, tmp_path):
     return Rig(spark, folders["awkward"], tmp_path)
 
 
+@pytest.fixture
+def sixteen_buckets(monkeypatch):
+    """Replicated tables get the layout of a large one."""
+    monkeypatch.setattr("wattledger.sources.layout.BUCKET_BYTES", 1)
+    monkeypatch.setattr("wattledger.sources.layout.MAX_BUCKETS", 16)
+
+
 def test_ingest_neither_loses_nor_doubles(spark, rig):
     first, second = rig.split("meter_polls", "seq < 5e9")
     rig.deliver_twice(
@@ -85,6 +94,36 @@ def test_ingest_remembers_the_last_time_over_a_batch_without_readings(spark, rig
     assert values(rig.stored(), "seq") == [(1,), (2,), (5,)]
 
 
+def test_polls_that_a_file_limit_puts_out_of_order_are_not_lost(spark, rig):
+    good = [(seq, f'[{{"tm":{seq}}}]') for seq in range(6)]
+    for delivery in (good[4:], [good[0], good[4], (-1, "")], [good[0], good[2], (-1, "")]):
+        land(polls(spark, "seq body", *delivery).coalesce(1), rig.landing, "json")
+    start_ingest(spark, rig.landing, rig.target, rig.checkpoint, max_files=1).awaitTermination()
+    assert values(rig.stored(), "seq") == [(0,), (2,), (4,), (5,)]
+    assert values(rig.stored("_rejects"), "seq reason") == [(-1, "json")]
+
+
+def test_ingest_into_a_database_neither_loses_nor_doubles(spark, rig):
+    with embedded_database(spark) as url:
+        table = DatabaseTable(spark, url, "readings", connections=2, time_as_micros=True)
+        start = partial(start_ingest, spark, rig.landing, table, rig.checkpoint, "parquet")
+        with pytest.raises(ValueError, match="needs a folder"):
+            start()
+        rig.deliver_twice(*rig.split("meter_polls", "seq < 5e9"), partial(start, state=rig.target))
+        rig.assert_equals_query(table.read(), "ingest_to_database_stream")
+
+
+def test_a_copy_halts_at_a_new_column_and_resumes_once_it_is_added(spark, rig):
+    start = partial(start_copy, spark, rig.landing, rig.target, rig.checkpoint)
+    rig.deliver(readings(spark, "pwr", (1,), (1,)).drop("id"), start)
+    with pytest.raises(StreamingQueryException, match="no column id"):
+        rig.deliver(readings(spark, "pwr id", (2, 7), (3, None)), start)
+    Table(spark, rig.target).add_column("id", "bigint")
+    Table(spark, rig.target).add_column("uid", "string", "concat('A', id)")
+    run_with_stops(lambda: start().awaitTermination())
+    assert values(rig.stored(), "pwr uid") == [(1, None), (1, None), (2, "A7"), (3, None)]
+
+
 def test_an_alert_opens_at_the_third_failure_and_closes_on_an_answer(spark, rig):
     def alerts_after(*delivery):
         rig.deliver(
@@ -96,6 +135,8 @@ def test_an_alert_opens_at_the_third_failure_and_closes_on_an_answer(spark, rig)
     assert alerts_after((1, 200), (2, 500), (3, None)) == []
     assert alerts_after((3, None), (9, 404)) == [(2, 9, 3, None)]
     assert alerts_after((1, 200), (10, 500), (11, 200)) == [(2, 10, 4, "2024-01-01")]
+    assert alerts_after((5, 500), (9, 404)) == [(2, 10, 4, "2024-01-01")]
+    assert values(rig.stored("_late"), "seq failed") == [(5, True)]
 
 
 def test_alerts_survive_stops(rig):
@@ -187,13 +228,34 @@ def test_later_arrivals_correct_and_withdraw_lag_findings(spark, rig):
     rig.assert_equals_query(rig.stored(), "replica_lag_stream")
 
 
-def test_old_changes_that_come_late_do_no_harm(spark, rig):
+def test_a_small_batch_writes_only_its_own_rows(spark, rig, sixteen_buckets, monkeypatch):
+    monkeypatch.setattr("wattledger.streaming.replication.TIDY_EVERY", 2)
+    publisher = frame(spark, RECORDS, "id payload", *((n, f"copy {n}") for n in range(5000)))
+    for first in (0, 50):
+        changes = ((first + n, n, "new") for n in range(first, first + 100))
+        rig.deliver(
+            frame(spark, CHANGES, "change_seq id payload", *changes, node_name="a", op="U"),
+            lambda: subscribe(publisher, rig.stream(CHANGES), "a", rig.target, rig.checkpoint),
+        )
+        journal = journal_of(spark, rig.target)
+        assert (journal.rows().count(), len(journal.version.folders)) == (first + 100, 1)
+    copy = Table(spark, rig.target).version
+    assert (copy.number, len(copy.folders)) == (1, 16)
+    assert live_records(spark, rig.target).where("payload = 'new'").count() == 150
+
+
+@pytest.mark.parametrize("tidy_every", [2, 16], ids=["folded", "journalled"])
+@pytest.mark.usefixtures("sixteen_buckets")
+def test_old_changes_that_come_late_do_no_harm(spark, rig, monkeypatch, tidy_every):
+    monkeypatch.setattr("wattledger.streaming.replication.TIDY_EVERY", tidy_every)
+    monkeypatch.setattr("wattledger.streaming.replication.FOLD_SHARE", 0)
     publisher = rig.load("node_a_records")
     rig.deliver_twice(
         *rig.split("record_changes", "change_seq > 150000"),
         lambda: subscribe(publisher, rig.stream(CHANGES), "a", rig.target, rig.checkpoint),
     )
     rig.assert_equals_query(live_records(spark, rig.target), "replicate_one_way_stream")
+    assert journal_of(spark, rig.target).rows().isEmpty() == (tidy_every == 2)
 
 
 def test_the_first_copy_can_be_switched_off(spark, rig):
@@ -205,7 +267,7 @@ def test_the_first_copy_can_be_switched_off(spark, rig):
     assert values(live_records(spark, rig.target), "id payload") == [(2, "changed")]
 
 
-def test_two_nodes_end_equal(spark, rig):
+def test_two_nodes_end_equal(spark, rig, sixteen_buckets):
     nodes = [(rig.load(f"node_{name}_records"), f"{rig.target}_{name}") for name in "ab"]
     rig.deliver_twice(
         *rig.split("record_changes"),

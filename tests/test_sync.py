@@ -10,12 +10,14 @@ from tests.rows import at, frame, readings, values
 from tests.stops import run_with_stops
 from wattledger.functions.periods import UTC_DAYS
 from wattledger.jobs import sync
+from wattledger.jobs.dashboard import publish_panels
 from wattledger.jobs.records import merge_records
 from wattledger.jobs.summaries import StoredSummary
 from wattledger.jobs.sync import SyncReport
 from wattledger.operators.records import CONFLICT_POLICIES
 from wattledger.plans import sql
 from wattledger.plans.common import working_copy
+from wattledger.plans.databases import sync_to_database
 from wattledger.plans.reconciliation import sync_missing_readings
 from wattledger.schema import KEYED_READINGS, READING_KEY, VALUES
 from wattledger.sources.database import SKIPPED_DAYS, DatabaseTable, embedded_database
@@ -39,14 +41,16 @@ def target(spark, tmp_path):
 
 
 @pytest.mark.parametrize("data", ["medium", "awkward"])
-def test_the_replica_gains_the_missing_rows_under_new_ids(spark, folders, data):
-    appended = sync_missing_readings(spark, folders[data])
+@pytest.mark.parametrize("query", [sync_missing_readings, sync_to_database])
+def test_the_replica_gains_the_missing_rows_under_new_ids(spark, folders, query, data):
+    appended = query(spark, folders[data])
     missing = sql.missing("meter_readings", "replica_readings", sql.ALL_VALUES)
     expected = run_sql(folders[data], f"SELECT meter_id, tm, {sql.ALL_VALUES} FROM {missing}")
     assert_same(appended.drop("id", "uid"), expected)
     ids, uids = zip(*values(appended, "id uid"))
     assert len(set(ids)) == len(ids) and uids == tuple(f"A{number}" for number in ids)
-    assert (ids[0],) > values(load_replica(spark, folders[data]), "id")[-1]
+    earlier = values(load_replica(spark, folders[data]), "id")
+    assert ids[0] > (len(earlier) if query is sync_to_database else earlier[-1][0])
 
 
 def test_sync_reports_its_rows_and_a_second_run_inserts_nothing(spark, source, target, tmp_path):
@@ -151,3 +155,33 @@ def test_a_database_fills_its_own_key_and_ignores_tasks_that_ran_twice(spark, so
         table.append(source.select(*READING_KEY))
         assert values(table.read(), "tm") == values(source, "tm")
         assert values(table.read(), "id") == [(1,), (2,), (3,), (4,), (5,)]
+
+
+def test_sync_follows_the_columns_that_a_database_generates(spark, source):
+    rows = source.selectExpr(*READING_KEY, "net", "id", "loaded_at", "0 AS nr", "0 AS twice", "pwr")
+    with embedded_database(spark) as url:
+        table = DatabaseTable(spark, url, "keyed", connections=2)
+        table.execute(
+            """CREATE TABLE keyed (
+                "meter_id" BIGINT, "tm" TIMESTAMP, "net" DECIMAL(18, 3), "id" BIGINT,
+                "nr" INT GENERATED ALWAYS AS IDENTITY, "twice" BIGINT GENERATED ALWAYS AS (2 * "id")
+            )"""
+        )
+        assert table.generated_columns() == {"nr", "twice"}
+        assert sync.copy_missing(rows, table, exclude=["net", "pwr"]) == SyncReport(5, 3, 1)
+        assert values(table.read(), "id twice net") == [(1, 2, None), (2, 4, None), (4, 8, None)]
+        assert values(table.read(), "nr") == [(1,), (2,), (3,)]
+
+
+def test_publishing_the_panels_again_leaves_the_same_rows(spark, tmp_path):
+    rows = readings(spark, "tm p1", (f"{ONE} 10:00", 1), (f"{ONE} 11:00", 3))
+    with embedded_database(spark) as url:
+        table = DatabaseTable(spark, url, "readings", connections=2)
+        table.append(rows.select(*READING_KEY, *VALUES))
+        for _ in range(2):
+            panels = publish_panels(table, "panels", str(tmp_path), at(THREE))
+            assert values(panels.read(), "grain time from_net") == [
+                ("day", ONE, 2),
+                ("day", f"{TWO} 23:00", 0),
+                ("month", ONE, 2),
+            ]

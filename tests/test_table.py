@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.rows import in_order, readings, values
+from tests.rows import at, in_order, readings, values
 from wattledger.jobs.updates import consolidate, upsert
 from wattledger.schema import ORDERS, READINGS
 from wattledger.sources.folders import scratch_folder, shared_folder
@@ -80,17 +80,52 @@ def test_a_write_that_fails_changes_nothing(table):
     failing = table.read().withColumn("pwr", F.expr("if(pwr = 2, raise_error('stop'), 0)"))
     with pytest.raises(PySparkException):
         table.replace(failing)
-    with pytest.raises(KeyboardInterrupt), table.replacing(table.read().limit(0), [None]):
-        raise KeyboardInterrupt
+    table.stage(table.read())
     assert powers(table.reopened().read()) == [1, 2, 3]
 
 
-def test_a_second_writer_is_noticed(spark, table):
-    with pytest.raises(FileExistsError), table.replacing(table.read().limit(0), [None]):
-        Table(spark, table.path).append(readings(spark, "pwr", (4,)))
-    with pytest.raises(FileExistsError):
-        table.replace(table.read())
-    assert powers(table.reopened().read()) == [1, 2, 3, 4]
+def test_a_write_that_would_undo_another_is_refused(spark, table):
+    stale = table.reopened()
+    table.commit(removed=table.version.folders_of([None]), mark=1)
+    for write in (
+        lambda: stale.replace(stale.read()),
+        lambda: stale.replace_partitions(stale.rows([]), [date(2024, 1, 1)]),
+        lambda: stale.commit(removed=stale.version.folders),
+        lambda: stale.commit(mark=2),
+    ):
+        with pytest.raises(FileExistsError):
+            write()
+    assert powers(table.reopened().read()) == [1, 2]
+
+
+def test_appends_and_a_consolidation_take_effect_on_top_of_each_other(spark, table):
+    table.append(readings(spark, "tm pwr", ("2024-02-06", 4)))
+    consolidating, appending = table.reopened(), table.reopened()
+    table.append(readings(spark, "tm pwr", ("2024-02-07", 5)), Batch("a", 0))
+    consolidate(consolidating)
+    appending.append(readings(spark, "tm pwr", ("2024-02-08", 6)))
+    final = table.reopened()
+    assert powers(final.read()) == [1, 2, 3, 4, 5, 6] and final.has_applied(Batch("a", 0))
+    assert len(final.version.folders_of([date(2024, 2, 1)])) == 3
+
+
+def test_reading_a_span_lists_only_its_folders(table):
+    (only,) = table.read(at("2024-02-10"), at("2024-02-11")).inputFiles()
+    assert "tm_month=2024-02-01" in only
+
+
+def test_columns_are_added_without_a_rewrite_and_only_once(spark, table):
+    folders = table.version.folders
+    for _ in range(2):
+        table.add_column("volts", "int")
+        table.add_column("amps", "double", derived_as="pwr / nvl(volts, 2)")
+    assert (table.version.number, table.version.folders) == (3, folders)
+    table.append(spark.sql("SELECT 460 AS pwr, 230 AS volts"))
+    assert values(table.read(), "volts amps") == [(None, 0.5), (None, 1), (None, 1.5), (230, 2)]
+    with pytest.raises(ValueError, match="different column volts"):
+        table.add_column("volts", "string")
+    with pytest.raises(PySparkException):
+        table.add_column("ohms", "double", derived_as="no_such_column")
 
 
 def test_earlier_versions_stay_readable_and_are_listed_for_retention(spark, table):

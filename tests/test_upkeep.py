@@ -1,4 +1,4 @@
-"""Compacting, keying and exporting a readings table."""
+"""Compacting, archiving, filling in, keying and exporting a readings table."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -6,21 +6,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from tests.rows import at, readings, values
+from tests.rows import at, polls, readings, values
 from tests.stops import run_with_stops
+from wattledger.functions.periods import GRAINS, LOCAL_ZONE, Calendar
 from wattledger.jobs.readings import (
     MAX_BROADCAST_TIMES,
     KeyReport,
     add_surrogate_key,
+    archive,
+    backfill,
     compact,
     export_newest_first,
+    insert_readings,
 )
+from wattledger.operators.compaction import first_loaded, unfolded, with_copy_counts
 from wattledger.operators.keys import validate_key
+from wattledger.operators.summaries import summarize
 from wattledger.plans.common import working_copy
 from wattledger.schema import READING_KEY
 from wattledger.sources.dataset import load_readings
+from wattledger.sources.layout import readings_layout
 from wattledger.sources.ordered import read_in_order, write_in_order
-from wattledger.sources.table import Table
+from wattledger.sources.table import Table, store
 
 
 @pytest.mark.parametrize("broadcast_limit", [MAX_BROADCAST_TIMES, 0])
@@ -37,12 +44,76 @@ def test_compaction_loses_and_doubles_nothing_wherever_it_stops(
     assert_same(table.rows().union(others.drop("copies")), original)
 
 
-def test_compacting_recent_folders_leaves_the_earlier_ones(spark, tmp_path):
-    rows = readings(spark, "tm", *[("2023-05-01",), ("2024-05-01",)] * 2)
+@pytest.mark.parametrize("grain", GRAINS)
+def test_compacting_since_a_moment_leaves_earlier_times_in_any_layout(spark, tmp_path, grain):
+    rows = readings(spark, "tm", *[("2024-03-10 11:00",), ("2024-03-10 12:00",), (None,)] * 2)
+    table = store(rows, f"{tmp_path}/readings", readings_layout(grain))
+    set_aside = Table(spark, f"{tmp_path}/aside")
+    compact(table, set_aside, since=at("2024-03-10 12:00"))
+    assert values(table.read(), "tm") == [("2024-03-10 11:00",)] * 2 + [("2024-03-10 12:00",)]
+    assert values(set_aside.read(), "tm copies") == [(None, 2), ("2024-03-10 12:00", 1)]
+
+
+def test_a_compaction_finishes_beside_an_insert_and_no_id_comes_twice(spark, tmp_path, monkeypatch):
+    rows = readings(spark, "tm id", ("2024-01-01", 1), ("2024-01-01", 14))
     table, set_aside = working_copy(rows, str(tmp_path)), Table(spark, f"{tmp_path}/aside")
-    compact(table, set_aside, since=at("2024-03-01"))
-    assert values(table.read(), "tm") == [("2023-05-01",), ("2023-05-01",), ("2024-05-01",)]
-    assert values(set_aside.read(), "tm copies") == [("2024-05-01", 1)]
+    slow_writer = table.reopened()
+
+    def insert_meanwhile(rows):
+        insert_readings(table.reopened(), readings(spark, "tm", ("2024-01-02",)))
+        return first_loaded(rows)
+
+    monkeypatch.setattr("wattledger.jobs.readings.first_loaded", insert_meanwhile)
+    compact(table, set_aside)
+    insert_readings(slow_writer, readings(spark, "tm", ("2024-01-03",)))
+    counted = values(with_copy_counts(table.reopened().rows(), set_aside.rows()), "tm copies id")
+    assert [copies for _, copies, _ in counted] == [2, 1, 1]
+    assert counted[0][2] == 1 and 14 < counted[1][2] < counted[2][2]
+
+
+def test_a_compaction_that_loses_to_another_sets_nothing_aside(spark, tmp_path, monkeypatch):
+    table = working_copy(readings(spark, "tm", *[("2024-01-01",)] * 2), str(tmp_path))
+    set_aside = Table(spark, f"{tmp_path}/aside")
+
+    def compact_meanwhile(rows):
+        monkeypatch.undo()
+        compact(table.reopened(), set_aside)
+        return first_loaded(rows)
+
+    monkeypatch.setattr("wattledger.jobs.readings.first_loaded", compact_meanwhile)
+    with pytest.raises(FileExistsError):
+        compact(table, set_aside)
+    assert values(set_aside.reopened().rows(), "copies") == [(1,)]
+
+
+def test_archiving_changes_no_summary_and_a_second_run_moves_nothing(spark, folders, tmp_path):
+    original, before = load_readings(spark, folders["awkward"]), at("2024-10-27")
+    table, cold = working_copy(original, str(tmp_path)), Table(spark, f"{tmp_path}/cold")
+    run_with_stops(lambda: archive(table.reopened(), cold.reopened(), before))
+    kept, moved = table.reopened().rows(), cold.reopened().rows()
+    assert_same(kept.union(unfolded(moved)), original)
+    days = Calendar("day", LOCAL_ZONE)
+    assert_same(*(summarize(rows.where("year(tm) > 1970"), days) for rows in (kept, original)))
+    archive(table.reopened(), cold.reopened(), before)
+    assert cold.reopened().rows().count() == moved.count() > 0
+
+
+def test_backfill_takes_the_first_value_that_fits_and_never_overwrites(spark, tmp_path):
+    time = "1970-01-01 00:01"
+    rows = readings(spark, "tm wtr", (time, None), (time, None), (time, 9), (None, None))
+    table = working_copy(rows, str(tmp_path))
+    # The responses are made up for the test.
+    captured = polls(
+        spark,
+        "seq http_status body",
+        (1, 500, '[{"tm":60,"wtr":1}]'),
+        (2, 200, '[{"tm":60,"wtr":"2","ps0":3e9,"wts":9223372036854775806.5,"net":"bad"}]'),
+        (3, 200, '[{"tm":60,"wtr":3.0005,"wts":4}]'),
+    )
+    assert values(backfill(captured, table), "wtr filled") == [(3.001, 2), (3.001, 2), (9, 1)]
+    assert values(table.rows(), "wts ps0") == [(None, None), *[(2**63 - 1, None)] * 3]
+    version = table.version
+    assert backfill(captured, table).isEmpty() and table.version == version
 
 
 def test_new_ids_follow_time_and_a_second_run_changes_none(spark, tmp_path):
@@ -57,7 +128,9 @@ def test_new_ids_follow_time_and_a_second_run_changes_none(spark, tmp_path):
         (8, "A8", None),
     ]
     assert_same(numbered.drop("id", "uid"), original.drop("id"))
+    version = table.version
     assert add_surrogate_key(table) == KeyReport(numbered_after=8, repeated_ids=1)
+    assert table.version == version
     assert_same(table.rows(), numbered)
 
 

@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 from dateutil.relativedelta import relativedelta
@@ -13,22 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.functions.periods import GRAINS, LOCAL_ZONE, UTC, Calendar
 from wattledger.jobs import readings, sync
+from wattledger.jobs.dashboard import publish_panels, usage_panel
 from wattledger.jobs.ingest import ingest, readings_table
 from wattledger.jobs.summaries import StoredSummary
 from wattledger.jobs.updates import consolidate
-from wattledger.operators import reports
 from wattledger.operators.keys import UID_PREFIX
 from wattledger.operators.summaries import POLICIES, RefreshPolicy
 from wattledger.plans.catalog import QUERIES
-from wattledger.schema import CHANGES, ORDERS, POLLS, READINGS, RECORDS
+from wattledger.schema import CHANGES, DROPPED_VALUES, ORDERS, POLLS, READINGS, RECORDS, VALUES
 from wattledger.session import build_session
 from wattledger.sources.database import DatabaseTable
-from wattledger.sources.dataset import load_readings, open_table, read_table
-from wattledger.sources.landing import arriving
+from wattledger.sources.dataset import load, open_table, read_table
+from wattledger.sources.landing import arriving, read_polls
 from wattledger.sources.layout import DEFAULT_GRAIN
 from wattledger.sources.table import Table
 from wattledger.streaming import panels
-from wattledger.streaming.copies import start_sync
+from wattledger.streaming.copies import start_copy, start_sync
+from wattledger.streaming.operation import operate
 from wattledger.streaming.polls import start_failure_alerts, start_ingest
 from wattledger.streaming.replication import replicate_between, subscribe
 from wattledger.streaming.summaries import start_closed_days, start_summary
@@ -55,11 +56,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query."""
     query = QUERIES[args.name]
-    given = {name: vars(args)[name] for name in ("now", "zone", "start", "end") if vars(args)[name]}
-    unknown = given.keys() - inspect.signature(query).parameters.keys()
-    if unknown:
+    taken = inspect.signature(query).parameters.keys()
+    options = ("now", "zone", "start", "end", "every", "days")
+    given = {name: vars(args)[name] for name in options if vars(args)[name] is not None}
+    if unknown := given.keys() - taken:
         raise SystemExit(f"{args.name} does not take --{min(unknown)}")
-    _deliver(query(spark, args.data, **given), args.out)
+    clock = dict.fromkeys({"now", "end"} & taken, datetime.now(timezone.utc))
+    _deliver(query(spark, args.data, **clock | given), args.out)
 
 
 def _create(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -69,14 +72,23 @@ def _create(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store captured meter responses as readings; as a stream if given a checkpoint."""
+    target = args.target
+    if target.startswith("jdbc:"):
+        target = open_table(spark, target, args.table, _database(args))
     if args.dry_run:
-        _deliver(ingest(spark, args.source, args.target, args.format, dry_run=True), None)
+        _deliver(ingest(spark, args.source, target, args.format, dry_run=True), args.out)
     elif args.checkpoint:
         start_ingest(
-            spark, args.source, args.target, args.checkpoint, args.format, args.every
+            spark, args.source, target, args.checkpoint, args.format, args.every, state=args.state
         ).awaitTermination()
     else:
-        ingest(spark, args.source, args.target, args.format, load_id=args.load_id)
+        ingest(spark, args.source, target, args.format, load_id=args.load_id, state=args.state)
+
+
+def _operate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest into a keyed table while it is synced from a primary, compacted and summarised."""
+    primary = read_table(spark, args.primary, args.table, _database(args))
+    operate(Table(spark, args.target), args.source, primary, args.checkpoint, args.format)
 
 
 def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,27 +101,34 @@ def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
         stream = arriving(spark, args.source, READINGS)
         start_summary(stream, summary, args.checkpoint, args.every).awaitTermination()
     elif args.action == "catch-up":
-        summary.catch_up(Table(spark, f"{args.source}/meter_readings"))
+        summary.catch_up(Table(spark, f"{args.source}/{args.table}"))
     elif args.action == "build":
-        summary.build(load_readings(spark, args.source))
+        summary.build(_readings(spark, args))
     elif args.action == "refresh":
         usual = POLICIES[args.grain]
         policy = RefreshPolicy(
             usual.start_offset if args.start_offset is None else args.start_offset,
             usual.end_offset if args.end_offset is None else args.end_offset,
         )
-        summary.refresh(load_readings(spark, args.source), args.now, policy)
+        start, _ = policy.window(calendar, args.now)
+        summary.refresh(_readings(spark, args, start), args.now, policy)
     elif args.action == "rebuild-stale":
-        summary.rebuild_stale(load_readings(spark, args.source))
+        summary.rebuild_stale(_readings(spark, args))
     else:
-        _deliver(summary.freshness(load_readings(spark, args.source)).where("is_stale"), None)
+        _deliver(summary.freshness(_readings(spark, args)).where("is_stale"), args.out)
 
 
 def _panel(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show import and export from a stored summary, with the current period live."""
     summary = StoredSummary(spark, args.summary, Calendar(args.grain, args.summary_zone))
-    report = reports.daily_usage if args.grain == "day" else reports.monthly_usage
-    _deliver(report(summary.read(), load_readings(spark, args.data), args.now, args.zone), args.out)
+    live = _readings(spark, args, *Calendar(args.grain, args.zone).span_at(args.now))
+    _deliver(usage_panel(summary, live, args.now, args.zone, args.days), args.out)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refresh both summaries of a database table and publish the usage panels to that database."""
+    source = DatabaseTable(spark, args.url, **_database(args))
+    publish_panels(source, args.panels, args.summaries, args.now, args.zone, args.month_zone)
 
 
 def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,7 +139,9 @@ def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy missing readings between two data folders or JDBC URLs."""
-    report = sync.sync(spark, args.source, args.target, args.table, args.since, _database(args))
+    report = sync.sync(
+        spark, args.source, args.target, args.table, args.since, _database(args), args.exclude
+    )
     print(f"processed {report.processed}, inserted {report.inserted}, skipped {report.skipped}")
 
 
@@ -137,6 +158,24 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     readings.compact(table, Table(spark, f"{table.path}_set_aside"), args.since)
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move old readings to an archive, except each hour's first and last."""
+    table = Table(spark, args.table)
+    readings.archive(table, Table(spark, args.archive, table.version.layout), args.before)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fill the value columns that ingest leaves empty from captured responses."""
+    captured = read_polls(spark, args.source, args.format)
+    gains = readings.backfill(captured, Table(spark, args.table), args.fields)
+    print(f"{gains.count()} readings gained a value")
+
+
+def _add_column(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give a stored table a plain or a derived column, without rewriting its rows."""
+    Table(spark, args.table).add_column(args.name, args.type, args.derived_as)
+
+
 def _consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files that many appends have left in any stored table."""
     consolidate(Table(spark, args.table), args.max_folders)
@@ -149,7 +188,7 @@ def _add_key(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write all readings to a new folder, newest first."""
-    readings.export_newest_first(load_readings(spark, args.data), args.folder)
+    readings.export_newest_first(_readings(spark, args), args.folder)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -159,6 +198,11 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     start(stream, args.target, args.checkpoint, every=args.every).awaitTermination()
 
 
+def _mirror(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append all readings that land in a folder to a table; halt at a column that it lacks."""
+    start_copy(spark, args.source, args.target, args.checkpoint, args.every).awaitTermination()
+
+
 def _subscribe(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a node's records once, then apply its changes as they land."""
     publisher = spark.read.schema(RECORDS).parquet(args.records)
@@ -182,6 +226,10 @@ def _unused_folders(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
+def _readings(spark: SparkSession, args: argparse.Namespace, *span: datetime) -> DataFrame:
+    return load(spark, args.source, args.table, _database(args), *span)
+
+
 def _database(args: argparse.Namespace) -> dict:
     return {
         "name": args.database_table or args.table,
@@ -214,6 +262,12 @@ def _offset(text: str) -> relativedelta:
     return relativedelta(**{f"{unit}s": int(amount)})
 
 
+def _interval(text: str) -> timedelta:
+    """A fixed span such as '15 minutes' or '1 day'."""
+    amount, unit = text.split()
+    return timedelta(**{f"{unit.removesuffix('s')}s": int(amount)})
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wattledger", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
@@ -234,17 +288,22 @@ def _parser() -> argparse.ArgumentParser:
         option("--checkpoint", required=required, help="shared folder for the stream's progress")
         option("--every", help="such as '15 minutes'; without it, stop when caught up")
 
-    def tables(option: Callable) -> None:
+    def output(option: Callable) -> None:
+        option("--out", help="new folder for the whole result; else its first rows are shown")
+
+    def tables(option: Callable, batch_size: int = DatabaseTable.batch_size) -> None:
         option("--table", default="meter_readings")
         option("--database-table", help="the table's name in the database, if it differs")
         option("--properties", type=Path, help="JSON file of JDBC properties, such as the password")
         option("--connections", type=int, default=DatabaseTable.connections)
-        option("--batch-size", type=int, default=DatabaseTable.batch_size)
+        option("--batch-size", type=int, default=batch_size)
         option("--meter-id", type=int, help="the meter of a database table without that column")
 
     option = command(_query, "data", name=list(QUERIES))
-    option("--out", help="new folder for the whole result; without it, the first rows are shown")
+    output(option)
     option("--zone")
+    option("--every", type=_interval, help="a panel's interval, such as '15 minutes'")
+    option("--days", type=int, help="how many days a panel shows")
     for name in ("--now", "--start", "--end"):
         option(name, type=_moment)
 
@@ -255,8 +314,16 @@ def _parser() -> argparse.ArgumentParser:
     option("--format", choices=("json", "parquet"), default="json")
     option("--dry-run", action="store_true", help="show what would be stored and write nothing")
     option("--load-id", help="a name for this load, which makes it safe to run again")
+    option("--state", help="path that rejects and cursors are named after; needed for a JDBC URL")
+    output(option)
+    tables(option)
     streaming(option, required=False)
 
+    option = command(_operate, "source", "primary", "target")
+    option("--format", choices=("json", "parquet"), default="json")
+    option("--checkpoint", required=True, help="shared folder for the progress of ingest")
+    tables(option)
+
     actions = ("build", "refresh", "catch-up", "check", "rebuild-stale", "follow")
     option = command(_summary, "source", "target", action=actions, grain=list(POLICIES))
     option("--zone", default=UTC)
@@ -264,13 +331,24 @@ def _parser() -> argparse.ArgumentParser:
     option("--now", type=_moment, default=now)
     option("--start-offset", type=_offset, help="how far back to refresh, such as '3 months'")
     option("--end-offset", type=_offset, help="how far to stay behind now, such as '1 hour'")
+    output(option)
+    tables(option)
     streaming(option, required=False)
 
-    option = command(_panel, "data", "summary", grain=list(POLICIES))
+    option = command(_panel, "source", "summary", grain=list(POLICIES))
     option("--summary-zone", default=UTC)
     option("--zone", default=LOCAL_ZONE)
     option("--now", type=_moment, default=now)
-    option("--out")
+    option("--days", type=int, default=21, help="how many stored days the daily panel shows")
+    output(option)
+    tables(option)
+
+    option = command(_publish, "url", "summaries")
+    option("--panels", default="usage_panels", help="the table that the dashboard reads")
+    option("--zone", default=LOCAL_ZONE)
+    option("--month-zone", default=UTC)
+    option("--now", type=_moment, default=now)
+    tables(option)
 
     option = command(_copy, "source", "target")
     option("--folders", choices=GRAINS, default=DEFAULT_GRAIN)
@@ -278,13 +356,21 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(_sync, "source", "target")
     option("--since", type=_moment, help="leave earlier times alone")
-    tables(option)
+    option("--exclude", nargs="+", default=(), metavar="COLUMN", help="columns not to copy")
+    tables(option, sync.BATCH_SIZE)
 
     command(_sync_both, "first", "second")
-    command(_compact, "table")("--since", type=_moment, help="leave earlier folders alone")
+    command(_compact, "table")("--since", type=_moment, help="leave earlier times alone")
+    command(_archive, "table", "archive")("--before", type=_moment, required=True)
+    command(_add_column, "table", "name", "type")("--derived-as", help="a SQL expression")
     command(_consolidate, "table")("--max-folders", type=int, default=16)
     command(_add_key, "table")("--prefix", default=UID_PREFIX)
-    command(_export, "data", "folder")
+    tables(command(_export, "source", "folder"))
+    streaming(command(_mirror, "source", "target"), required=True)
+
+    option = command(_backfill, "source", "table")
+    option("--format", choices=("json", "parquet"), default="json")
+    option("--fields", nargs="+", choices=VALUES, default=DROPPED_VALUES)
 
     option = command(_follow, "source", "target", stream=list(STREAMS))
     option("--format", choices=("json", "parquet"), default="parquet")

@@ -64,6 +64,11 @@ def wall_clock(column: str, zone: str = UTC) -> Column:
     )
 
 
+def instant_of(column: str, zone: str = UTC) -> Column:
+    """The instant at which clocks in the zone show a time; the first, if they show it twice."""
+    return F.expr(f"timestamp(concat(string({column}), ' {ZoneInfo(zone).key}'))")
+
+
 def _wall_micros(column: str, zone: str) -> str:
     if zone == UTC:
         return f"unix_micros({column})"
@@ -110,6 +115,10 @@ class Calendar:
         """The moment at which the next period begins."""
         return self.start(self.shift(period, 1))
 
+    def span_at(self, moment: datetime) -> tuple[datetime, datetime]:
+        """The start and the end of the period that holds a moment."""
+        return self.start(self.period_at(moment)), self.end(self.period_at(moment))
+
     def shift(self, period: date, steps: int) -> date:
         """The period so many steps later, or earlier if negative."""
         return period + relativedelta(**{f"{self.grain}s": steps})

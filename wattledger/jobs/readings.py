@@ -1,4 +1,4 @@
-"""Upkeep of a stored readings table: inserting, compacting, adding a key and exporting."""
+"""Upkeep of a stored readings table: inserting, thinning, filling in, keying and exporting."""
 
 import logging
 from collections.abc import Sequence
@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.periods import instant
-from wattledger.operators.compaction import first_loaded, surplus
+from wattledger.jobs.updates import move_rows, partitions_of
+from wattledger.operators.compaction import first_loaded, hourly_ends, surplus
 from wattledger.operators.keys import UID_PREFIX, duplicate_keys, with_new_ids, with_uid
-from wattledger.schema import READING_KEY
-from wattledger.sources.folders import materialized, scratch_folder
+from wattledger.operators.polls import offered_values
+from wattledger.operators.ranges import in_range
+from wattledger.schema import DROPPED_VALUES, READING_KEY
+from wattledger.sources.folders import materialize, materialized, scratch_folder
 from wattledger.sources.ordered import read_in_order, write_in_order
 from wattledger.sources.table import Batch, Table
 
@@ -30,66 +33,141 @@ class KeyReport:
 
 
 def highest_id(table: Table) -> int:
-    """The greatest id in a table, 0 if it has none. Inserts note it, which spares a scan."""
-    if "highest_id" in table.version.notes:
+    """The greatest id that a table has ever issued or held, 0 if none. Jobs keep it as a note."""
+    if table.version.notes.get("highest_id") is not None:
         return table.version.notes["highest_id"]
     if "id" not in table.columns:
         return 0
     return table.read().selectExpr("nvl(max(id), 0)").first()[0]
 
 
+def reserve_ids(table: Table, count: int) -> int:
+    """Claim the next `count` ids against all other writers, and return the id before them."""
+    while True:
+        table.version = table.reopened().version
+        last_id = highest_id(table)
+        try:
+            table.commit(highest_id=last_id + count)
+            return last_id
+        except FileExistsError:
+            log.info("another writer of %s took the next ids first", table.path)
+
+
 def insert_readings(
     table: Table, rows: DataFrame, key: Sequence[str] = READING_KEY, batch: Batch | None = None
-) -> None:
+) -> list[str]:
     """Append rows, filling in the table's own `id`, `uid` and `loaded_at` as far as it has them.
 
-    `key` must tell any two different rows apart.
+    `key` must tell any two different rows apart. If another writer has issued ids meanwhile, the
+    rows are written once more, with ids that are reserved first. Returns the new folders.
     """
-    columns, measures = table.columns, {}
-    if "id" in columns:
-        last_id = highest_id(table)
-        rows = with_new_ids(rows, key, last_id)
-        measures["highest_id"] = F.coalesce(F.max("id"), F.lit(last_id))
-    if "uid" in columns:
-        rows = with_uid(rows)
+    columns = table.columns
     if "loaded_at" in columns:
         rows = rows.withColumn("loaded_at", instant(datetime.now(timezone.utc)))
-    table.append(rows, batch, **measures)
+    if "id" not in columns:
+        return table.append(rows, batch)
+
+    def numbered(after: int) -> DataFrame:
+        with_ids = with_new_ids(rows, key, after)
+        return with_uid(with_ids) if "uid" in columns else with_ids
+
+    last_id = highest_id(table)
+    try:
+        return table.append(numbered(last_id), batch, highest_id=F.expr(f"nvl(max(id), {last_id})"))
+    except FileExistsError:
+        needed = numbered(0).selectExpr("nvl(max(id), 0)").first()[0]
+        return table.append(numbered(reserve_ids(table, needed)), batch)
 
 
 def compact(table: Table, set_aside: Table, since: datetime | None = None) -> None:
     """Leave one row per meter and time, the one that was loaded first, in few large files.
 
     All other rows, and those without a time, go to `set_aside`, where `copies` tells how often
-    each was there. The table changes only after that, so a stop at any point loses nothing.
-    With `since`, the folders of earlier periods are left alone.
+    each was there. Their ids are never issued again. Rows from before `since` are left alone, and
+    so are rows that are appended while this runs.
     """
-    version = table.version
-    partitions = version.partitions(since)
-    rows = table.rows(partitions)
-    with (
-        table.replacing(first_loaded(rows), partitions) as kept,
-        materialized(duplicate_keys(rows, READING_KEY)) as repeated,
-    ):
-        # Only repeated times have a surplus. If they are few, all other rows skip the shuffle.
-        if repeated.count() <= MAX_BROADCAST_TIMES:
-            few, key = F.broadcast(repeated), list(READING_KEY)
-            rows = rows.where("tm IS NULL").unionByName(rows.join(few, key, "left_semi"))
-            kept = kept.join(few, key, "left_semi")
-        set_aside.append(surplus(rows, kept), Batch(f"{table.path} since {since}", version.number))
+
+    def staying(rows: DataFrame) -> DataFrame:
+        compacted = first_loaded(in_range(rows, "tm", since))
+        return compacted.union(in_range(rows, "tm", end=since)) if since else compacted
+
+    reserve_ids(table, 0)
+    partitions = table.version.partitions(since)
+    with materialized(duplicate_keys(table.rows(partitions), READING_KEY)) as repeated:
+
+        def leaving(rows: DataFrame, kept: DataFrame) -> DataFrame:
+            # Only repeated times have a surplus. If they are few, all other rows skip the shuffle.
+            if repeated.count() <= MAX_BROADCAST_TIMES:
+                few, key = F.broadcast(repeated), list(READING_KEY)
+                rows = rows.where("tm IS NULL").unionByName(rows.join(few, key, "left_semi"))
+                kept = kept.join(few, key, "left_semi")
+            return surplus(rows, kept)
+
+        move_rows(table, set_aside, partitions, staying, leaving)
+
+
+def archive(table: Table, cold: Table, before: datetime) -> None:
+    """Move the readings from before a moment to `cold`, except each hour's first and last.
+
+    No summary of days or months changes, in any zone that is whole hours from UTC. Equal rows are
+    archived once, with their `copies`; `unfolded` writes them out again.
+    """
+    is_old = (F.col("tm") < instant(before)).eqNullSafe(True)
+    reserve_ids(table, 0)
+    move_rows(
+        table,
+        cold,
+        table.version.partitions(until=before),
+        lambda rows: hourly_ends(rows.where(is_old)).union(rows.where(~is_old)),
+        lambda rows, kept: surplus(rows.where(is_old), kept.where(is_old)),
+    )
+
+
+def backfill(polls: DataFrame, table: Table, fields: Sequence[str] = DROPPED_VALUES) -> DataFrame:
+    """Fill nulls in some value columns from the responses for the same meter and time.
+
+    Only the partitions that gain are rewritten, in one step. Returns the rows that gained, with the
+    number of values in `filled`; a second run finds none.
+    """
+    offers = offered_values(polls, fields).withColumnsRenamed({n: f"_{n}" for n in fields})
+    gained = " + ".join(f"int({name} IS NULL AND _{name} IS NOT NULL)" for name in fields)
+    with materialized(offers) as offered:
+
+        def completed(partitions: Sequence[str]) -> DataFrame:
+            return (
+                table.rows(partitions)
+                .join(offered, list(READING_KEY), "left")
+                .withColumn("filled", F.expr(gained))
+                .withColumns({name: F.coalesce(name, f"_{name}") for name in fields})
+                .select(*table.columns, "filled")
+            )
+
+        gains = materialize(completed(partitions_of(offered, table)).where("filled > 0"), "gains")
+        if touched := partitions_of(gains, table):
+            rewritten = table.stage(completed(touched).drop("filled"))
+            table.commit(rewritten, table.version.folders_of(touched))
+    return gains
 
 
 def add_surrogate_key(table: Table, prefix: str = UID_PREFIX) -> KeyReport:
-    """Number the rows without an `id` in time order, after the highest id, and derive `uid`."""
-    rows, last_id = table.read(), highest_id(table)
-    if "id" not in rows.columns:
-        rows = rows.withColumn("id", F.lit(None).cast("bigint"))
-    with scratch_folder(table.spark) as scratch:
-        order = [F.asc_nulls_last("tm"), F.asc("meter_id")]
-        write_in_order(rows.where("id IS NULL"), order, f"{scratch}/sorted")
-        numbered = read_in_order(table.spark, f"{scratch}/sorted")
-        numbered = numbered.withColumn("id", F.col("place") + last_id).drop("place")
-        table.replace(with_uid(rows.where("id IS NOT NULL").unionByName(numbered), prefix))
+    """Number the rows without an `id` in time order, after the highest id, and derive `uid`.
+
+    Only the partitions in which a row lacks its id or its uid are rewritten.
+    """
+    for name, kind in {"id": "bigint", "uid": "string"}.items():
+        if name not in table.columns:
+            table.add_column(name, kind)
+    rows, last_id = table.rows(), highest_id(table)
+    checked = with_uid(rows.withColumnRenamed("uid", "stored"), prefix)
+    if touched := partitions_of(checked.where("(uid = stored) IS NOT TRUE"), table):
+        with scratch_folder(table.spark) as scratch:
+            unkeyed, order = table.rows(touched), [F.asc_nulls_last("tm"), F.asc("meter_id")]
+            write_in_order(unkeyed.where("id IS NULL"), order, f"{scratch}/sorted")
+            numbered = read_in_order(table.spark, f"{scratch}/sorted")
+            numbered = numbered.withColumn("id", F.col("place") + last_id).drop("place")
+            keyed = with_uid(unkeyed.where("id IS NOT NULL").unionByName(numbered), prefix)
+            issued = table.spark.read.schema(rows.schema).parquet(f"{scratch}/sorted").count()
+            table.replace_partitions(keyed, touched, highest_id=last_id + issued)
 
     report = KeyReport(last_id, duplicate_keys(rows, ["id"]).count())
     if report.repeated_ids:

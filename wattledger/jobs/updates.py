@@ -3,24 +3,52 @@
 What is collected here is a list of days or buckets, which the calendar or the layout bounds.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wattledger.functions.periods import UTC_DAYS
 from wattledger.session import cached
-from wattledger.sources.table import Table
+from wattledger.sources.table import Batch, Table
+from wattledger.sources.versions import NULL_PARTITION
 
+MAX_BROADCAST_KEYS = 1_000_000
+MAX_TIME_RANGES = 16
 
-def on_days_of(batch: DataFrame, table: Table) -> DataFrame:
-    """The stored rows on the UTC days of a batch's rows, for a table that is laid out by time."""
-    day = F.unix_date(UTC_DAYS.period_of(table.version.layout.column))
-    touched = batch.select(day, _partition_name(table)).dropna().distinct().collect()
-    days = ", ".join(str(number) for number, _ in touched) or "NULL"
-    stored = table.rows(partition for _, partition in touched)
-    return stored.withColumn("_day", day).where(f"_day IN ({days})").drop("_day")
+
+def with_keys_of(batch: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+    """The stored rows that have the key, and with it the time, of one of a batch's rows.
+
+    The table is laid out by time. Only the folders and row groups around the batch's times are
+    read. Unless the batch is large its keys are broadcast, so no other stored row is shuffled.
+    """
+    time = table.version.layout.column
+    days = (
+        batch.groupBy(UTC_DAYS.period_of(time), partition_name(table).alias("partition"))
+        .agg(
+            F.expr(f"unix_micros(min({time})) AS first"),
+            F.expr(f"unix_micros(max({time})) AS last"),
+            F.expr("count(*) AS size"),
+        )
+        .collect()
+    )
+    stored = table.rows(day.partition for day in days).where(_time_filter(time, days))
+    keys = batch.select(*key)
+    is_small = sum(day.size for day in days) <= MAX_BROADCAST_KEYS
+    return stored.join(F.broadcast(keys) if is_small else keys.distinct(), list(key), "left_semi")
+
+
+def partition_name(table: Table) -> Column:
+    """The name of the partition of a table that each row belongs to."""
+    return F.coalesce(table.version.layout.partition().cast("string"), F.lit(NULL_PARTITION))
+
+
+def partitions_of(rows: DataFrame, table: Table) -> list[str]:
+    """The partitions of a table that some rows fall in."""
+    return [name for (name,) in rows.select(partition_name(table)).distinct().collect()]
 
 
 def merge_into(
@@ -34,8 +62,7 @@ def merge_into(
     The updates are read twice, first for their partitions, so cache them if they are costly.
     """
     table.create(updates.schema)
-    touched = [row[0] for row in updates.select(_partition_name(table)).distinct().collect()]
-    if touched:
+    if touched := partitions_of(updates, table):
         table.replace_partitions(combine(table.rows(touched), updates), touched, **notes)
 
 
@@ -55,12 +82,56 @@ def upsert(table: Table, updates: DataFrame, key: Sequence[str], keep: str = "tr
 
 
 def consolidate(table: Table, max_folders: int = 1) -> None:
-    """Rewrite the partitions that appends have split over more folders than that. Rows stay."""
-    version = table.version
-    split = [name for name in version.partitions() if len(version.folders_of([name])) > max_folders]
-    if split:
-        table.replace_partitions(table.rows(split), split, **version.notes)
+    """Rewrite the partitions that appends have split over more folders than that.
 
+    Rows stay as they are, and others may go on appending meanwhile.
+    """
+    partitions = (table.version.folders_of([name]) for name in table.version.partitions())
+    if split := [folder for own in partitions if len(own) > max_folders for folder in own]:
+        table.commit(table.stage(table.rows_in(split)), split)
 
-def _partition_name(table: Table) -> Column:
-    return table.version.layout.partition().cast("string")
+
+def move_rows(
+    table: Table,
+    other: Table,
+    partitions: Collection,
+    staying: Callable[[DataFrame], DataFrame],
+    leaving: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Reduce some partitions to `staying(rows)`, and add `leaving(rows, stayed)` to another table.
+
+    Both results are written before either table changes. The first table's new version then names
+    the folders that the other is owed. They count only from that moment, so a move that fails adds
+    nothing, and one that is stopped after it is completed by the next. Appends may go on meanwhile.
+    """
+    settle_move(table)
+    folders = table.version.folders_of(partitions)
+    rows = table.rows_in(folders)
+    stayed = table.stage(staying(rows))
+    moved = leaving(rows, table.rows_in(stayed))
+    owed = other.create(moved.schema).stage(moved)
+    batch = [table.path, table.version.number]
+    table.commit(stayed, folders, last_move={"to": other.path, "folders": owed, "batch": batch})
+    other.commit(owed, batch=Batch(*batch))
+
+
+def settle_move(table: Table) -> None:
+    """Complete the last `move_rows` out of a table, if it was stopped between its two steps."""
+    if move := table.version.notes.get("last_move"):
+        Table(table.spark, move["to"]).commit(move["folders"], batch=Batch(*move["batch"]))
+
+
+def _time_filter(column: str, days: Sequence[Row]) -> str:
+    """A few ranges of the bare column that cover the times of all days, for Parquet to check.
+
+    Times before 1970 share one open range: Spark shifts a pushed bound that is in October 1582.
+    """
+    spans = sorted((day.first, day.last) for day in days if (day.last or 0) > 0)
+    widest_gaps = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])
+    cuts = sorted({0, *widest_gaps[: MAX_TIME_RANGES - 1], len(spans)})
+    ranges = [
+        f"{column} BETWEEN timestamp_micros({spans[a][0]}) AND timestamp_micros({spans[b - 1][1]})"
+        for a, b in pairwise(cuts)
+    ]
+    outlying = f"{column} IS NULL OR {column} <= timestamp_micros(0)"
+    return " OR ".join([*ranges, outlying if len(spans) < len(days) else "false"])

@@ -1,11 +1,16 @@
-"""Reducing readings to one row per meter and time, and accounting for the rows that go."""
+"""Thinning readings out, and accounting for the rows that go."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.periods import HOUR, interval_start
 from wattledger.operators.groups import least_row
 from wattledger.operators.ranges import timed
+from wattledger.operators.summaries import READING_ORDER
 from wattledger.schema import READING_KEY, VALUES
+from wattledger.session import shuffle_partitions
+
+_COPIES_PER_STEP = 100_000
 
 
 def first_loaded(readings: DataFrame) -> DataFrame:
@@ -13,6 +18,19 @@ def first_loaded(readings: DataFrame) -> DataFrame:
     return least_row(timed(readings), READING_KEY, ["loaded_at", *VALUES])
 
 
+def hourly_ends(readings: DataFrame) -> DataFrame:
+    """The first and the last whole row of each meter's UTC hours; one row if they tie."""
+    ranked = ", ".join([*READING_ORDER, *(c for c in readings.columns if c not in READING_ORDER)])
+    tied = " AND ".join(f"first.{name} <=> last.{name}" for name in READING_ORDER)
+    return (
+        timed(readings)
+        .groupBy(interval_start("tm", HOUR), "meter_id")
+        .agg(F.expr(f"min(struct({ranked})) AS first"), F.expr(f"max(struct({ranked})) AS last"))
+        .selectExpr(f"inline(if({tied}, array(first), array(first, last)))")
+        .select(*readings.columns)
+    )
+
+
 def surplus(readings: DataFrame, kept: DataFrame) -> DataFrame:
     """The readings less the kept ones.
 
@@ -27,6 +45,17 @@ def surplus(readings: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
 
+def unfolded(counted: DataFrame) -> DataFrame:
+    """The result of `surplus` with each row as often as it was there, written out side by side."""
+    step = _COPIES_PER_STEP
+    return (
+        counted.withColumn("_done", F.expr(f"explode(sequence(0L, copies - 1, {step}))"))
+        .repartition(shuffle_partitions(counted.sparkSession))
+        .withColumn("_copy", F.expr(f"explode(sequence(1L, least(copies - _done, {step})))"))
+        .drop("copies", "_done", "_copy")
+    )
+
+
 def with_copy_counts(compacted: DataFrame, set_aside: DataFrame) -> DataFrame:
     """Add how many `copies` each compacted row had, and whether they were `conflicting`."""
     values = f"struct({', '.join(VALUES)})"

@@ -13,6 +13,12 @@ def timed(readings: DataFrame) -> DataFrame:
     return readings.where("tm IS NOT NULL")
 
 
+def untimed(readings: DataFrame) -> DataFrame:
+    """The readings without a time. A stored table keeps them in a folder of their own."""
+    columns = {"tm", *(f"tm_{grain}" for grain in GRAINS)} & set(readings.columns)
+    return readings.where(" AND ".join(f"{name} IS NULL" for name in sorted(columns)))
+
+
 def in_range(
     rows: DataFrame, column: str, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:

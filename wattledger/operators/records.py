@@ -117,25 +117,24 @@ def version_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 def replication_status(changes: DataFrame) -> DataFrame:
     """Per node and UTC day, how many of its writes have turned up in another node's log.
 
-    A write and its replicated twin agree in id, operation and time. `max_lag` is the greatest
-    distance between such a pair in the combined log.
+    A write and its replicated twin agree in id, operation, time and payload. Each twin answers for
+    one write, also where several writes are alike. A change that was delivered twice counts once.
     """
-    writer = F.coalesce("origin", "node_name").alias("node_name")
+    write = ["node_name", "id", "op", "updated_at", "payload"]
     return (
         logged_changes(changes)
-        .groupBy(writer, "id", "op", "updated_at")
-        .agg(
-            F.expr("min(if(origin IS NULL, change_seq, NULL)) AS written"),
-            F.expr("min(if(origin IS NULL, NULL, change_seq)) AS applied"),
-        )
-        .where("written IS NOT NULL")
+        .withColumn("node_name", F.coalesce("origin", "node_name"))
+        .selectExpr(*write, "change_seq", "origin IS NULL AS is_local")
+        .distinct()
+        .groupBy(*write)
+        .agg(F.expr("count_if(is_local) AS written"), F.expr("count_if(NOT is_local) AS twins"))
+        .where("written > 0")
         .groupBy("node_name", UTC_DAYS.period_of("updated_at").alias("day"))
         .agg(
-            F.expr("count(*) AS writes"),
-            F.expr("count(applied) AS replicated"),
-            F.expr("count_if(applied IS NULL) AS pending"),
-            F.expr("min(if(applied IS NULL, written, NULL)) AS first_pending_seq"),
-            F.expr("max(applied - written) AS max_lag"),
+            F.expr("sum(written) AS writes"),
+            F.expr("sum(least(written, twins)) AS replicated"),
+            F.expr("sum(greatest(written - twins, 0)) AS pending"),
+            F.expr("min(if(written > twins, updated_at, NULL)) AS pending_since"),
         )
     )
 

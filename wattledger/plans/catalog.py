@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from wattledger.plans import (
+    databases,
     ingest,
     job_log,
     live,
@@ -26,6 +27,7 @@ AREAS = (
     reports,
     live,
     upkeep,
+    databases,
     reconciliation,
     replication,
     job_log,

@@ -150,10 +150,10 @@ def replica_day_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LAST_FIELDS_SQL = f"""(
-    SELECT meter_id, tm, unnest({list(INGESTED_VALUES)}) AS field,
-        unnest([{sql.INGESTED}]::DECIMAL(18, 3)[]) AS amount
+    SELECT meter_id, tm, unnest({list(VALUES)}) AS field,
+        unnest([{sql.ALL_VALUES}]::DECIMAL(22, 3)[]) AS amount
     FROM (FROM {{table}} QUALIFY row_number() OVER (
-        PARTITION BY meter_id, tm ORDER BY loaded_at DESC, {sql.ascending(sql.INGESTED)}
+        PARTITION BY meter_id, tm ORDER BY loaded_at DESC, {sql.ascending(sql.ALL_VALUES)}
     ) = 1)
 )"""
 

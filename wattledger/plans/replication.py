@@ -71,19 +71,22 @@ def replicate_two_way_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPLICATION_STATUS_SQL = f"""
 WITH logged AS (
-    SELECT node_name, origin, id, op, updated_at, min(change_seq) AS seq FROM ({_LOGGED_SQL})
-    GROUP BY ALL
+    SELECT *, row_number() OVER (
+        PARTITION BY coalesce(origin, node_name), origin IS NULL, id, op, updated_at, payload
+    ) AS nth
+    FROM ({_LOGGED_SQL})
 ), writes AS (
-    SELECT *, (
-        SELECT min(seq) FROM logged twin
+    SELECT *, EXISTS (
+        FROM logged twin
         WHERE twin.origin = own.node_name AND twin.id = own.id AND twin.op = own.op
-            AND twin.updated_at = own.updated_at
-    ) AS twin_seq
+            AND twin.updated_at = own.updated_at AND twin.nth = own.nth
+            AND twin.payload IS NOT DISTINCT FROM own.payload
+    ) AS has_twin
     FROM logged own WHERE origin IS NULL
 )
 SELECT node_name, timezone('UTC', updated_at)::DATE AS day, count(*) AS writes,
-    count(twin_seq) AS replicated, count(*) - count(twin_seq) AS pending,
-    min(seq) FILTER (twin_seq IS NULL) AS first_pending_seq, max(twin_seq - seq) AS max_lag
+    count(*) FILTER (has_twin) AS replicated, count(*) FILTER (NOT has_twin) AS pending,
+    min(updated_at) FILTER (NOT has_twin) AS pending_since
 FROM writes GROUP BY ALL
 """
 

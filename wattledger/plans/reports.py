@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.periods import LOCAL_ZONE, UTC, UTC_DAYS, Calendar
+from wattledger.jobs.dashboard import usage_panel
 from wattledger.operators import reports
 from wattledger.operators.ranges import in_range
 from wattledger.operators.summaries import summarize
@@ -86,11 +87,12 @@ def daily_usage_report(
     now: datetime = NOW,
     summary_zone: str = UTC,
     zone: str = LOCAL_ZONE,
+    days: int = 21,
 ) -> DataFrame:
     """What each meter took from and returned to the grid on 21 stored days and, live, today."""
     readings = load_readings(spark, data_dir)
     summary = built_summary(readings, Calendar("day", summary_zone))
-    return reports.daily_usage(summary.read(), readings, now, zone)
+    return usage_panel(summary, readings, now, zone, days)
 
 
 DAILY_USAGE_REPORT_LOCAL_SQL = f"""
@@ -123,7 +125,7 @@ def monthly_usage_report(
     """Import and export in the stored months since January of last year and, live, this month."""
     readings = load_readings(spark, data_dir)
     summary = built_summary(readings, Calendar("month", zone))
-    return reports.monthly_usage(summary.read(), readings, now, zone)
+    return usage_panel(summary, readings, now, zone)
 
 
 TODAY_USAGE_SQL = f"""

@@ -1,7 +1,7 @@
 """Pieces of DuckDB SQL from which the queries' SQL definitions are put together."""
 
 from wattledger.functions.periods import LOCAL_ZONE, UTC
-from wattledger.schema import COUNTERS, INGESTED_VALUES, VALUES
+from wattledger.schema import COUNTERS, INGESTED_VALUES, VALUE_TYPES, VALUES
 
 NOW = "TIMESTAMPTZ '2024-11-05 12:00:00+00'"
 BUILT_AT = "TIMESTAMPTZ '2024-10-20 00:00:00+00'"
@@ -96,16 +96,21 @@ POWER_POINTS = """(
 )"""
 
 
-def _number(name: str) -> str:
-    text = f"json_extract_string(reading, '$.{name}')"
-    if name == "pwr":
-        return f"TRY_CAST(TRY_CAST({text} AS DECIMAL(18, 0)) AS INTEGER)"
-    return f"TRY_CAST({text} AS DECIMAL(18, 3))"
+def number(name: str) -> str:
+    """A field of `reading` as its column holds it; null if it does not fit."""
+    text, kind = f"json_extract_string(reading, '$.{name}')", VALUE_TYPES[name].simpleString()
+    rounded = text if kind.startswith("decimal") else f"TRY_CAST({text} AS DECIMAL(19, 0))"
+    return f"TRY_CAST({rounded} AS {kind})"
+
+
+def is_number(name: str) -> str:
+    """Whether a field of `reading` is an unquoted number."""
+    return f"json_type(reading, '$.{name}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
 
 
 def _acceptable(name: str) -> str:
     kind = f"coalesce(json_type(reading, '$.{name}'), 'NULL')"
-    return f"({kind} = 'NULL' OR {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND {name} IS NOT NULL)"
+    return f"({kind} = 'NULL' OR {is_number(name)} AND {name} IS NOT NULL)"
 
 
 DECODED_POLLS = f"""(
@@ -122,7 +127,7 @@ DECODED_POLLS = f"""(
             CASE WHEN json_type(reading, '$.tm') IN ('BIGINT', 'UBIGINT')
                 THEN TRY_CAST(json_extract_string(reading, '$.tm') AS BIGINT) END AS seconds,
             to_timestamp(CASE WHEN seconds BETWEEN 0 AND 253402300799 THEN seconds END) AS tm,
-            {", ".join(f"{_number(name)} AS {name}" for name in INGESTED_VALUES)}
+            {", ".join(f"{number(name)} AS {name}" for name in INGESTED_VALUES)}
         FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS document
               FROM meter_polls)
     )

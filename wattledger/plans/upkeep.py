@@ -1,25 +1,26 @@
-"""Compacting, keying, exporting and copying the readings table."""
+"""Compacting, archiving, filling in, keying and exporting the readings table."""
 
-from collections.abc import Mapping
-from contextlib import nullcontext
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.jobs import readings as upkeep
-from wattledger.jobs.sync import copy_all
-from wattledger.operators.compaction import with_copy_counts
+from wattledger.operators.compaction import unfolded, with_copy_counts
 from wattledger.operators.inspection import labelled
 from wattledger.operators.keys import duplicate_keys, validate_key
 from wattledger.plans import sql
 from wattledger.plans.common import working_copy
-from wattledger.schema import INGESTED_VALUES, READING_KEY, VALUES
-from wattledger.sources.database import DatabaseTable, embedded_database
-from wattledger.sources.dataset import load, load_readings
-from wattledger.sources.folders import workspace
-from wattledger.sources.layout import folder_grain_for, readings_layout
+from wattledger.schema import COUNTERS, DROPPED_VALUES, INGESTED_VALUES, READING_KEY
+from wattledger.sources.dataset import load, load_readings, load_replica
+from wattledger.sources.folders import scratch_folder, workspace
+from wattledger.sources.landing import land
 from wattledger.sources.ordered import read_in_order
 from wattledger.sources.table import Table
+from wattledger.streaming.operation import operate
+
+# The daily refresh does not reach back beyond this.
+ARCHIVE_BEFORE = datetime(2022, 10, 28, tzinfo=timezone.utc)
 
 CANDIDATE_KEYS = (
     ("meter_readings", ("id",)),
@@ -115,37 +116,67 @@ def export_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_in_order(spark, folder).select("place", *READING_KEY, "net", "pwr")
 
 
-DATABASE_TABLE_COPY_SQL = f"""
-SELECT meter_id, count(*) AS row_count, count(*) - count(tm) AS null_times, min(tm) AS min_tm,
-    max(tm) AS max_tm, {sql.energy("sum(net)")} AS sum_net, sum(pwr)::BIGINT AS sum_pwr
-FROM meter_readings GROUP BY meter_id
+_COUNTED = "tm, net, p1, p2, n1, n2"
+
+ARCHIVE_OLD_READINGS_SQL = f"""
+SELECT meter_id, {_COUNTED}, CASE
+    WHEN tm IS NULL OR tm >= TIMESTAMPTZ '2022-10-28 00:00:00+00' THEN 'table'
+    WHEN row_number() OVER ordered = 1 THEN 'table'
+    WHEN row_number() OVER ordered = count(*) OVER hour AND rank() OVER ordered > 1 THEN 'table'
+    ELSE 'archive'
+END AS tier
+FROM meter_readings
+WINDOW hour AS (PARTITION BY meter_id, {sql.period("hour")}),
+    ordered AS (hour ORDER BY {sql.ascending(_COUNTED)})
 """
 
 
-def database_table_copy(
-    spark: SparkSession,
-    data_dir: str,
-    url: str | None = None,
-    table: str = "meter_readings",
-    properties: Mapping[str, str] | None = None,
+def archive_old_readings(
+    spark: SparkSession, data_dir: str, before: datetime = ARCHIVE_BEFORE
 ) -> DataFrame:
-    """Check figures per meter after the readings went into a database table and back to files.
+    """Where each reading lies after the old ones were thinned to each hour's first and last."""
+    table = working_copy(load_readings(spark, data_dir))
+    archive = Table(spark, f"{table.path}_archive", table.version.layout)
+    upkeep.archive(table, archive, before)
+    tiers = labelled("tier", [("table", table.rows()), ("archive", unfolded(archive.rows()))])
+    return tiers.select(*READING_KEY, *COUNTERS, "tier")
 
-    Without a JDBC `url`, a database embedded in this process stands in.
-    """
-    # The embedded database has no zone-aware timestamp, and no executors to lose.
-    settings = {} if url else {"time_as_micros": True, "staged": False}
-    readings = load_readings(spark, data_dir)
-    copy = Table(spark, workspace(spark, "copy"), readings_layout(folder_grain_for(readings)))
-    with nullcontext(url) if url else embedded_database(spark) as address:
-        database = DatabaseTable(spark, address, table, properties or {}, **settings)
-        copy_all(readings.select(*READING_KEY, *VALUES), database)
-        copy_all(database.read(), copy)
-    return copy.read().groupBy("meter_id").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(*) - count(tm) AS null_times"),
-        F.expr("min(tm) AS min_tm"),
-        F.expr("max(tm) AS max_tm"),
-        F.expr("sum(net) AS sum_net"),
-        F.expr("sum(pwr) AS sum_pwr"),
-    )
+
+_OFFERS_SQL = ", ".join(
+    f"arg_min({sql.number(name)}, seq) FILTER ({sql.is_number(name)}) AS {name}"
+    for name in DROPPED_VALUES
+)
+
+BACKFILL_DROPPED_FIELDS_SQL = f"""
+SELECT meter_id, tm, {", ".join(f"coalesce(r.{n}, o.{n}) AS {n}" for n in DROPPED_VALUES)},
+    {" + ".join(f"(r.{n} IS NULL AND o.{n} IS NOT NULL)::INT" for n in DROPPED_VALUES)} AS filled
+FROM meter_readings r JOIN (
+    SELECT meter_id, tm, {_OFFERS_SQL} FROM {sql.DECODED_POLLS} WHERE http_status = 200 GROUP BY ALL
+) o USING (meter_id, tm)
+WHERE filled > 0
+"""
+
+
+def backfill_dropped_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that gain water, side-input or stamp values from the captured responses."""
+    table = working_copy(load_readings(spark, data_dir))
+    gains = upkeep.backfill(load(spark, data_dir, "meter_polls"), table)
+    return gains.select(*READING_KEY, *DROPPED_VALUES, "filled")
+
+
+INGEST_WITH_UPKEEP_STREAM_SQL = f"""
+SELECT meter_id, {sql.period("day")}::DATE AS day, count(*) AS readings, count(*) AS ids,
+    min(tm) AS first_tm, max(tm) AS last_tm
+FROM (SELECT meter_id, tm FROM replica_readings UNION SELECT meter_id, tm FROM meter_readings
+      UNION SELECT meter_id, tm FROM {sql.KEPT_POLLS})
+WHERE tm IS NOT NULL GROUP BY ALL
+"""
+
+
+def ingest_with_upkeep_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replica's readings and ids per day after ingest, sync and compaction ran side by side."""
+    table = working_copy(load_replica(spark, data_dir))
+    primary, checkpoint = load_readings(spark, data_dir), workspace(spark, "checkpoint")
+    with scratch_folder(spark) as landing:
+        land(load(spark, data_dir, "meter_polls"), landing)
+        return operate(table, landing, primary, checkpoint, "parquet")

@@ -39,14 +39,17 @@ VALUE_TYPES: dict[str, DataType] = {
 READING_KEY = ("meter_id", "tm")
 VALUES = tuple(VALUE_TYPES)
 INGESTED_VALUES = ("net", "pwr", "p1", "p2", "n1", "n2", "gas")
+DROPPED_VALUES = tuple(name for name in VALUES if name not in INGESTED_VALUES)
 IMPORT_REGISTERS = ("p1", "p2")
 EXPORT_REGISTERS = ("n1", "n2")
 REGISTERS = IMPORT_REGISTERS + EXPORT_REGISTERS
 COUNTERS = ("net", *REGISTERS)
 
-# Columns that each copy of the readings fills by itself, and that are never copied across.
-GENERATED = ("id", "uid", "seq", "loaded_at")
+# Columns that each stored copy of the readings fills by itself, and that are not copied across.
+OWN_KEYS = ("id", "uid", "seq")
+GENERATED = (*OWN_KEYS, "loaded_at")
 
+BARE_READINGS = _struct(meter_id=_LONG, tm=_INSTANT, **VALUE_TYPES)
 READINGS = _struct(meter_id=_LONG, tm=_INSTANT, **VALUE_TYPES, loaded_at=_INSTANT, id=_LONG)
 KEYED_READINGS = _struct(
     id=_LONG, uid=_TEXT, meter_id=_LONG, tm=_INSTANT, **VALUE_TYPES, loaded_at=_INSTANT

@@ -1,24 +1,26 @@
 """A readings table in a relational database, reached over JDBC."""
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wattledger.functions.periods import EPOCH, HOUR, micros
+from wattledger.functions.periods import DAY, EPOCH, HOUR, aware, micros
+from wattledger.sources.table import Batch
 
 # JDBC's calendar lacks the ten days that the Gregorian reform skipped.
 SKIPPED_DAYS = "tm >= TIMESTAMP '1582-10-05 00:00:00Z' AND tm < TIMESTAMP '1582-10-15 00:00:00Z'"
 
-_HOUR_OF_MICROS = f'"tm" / {micros(HOUR)}'
-_HOUR_OF_TIMESTAMP = 'CAST("tm" AS DATE), {fn HOUR("tm")}'
 _DATABASE_CLOSED = "08006"
+# The states in which Derby, PostgreSQL and most others report an unknown table.
+_NO_SUCH_TABLE = ("42X05", "42P01", "42S02")
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,33 @@ class DatabaseTable:
     time_as_micros: bool = False
     meter_id: int | None = None
     staged: bool = True
+    time_column: str = "tm"
+
+    @property
+    def columns(self) -> list[str]:
+        """The table's columns, with `meter_id` also if the table serves one meter."""
+        return self._read(["1 = 0"]).columns
+
+    def generated_columns(self) -> set[str]:
+        """The columns that the database fills itself, from a sequence or by an expression."""
+        with self._connect() as connection:
+            catalog, generated = connection.getMetaData(), set()
+            fold = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
+            parts = [p.strip('"') if p.startswith('"') else fold(p) for p in self.name.split(".")]
+            schema, table = [connection.getSchema(), *parts][-2:]
+            found = catalog.getColumns(None, schema, table, None)
+            while found.next():
+                marks = found.getString("IS_AUTOINCREMENT"), found.getString("IS_GENERATEDCOLUMN")
+                if "YES" in marks and found.getString("TABLE_NAME") == table:
+                    generated.add(found.getString("COLUMN_NAME"))
+            return generated
+
+    def meters(self) -> DataFrame:
+        """Each meter once. The database lists them, so no reading has to travel."""
+        if self.meter_id is not None:
+            return self.spark.range(1).select(F.lit(self.meter_id).cast("bigint").alias("meter_id"))
+        listed = f'(SELECT DISTINCT "meter_id" FROM {self.name}) meters'
+        return self.spark.read.jdbc(self.url, listed, properties=self._options())
 
     def own_rows(self, readings: DataFrame) -> DataFrame:
         """The readings that belong in this table: all of them, unless it serves one meter."""
@@ -51,70 +80,134 @@ class DatabaseTable:
             return readings
         return readings.where(F.col("meter_id") == self.meter_id)
 
-    def append(self, readings: DataFrame) -> None:
-        """Create the table if it is absent and add the rows by column name."""
-        if self.meter_id is not None:
-            readings = self.own_rows(readings).drop("meter_id")
-        if self.time_as_micros:
-            readings = readings.withColumn("tm", F.unix_micros("tm"))
-        elif not readings.where(SKIPPED_DAYS).isEmpty():
-            raise ValueError("a timestamp would shift times in October 1582; set time_as_micros")
-        shares = readings.repartition(self.connections)
-        if self.staged:
-            shares.limit(0).write.jdbc(self.url, self.name, "append", self._options())
-            self._insert_through_staging(shares)
-        else:
-            shares.write.jdbc(self.url, self.name, "append", self._options())
+    def create(self, schema: StructType) -> "DatabaseTable":
+        """Create the table without rows if it is absent. An existing one is left as it is."""
+        if self._has_rows(self.name, "1 = 0") is None:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            self._write(self._as_stored(self.spark.range(0).select(*nulls)), self.name, "append")
+        return self
+
+    def append(self, readings: DataFrame, batch: Batch | None = None) -> None:
+        """Create the table if it is absent and add the rows by column name.
 
-    def read(self) -> DataFrame:
-        """The whole table, in time ranges that hold about equally many rows."""
-        rows = self.spark.read.jdbc(
-            self.url, self.name, predicates=self._time_ranges(), properties=self._options()
+        A batch is entered in the table `<name>_batches` in the transaction that adds its rows, so
+        it is applied once however often it comes.
+        """
+        self.create(readings.schema)
+        if batch is None and not self.staged:
+            self._write(self._as_stored(readings), self.name, "append")
+        elif batch is None:
+            self._insert_through_staging(readings, [])
+        else:
+            log, writer = f"{self.name}_batches", uuid.uuid5(uuid.NAMESPACE_OID, batch.writer).hex
+            entry = f"'{writer}:{batch.number}'"
+            applied = self._has_rows(log, f"batch = {entry}")
+            if applied is None:
+                self.execute(f"CREATE TABLE {log} (batch VARCHAR(64) PRIMARY KEY)")
+            if not applied:
+                self._insert_through_staging(readings, [f"INSERT INTO {log} VALUES ({entry})"])
+
+    def replace(self, rows: DataFrame) -> None:
+        """Create the table if it is absent, and exchange all of its rows in one transaction."""
+        self.create(rows.schema)._insert_through_staging(rows, [f"DELETE FROM {self.name}"])
+
+    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """The table, in time ranges that hold about equally many rows.
+
+        Rows more than a day outside the two moments are left out; the day allows for time zones.
+        """
+        bounds = [(">=", since, -DAY), ("<=", until, DAY)]
+        span = " AND ".join(
+            f'"{self.time_column}" {sign} {self._literal(aware(moment) - EPOCH + margin)}'
+            for sign, moment, margin in bounds
+            if moment
         )
+        span = span or "1 = 1"
+        return self._read([f"({part}) AND {span}" for part in self._time_ranges(span)])
+
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with self._connect() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _connect(self) -> closing:
+        java = self.spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+
+    def _has_rows(self, table: str, condition: str) -> bool | None:
+        """Whether any row meets the condition; None if there is no such table."""
+        with self._connect() as connection:
+            try:
+                query = f"SELECT 1 FROM {table} WHERE {condition}"
+                return connection.createStatement().executeQuery(query).next()
+            except Py4JJavaError as refusal:
+                if refusal.java_exception.getSQLState() not in _NO_SUCH_TABLE:
+                    raise
+                return None
+
+    def _read(self, conditions: list[str]) -> DataFrame:
+        options = self._options()
+        rows = self.spark.read.jdbc(self.url, self.name, predicates=conditions, properties=options)
         if self.time_as_micros:
-            rows = rows.withColumn("tm", F.timestamp_micros("tm"))
+            rows = rows.withColumn(self.time_column, F.timestamp_micros(self.time_column))
         if self.meter_id is not None:
             rows = rows.select(F.lit(self.meter_id).cast("bigint").alias("meter_id"), "*")
         return rows
 
-    def _insert_through_staging(self, shares: DataFrame) -> None:
-        """A task that runs again numbers its rows alike, so its second copy can be told apart."""
-        staging = f"{self.name}_staging_{uuid.uuid4().hex[:12]}"
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        """Rows in the table's own form, in one share per connection."""
+        if self.meter_id is not None:
+            rows = self.own_rows(rows).drop("meter_id")
+        if self.time_as_micros:
+            rows = rows.withColumn(self.time_column, F.unix_micros(self.time_column))
+        elif not rows.select(self.time_column).toDF("tm").where(SKIPPED_DAYS).isEmpty():
+            raise ValueError("a timestamp would shift times in October 1582; set time_as_micros")
+        return rows.repartition(self.connections)
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        # Spark would give text a large-object type, which some databases cannot compare.
+        texts = ", ".join(f"{name} VARCHAR(4000)" for name, kind in rows.dtypes if kind == "string")
+        types = {"createTableColumnTypes": texts} if texts else {}
+        rows.write.jdbc(self.url, table, mode, types | self._options())
+
+    def _insert_through_staging(self, rows: DataFrame, first: Sequence[str]) -> None:
+        """Insert rows after some statements, in one transaction.
+
+        A task that runs again numbers its rows alike, so its second copy can be told apart.
+        """
+        shares, staging = self._as_stored(rows), f"{self.name}_staging_{uuid.uuid4().hex[:12]}"
         columns = ", ".join(f'"{name}"' for name in shares.columns)
         numbered = shares.sortWithinPartitions(*shares.columns).withColumn(
             "staged_row", F.monotonically_increasing_id()
         )
-        numbered.limit(0).write.jdbc(self.url, staging, "error", self._options())
+        self._write(numbered.limit(0), staging, "error")
         try:
-            numbered.write.jdbc(self.url, staging, "append", self._options())
-            self.execute(
-                f"INSERT INTO {self.name} ({columns})"
-                f" SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) once"
-            )
+            self._write(numbered, staging, "append")
+            once = f"SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) once"
+            self.execute(*first, f"INSERT INTO {self.name} ({columns}) {once}")
         finally:
             self.execute(f"DROP TABLE {staging}")
 
-    def execute(self, statement: str) -> None:
-        """Run one statement as a transaction of its own."""
-        java = self.spark.sparkContext._jvm.java
-        properties = java.util.Properties()
-        properties.putAll(dict(self.properties))
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            connection.createStatement().execute(statement)
-        finally:
-            connection.close()
-
-    def _time_ranges(self) -> list[str]:
+    def _time_ranges(self, span: str) -> list[str]:
         """Conditions that cover every row once, null and outlying times included.
 
         Ranges of equal width would leave most rows to one connection, because recent weeks are the
         densest and a reset clock lies decades back. So the database counts its rows per hour.
         """
-        hour = _HOUR_OF_MICROS if self.time_as_micros else _HOUR_OF_TIMESTAMP
+        time = f'"{self.time_column}"'
+        clock_hour = f"CAST({time} AS DATE), {{fn HOUR({time})}}"
+        hour = f"{time} / {micros(HOUR)}" if self.time_as_micros else clock_hour
         histogram = (
-            f'(SELECT MIN("tm") AS earliest, COUNT(*) AS readings FROM {self.name}'
-            f' WHERE "tm" IS NOT NULL GROUP BY {hour}) hours'
+            f"(SELECT MIN({time}) AS earliest, COUNT(*) AS readings FROM {self.name}"
+            f" WHERE {time} IS NOT NULL AND {span} GROUP BY {hour}) hours"
         )
         hours = self.spark.read.jdbc(self.url, histogram, properties=self._options())
         earliest = F.col("earliest") if self.time_as_micros else F.unix_micros("earliest")
@@ -124,8 +217,8 @@ class DatabaseTable:
         cuts = [self._literal(number * HOUR) for number in whole_hours[1:]]
         if not cuts:
             return ["1 = 1"]
-        inner = [f'"tm" >= {start} AND "tm" < {end}' for start, end in pairwise(cuts)]
-        return [f'"tm" < {cuts[0]} OR "tm" IS NULL', *inner, f'"tm" >= {cuts[-1]}']
+        inner = [f"{time} >= {start} AND {time} < {end}" for start, end in pairwise(cuts)]
+        return [f"{time} < {cuts[0]} OR {time} IS NULL", *inner, f"{time} >= {cuts[-1]}"]
 
     def _literal(self, since_epoch: timedelta) -> str:
         if self.time_as_micros:

@@ -1,12 +1,14 @@
 """A data folder: one Parquet file or folder per table, named `<table>.parquet`."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger import schema
 from wattledger.sources.database import DatabaseTable
+from wattledger.sources.folders import Folder
 from wattledger.sources.layout import DEFAULT_GRAIN, readings_layout
 from wattledger.sources.table import Table
 
@@ -45,22 +47,31 @@ def read_table(
     spark: SparkSession, location: str, name: str, database: Mapping | None = None
 ) -> DataFrame:
     """Such a table, or its plain Parquet form, with whatever columns it has."""
-    table = open_table(spark, location, name, database)
-    if isinstance(table, Table) and not table.exists:
-        return spark.read.parquet(path_of(location, name))
-    return table.read()
+    table = _kept_table(spark, location, name, database)
+    return table.read() if table else spark.read.parquet(path_of(location, name))
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema.
+def load(
+    spark: SparkSession,
+    location: str,
+    name: str,
+    database: Mapping | None = None,
+    since: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
+    """As `read_table`, with the declared columns and types.
 
-    A stored table at `<data_dir>/<name>`, as the jobs write it, goes before plain Parquet.
+    Rows outside `since` and `until` may be left out, which spares listing their folders.
     """
-    stored = Table(spark, f"{data_dir.rstrip('/')}/{name}")
-    if not stored.exists:
-        return spark.read.schema(SCHEMAS[name]).parquet(path_of(data_dir, name))
-    absent = [column for column in SCHEMAS[name] if column.name not in stored.columns]
-    return stored.read().withColumns({c.name: F.lit(None).cast(c.dataType) for c in absent})
+    table = _kept_table(spark, location, name, database)
+    if not table:
+        return spark.read.schema(SCHEMAS[name]).parquet(path_of(location, name))
+    rows = table.read(since, until)
+    types = {column.name: column.dataType for column in rows.schema}
+    unfit = [column for column in SCHEMAS[name] if types.get(column.name) != column.dataType]
+    return rows.withColumns(
+        {c.name: F.expr(c.name if c.name in types else "NULL").cast(c.dataType) for c in unfit}
+    )
 
 
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +82,15 @@ def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second copy of the readings."""
     return load(spark, data_dir, "replica_readings")
+
+
+def _kept_table(
+    spark: SparkSession, location: str, name: str, database: Mapping | None
+) -> Table | DatabaseTable | None:
+    """The stored or database table, if any. A folder that also has the plain form is refused."""
+    table = open_table(spark, location, name, database)
+    if isinstance(table, DatabaseTable):
+        return table
+    if table.exists and Folder(spark, location).has(f"{name}.parquet"):
+        raise ValueError(f"{location} holds both {name} and {name}.parquet; keep one of them there")
+    return table if table.exists else None

@@ -5,9 +5,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+_PUBLISHING = Lock()
+
 
 class Folder:
     """A folder seen through the Hadoop file system and credentials of a Spark session."""
@@ -50,12 +53,13 @@ class Folder:
     def publish_text(self, name: str, text: str) -> None:
         """Make a new small file appear whole, and fail if it exists.
 
-        Where a rename may overwrite, as on a local disk, two calls in the same instant can race.
+        Where a rename may overwrite, as on a local disk, two processes can race in that instant.
         """
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         self.write_bytes(draft, text.encode())
-        if self.has(name) or not self._files.rename(self._inside(draft), self._inside(name)):
-            raise FileExistsError(f"{self._root}/{name} was written by someone else")
+        with _PUBLISHING:
+            if self.has(name) or not self._files.rename(self._inside(draft), self._inside(name)):
+                raise FileExistsError(f"{self._root}/{name} was written by someone else")
 
     @contextmanager
     def scratch(self) -> Iterator[str]:

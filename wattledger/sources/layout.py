@@ -75,7 +75,7 @@ def readings_layout(grain: str = DEFAULT_GRAIN) -> Layout:
 
 def folder_grain_for(readings: DataFrame) -> str:
     """The finest folders that several years of these readings would still fill with large files."""
-    size = _estimated_bytes(readings)
+    size = estimated_bytes(readings)
     if size is None:
         return DEFAULT_GRAIN
     return next(grain for grain, least in LEAST_BYTES.items() if size >= least)
@@ -83,11 +83,12 @@ def folder_grain_for(readings: DataFrame) -> str:
 
 def keyed_layout(rows: DataFrame, key: str) -> Layout:
     """Folders by the hash of a key, as many as these rows fill with one large file each."""
-    size = _estimated_bytes(rows)
+    size = estimated_bytes(rows)
     buckets = DEFAULT_BUCKETS if size is None else min(1 + size // BUCKET_BYTES, MAX_BUCKETS)
     return Layout(key, buckets=buckets, order=(key,))
 
 
-def _estimated_bytes(rows: DataFrame) -> int | None:
+def estimated_bytes(rows: DataFrame) -> int | None:
+    """The size that Spark expects some rows to have, without running anything."""
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return size if size < _UNKNOWN_SIZE else None

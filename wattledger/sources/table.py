@@ -11,13 +11,14 @@ Nothing is changed or removed once written, so a job may read the table that it
 """
 
 import uuid
-from collections.abc import Collection, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterable
 from dataclasses import replace
+from datetime import datetime
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from wattledger.sources.folders import Folder
 from wattledger.sources.layout import Layout
@@ -34,7 +35,8 @@ class Batch(NamedTuple):
 class Table:
     """A stored table, at the version that this object opened or wrote last.
 
-    If someone else has written in the meantime, a write fails rather than undo their work.
+    Appends and rewrites of some folders take effect on top of what others have written meanwhile.
+    A write that would undo their work raises `FileExistsError` instead.
     `layout` applies if the table is created; an existing one keeps its own.
     """
 
@@ -67,57 +69,102 @@ class Table:
         """Whether this batch, or a later one of its writer, is part of the table."""
         return batch is not None and self.version.batches.get(batch.writer, -1) >= batch.number
 
-    def read(self) -> DataFrame:
-        """All rows, with the partition column at the end so that filters can prune by it."""
-        return self._scan(self.version, self.version.folders)
+    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """All rows, with the partition column at the end so that filters can prune by it.
+
+        In a layout by time, folders wholly outside the two moments are not even listed.
+        """
+        span = (since, until) if self.version.layout.grain else ()
+        return self._scan(self.version.folders_of(self.version.partitions(*span)))
 
     def rows(self, partitions: Iterable | None = None) -> DataFrame:
         """The table's own columns, of all rows or of those in some partitions."""
         version = self.version
         folders = version.folders if partitions is None else version.folders_of(partitions)
-        return self._scan(version, folders).drop(version.layout.partition_column)
+        return self.rows_in(folders)
+
+    def rows_in(self, folders: Collection[str]) -> DataFrame:
+        """The table's own columns, of the rows in some current, staged or earlier folders."""
+        return self._scan(folders).drop(self.version.layout.partition_column)
 
     def appended_since(self, earlier: Version) -> DataFrame | None:
         """The rows that were added after a version, or None if any rows were replaced."""
         then, now = set(earlier.folders), set(self.version.folders)
-        return self._scan(self.version, now - then) if then <= now else None
+        return self._scan(now - then) if then <= now else None
 
     def create(self, schema: StructType) -> "Table":
         """Create the table without rows if it is absent. An existing one is left as it is."""
         if not self.exists:
-            self._publish(self._next_version(schema))
+            self._publish(self._reshaped(schema))
         return self
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, **measures: Column) -> None:
-        """Add rows by column name. Missing columns become null; an unknown one is an error.
+    def add_column(self, name: str, kind: str, derived_as: str | None = None) -> None:
+        """Add a column without touching any row. Adding the same one again changes nothing.
 
-        `measures` are aggregates over the rows as written. They become the new version's notes.
+        It is null in the rows so far, or in all rows equal to the SQL expression `derived_as`.
         """
-        if self.has_applied(batch):
+        schema, wanted = self._schema_of(self.version), DataType.fromDDL(kind)
+        if name in schema.names:
+            if (schema[name].dataType, self.version.derived.get(name)) != (wanted, derived_as):
+                raise ValueError(f"the table has a different column {name} already")
             return
-        version = self._write(rows, self._next_version(None if self.exists else rows.schema, batch))
+        # An expression that does not fit the table must fail here, not in every later read.
+        self.rows_in([]).selectExpr(f"CAST({derived_as or 'NULL'} AS {kind})")
+        derived = self.version.derived | ({name: derived_as} if derived_as else {})
+        self._publish(replace(self._reshaped(schema.add(name, wanted)), derived=derived))
+
+    def append(self, rows: DataFrame, batch: Batch | None = None, **measures: Column) -> list[str]:
+        """Add rows by column name, and return their folders.
+
+        Missing columns become null; an unknown one is an error. `measures` are aggregates over the
+        rows as written, which become notes.
+        """
+        if self.has_applied(batch):
+            return []
+        added, notes = self.create(rows.schema).stage(rows), {}
         if measures:
-            added = self._scan(version, set(version.folders) - set(self.version.folders))
-            notes = added.agg(*(measure.alias(name) for name, measure in measures.items())).first()
-            version = replace(version, notes=notes.asDict())
-        self._publish(version)
+            named = (measure.alias(name) for name, measure in measures.items())
+            notes = self.rows_in(added).agg(*named).first().asDict()
+        self.commit(added, batch=batch, **notes)
+        return added
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
-        """Replace all rows, and the columns with them."""
+        """Replace all rows, and the columns with them, unless anyone else has written."""
         if not self.has_applied(batch):
-            emptied = replace(self._next_version(rows.schema, batch), folders=[], notes=notes)
-            self._publish(self._write(rows, emptied))
+            version = self._reshaped(rows.schema)
+            self._publish(version, self._write(rows, version), version.folders, batch, notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, **notes: Any) -> None:
-        """Replace the content of some partitions, also of those for which there are no rows."""
-        self._publish(self._write(rows, replace(self._without(partitions), notes=notes)))
-
-    @contextmanager
-    def replacing(self, rows: DataFrame, partitions: Collection) -> Iterator[DataFrame]:
-        """As `replace_partitions`, but only if a block that gets the rows as written succeeds."""
-        version = self._write(rows, self._without(partitions))
-        yield self._scan(version, version.folders_of(partitions))
-        self._publish(version)
+        """Replace some partitions, also those that get no rows, unless anyone else has written."""
+        removed = self.version.folders_of(partitions)
+        self._publish(self.version, self.stage(rows), removed, notes=notes)
+
+    def stage(self, rows: DataFrame) -> list[str]:
+        """Write rows to new folders, which are no part of the table until they are committed."""
+        return self._write(rows, self.version)
+
+    def commit(
+        self,
+        added: Collection[str] = (),
+        removed: Collection[str] = (),
+        batch: Batch | None = None,
+        **notes: Any,
+    ) -> None:
+        """Add and remove folders in one step, on top of whatever others have written.
+
+        This fails if they have changed the columns, one of these notes or a removed folder.
+        """
+        base = self.version
+        notes = {name: value for name, value in notes.items() if base.notes.get(name) != value}
+        while not self.has_applied(batch):
+            try:
+                return self._publish(self.version, added, removed, batch, notes)
+            except FileExistsError:
+                newest = self.reopened().version
+                renoted = any(newest.notes.get(name) != base.notes.get(name) for name in notes)
+                if renoted or newest.schema != base.schema or set(removed) - set(newest.folders):
+                    raise
+                self.version = newest
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """The folders that only older versions list, for a retention job to clear."""
@@ -133,39 +180,50 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return StructType.fromJson(version.schema)
 
-    def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
-        layout = version.layout
-        schema = self._schema_of(version).add(layout.partition_column, layout.partition_type)
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        layout = self.version.layout
+        schema = self._schema_of(self.version).add(layout.partition_column, layout.partition_type)
         if not folders:
             return _by_name(self.spark.range(0).drop("id").limit(0), schema)
         reader = self.spark.read.schema(schema.add("write", "string")).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in sorted(folders))).drop("write")
-
-    def _next_version(self, schema: StructType | None, batch: Batch | None = None) -> Version:
-        """The version after this one with the same folders, and with a new schema if given."""
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in sorted(folders))).drop("write")
+        for name, expression in self.version.derived.items():
+            rows = rows.withColumn(name, F.expr(expression).cast(schema[name].dataType))
+        return rows
+
+    def _reshaped(self, schema: StructType) -> Version:
+        """This version with other columns. A new table must not cover up anyone's files."""
+        version, plain_form = self.version, f"{self.path.rpartition('/')[2]}.parquet"
         if not self.exists and any(not name.startswith("write=") for name in self._folder.names()):
             raise FileExistsError(f"{self.path} holds files that are not part of a table")
-        version = replace(self.version, number=self.version.number + 1, notes={})
-        if schema is not None:
-            own = [column for column in schema if column.name != version.layout.partition_column]
-            version = replace(version, schema=StructType(own).jsonValue())
-        if batch is not None:
-            version = replace(version, batches=version.batches | {batch.writer: batch.number})
-        return version
-
-    def _without(self, partitions: Iterable) -> Version:
-        kept = set(self.version.folders) - set(self.version.folders_of(partitions))
-        return replace(self._next_version(None), folders=sorted(kept))
-
-    def _write(self, rows: DataFrame, version: Version) -> Version:
-        """Write rows to a new subfolder, and add that to a version that is not yet published."""
+        if not self.exists and self._folder.has(f"../{plain_form}"):
+            raise FileExistsError(f"{self.path} would hide {plain_form}; copy that to a new folder")
+        own = StructType([c for c in schema if c.name != version.layout.partition_column])
+        derived = {name: sql for name, sql in version.derived.items() if name in own.names}
+        return replace(version, schema=own.jsonValue(), derived=derived)
+
+    def _write(self, rows: DataFrame, version: Version) -> list[str]:
         partition, write = version.layout.partition_column, f"write={uuid.uuid4().hex}"
         rows = version.layout.arrange(_by_name(rows.drop(partition), self._schema_of(version)))
         rows.write.partitionBy(partition).parquet(f"{self.path}/{write}")
-        written = [f"{write}/{name}" for name in self._folder.names(write)]
-        return replace(version, folders=version.folders + written)
-
-    def _publish(self, version: Version) -> None:
+        return [f"{write}/{name}" for name in self._folder.names(write)]
+
+    def _publish(
+        self,
+        base: Version,
+        added: Collection[str] = (),
+        removed: Collection[str] = (),
+        batch: Batch | None = None,
+        notes: dict[str, Any] | None = None,
+    ) -> None:
+        gone = set(removed)
+        version = replace(
+            base,
+            number=base.number + 1,
+            folders=[*(folder for folder in base.folders if folder not in gone), *added],
+            batches=base.batches | ({batch.writer: batch.number} if batch else {}),
+            notes=base.notes | (notes or {}),
+        )
         save_version(self._folder, version)
         self.version = version
 

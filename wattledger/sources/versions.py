@@ -10,14 +10,15 @@ from wattledger.functions.periods import UTC_DAYS, Calendar
 from wattledger.sources.folders import Folder
 from wattledger.sources.layout import Layout
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Version:
     """One state of a table. Number 0 is that of a table that does not exist yet.
 
-    `batches` holds each writer's last batch, and `notes` what the job left for its next run.
+    `batches` holds each writer's last batch, and `derived` the SQL of the columns that are not
+    stored. `notes` is what jobs leave for their next run; a note stays until a job changes it.
     """
 
     number: int
@@ -26,6 +27,7 @@ class Version:
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    derived: dict[str, str] = field(default_factory=dict)
 
     def partitions(self, since: datetime | None = None, until: datetime | None = None) -> set[str]:
         """The partitions that have rows; in a layout by time, only those between two moments."""
@@ -38,13 +40,16 @@ class Version:
 
     def folders_of(self, partitions: Iterable) -> list[str]:
         """The folders that hold some partitions."""
-        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        wanted = {NULL_PARTITION if value is None else str(value) for value in partitions}
         return [folder for folder in self.folders if _partition_of(folder) in wanted]
 
+    def changed_since(self, earlier: "Version") -> set[str]:
+        """The partitions whose folders differ from those of an earlier version."""
+        return {_partition_of(folder) for folder in set(self.folders) ^ set(earlier.folders)}
+
     def first_change(self, earlier: "Version") -> datetime | None:
         """The start of the first period whose folders differ from those of an earlier version."""
-        changed = {_partition_of(folder) for folder in set(self.folders) ^ set(earlier.folders)}
-        periods = changed - {_NULL_PARTITION}
+        periods = self.changed_since(earlier) - {NULL_PARTITION}
         if not (self.layout.grain and periods):
             return None
         return UTC_DAYS.start(date.fromisoformat(min(periods)))

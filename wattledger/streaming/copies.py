@@ -1,26 +1,51 @@
-"""Two copies of the readings as streams: continuous sync, and how far the replica lags.
+"""Two copies of the readings as streams: copying, continuous sync, and the replica's lag.
 
 A match may be years old, so what has been seen is as large as the readings themselves. It is
-therefore looked up in stored tables, on the days that a batch touches, not held in a state store.
+therefore looked up in stored tables, by the times of each batch, and not held in a state store.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.functions.periods import HOUR, elapsed_seconds, micros
 from wattledger.jobs.readings import insert_readings
-from wattledger.jobs.updates import on_days_of, upsert
+from wattledger.jobs.updates import upsert, with_keys_of
 from wattledger.operators.copies import insertable, missing_rows
 from wattledger.operators.ranges import timed
-from wattledger.schema import INGESTED_VALUES, READING_KEY
+from wattledger.schema import INGESTED_VALUES, OWN_KEYS, READING_KEY
 from wattledger.session import in_parallel
 from wattledger.sources.layout import DEFAULT_GRAIN, readings_layout
 from wattledger.sources.table import Batch, Table
 from wattledger.streaming.runner import for_each_batch
 
+# This bounds the list of file names that a batch collects. Further files wait for the next batch.
+FILES_PER_BATCH = 10_000
+
+_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def start_copy(
+    spark: SparkSession, source: str, target: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Append every row of the Parquet files that land in `source` to the table at `target`, once.
+
+    Each batch is read with the columns that its own files have, as a fixed schema would silently
+    drop one that the publisher has gained. The stream halts at a column that the table lacks, and
+    names it. After `Table.add_column` it resumes with the same batch.
+    """
+
+    def append(files: DataFrame, batch: Batch) -> None:
+        paths = [path for (path,) in files.collect()]
+        rows = spark.read.option("mergeSchema", True).parquet(*paths)
+        Table(spark, target, readings_layout()).append(rows, batch)
+
+    listing = spark.readStream.format("binaryFile").schema(_FILE)
+    landed = listing.option("maxFilesPerTrigger", FILES_PER_BATCH).load(source).select("path")
+    return for_each_batch(landed, append, checkpoint, every)
+
 
 def start_sync(
     readings: DataFrame, target: str, checkpoint: str, every: str | None = None
@@ -33,11 +58,11 @@ def start_sync(
 
     def append_missing(arrived: DataFrame, _: Batch) -> None:
         table = Table(readings.sparkSession, target)
-        held = on_days_of(arrived, table)
+        held = with_keys_of(timed(arrived), table, READING_KEY)
         missing = missing_rows(arrived, held, prefer=("loaded_at", *INGESTED_VALUES))
         insert_readings(table, missing.drop("loaded_at"))
 
-    copied = insertable(readings, keep=["loaded_at"])
+    copied = insertable(readings, OWN_KEYS)
     return for_each_batch(copied, append_missing, checkpoint, every)
 
 
@@ -67,7 +92,7 @@ def start_lag_watch(
 
     def judge(arrived: DataFrame, batch: Batch) -> None:
         lags = (
-            on_days_of(arrived, log)
+            with_keys_of(arrived, log, READING_KEY)
             .withColumn("in_batch", F.lit(False))
             .unionByName(arrived.withColumn("in_batch", F.lit(True)))
             .groupBy(*READING_KEY)

@@ -1,8 +1,12 @@
 """Keeping any table with the key `id` current from a stream of changes that carry its columns.
 
-A table holds the winning version of each id, deletes included. Applying a batch means picking
-the winner again, so changes may come late, twice or out of order, and a late one cannot bring a
-deleted record back. Read such a table through `live_records`.
+A table holds the winning version of each id, deletes included, so changes may come late, twice or
+out of order, and a late one cannot bring a deleted record back.
+
+Even a small batch touches every bucket of a large table. Its winners are therefore appended to the
+table's journal, `<path>_journal`, and `live_records` picks among table and journal when it reads.
+The journal is folded in once it has grown to a fair share of the table, which keeps the cost of
+the rewrite in proportion to the changes.
 """
 
 from collections.abc import Sequence
@@ -15,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.jobs.updates import merge_into
 from wattledger.operators.groups import greatest_row
 from wattledger.operators.records import DELETE, local_writes, snapshot_events
-from wattledger.session import cached, in_parallel
-from wattledger.sources.layout import keyed_layout
+from wattledger.session import in_parallel
+from wattledger.sources.layout import Layout, estimated_bytes, keyed_layout
 from wattledger.sources.table import Batch, Table
 from wattledger.streaming.runner import for_each_batch
 
@@ -24,10 +28,24 @@ from wattledger.streaming.runner import for_each_batch
 _LOG_ORDER = ("change_seq",)
 _LAST_UPDATE = ("updated_at", "change_seq", "precedence")
 
+# The journal is tidied after so many batches, and folded in from this share of the table's size.
+TIDY_EVERY, FOLD_SHARE = 16, 0.25
+
+
+def journal_of(spark: SparkSession, path: str) -> Table:
+    """The versions that have not been folded into the replicated table at `path` yet."""
+    return Table(spark, f"{path.rstrip('/')}_journal", Layout(order=("id",)))
+
 
 def live_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of a replicated table that have not been deleted."""
-    versions = Table(spark, path).rows()
+    # Opened in this order, a fold in between shows its changes twice instead of not at all.
+    recent, stored = journal_of(spark, path).rows(), Table(spark, path).rows()
+    order = _LAST_UPDATE if "precedence" in stored.columns else _LOG_ORDER
+    changed = recent.select("id")
+    contested = stored.join(changed, "id", "left_semi").unionByName(recent)
+    untouched = stored.join(changed, "id", "left_anti")
+    versions = untouched.unionByName(greatest_row(contested, ["id"], order))
     return versions.where(F.col("op") != DELETE).drop("op", "change_seq", "precedence")
 
 
@@ -46,6 +64,7 @@ def subscribe(
     """
     table = Table(changes.sparkSession, target, keyed_layout(publisher, "id"))
     snapshot = snapshot_events(publisher)
+    journal_of(table.spark, target).create(snapshot.schema)
     if copy_first and not table.exists:
         table.replace(snapshot)
     table.create(snapshot.schema)
@@ -71,15 +90,34 @@ def replicate_between(
         for position, (rows, _) in enumerate(nodes)
     ]
     exchanged = greatest_row(reduce(DataFrame.union, starting_rows), ["id"], _LAST_UPDATE)
+    for table in tables:
+        journal_of(spark, table.path).create(exchanged.schema)
     absent = [table for table in tables if not table.exists]
     in_parallel(spark, *(partial(table.replace, exchanged) for table in absent))
     events = local_writes(changes).withColumn("precedence", F.lit(0)).select(*exchanged.columns)
     return for_each_batch(events, partial(_apply, tables, _LAST_UPDATE), checkpoint, every)
 
 
-def _apply(tables: Sequence[Table], order: Sequence[str], events: DataFrame, _: Batch) -> None:
-    def winners(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return greatest_row(stored.unionByName(new), ["id"], order)
+def _apply(tables: Sequence[Table], order: Sequence[str], events: DataFrame, batch: Batch) -> None:
+    def record(table: Table) -> None:
+        journal = journal_of(table.spark, table.path)
+        journal.append(greatest_row(events, ["id"], order), batch)
+        _tidy(table, journal, order, batch.number + 1)
+
+    in_parallel(tables[0].spark, *(partial(record, table) for table in tables))
+
+
+def _tidy(table: Table, journal: Table, order: Sequence[str], batches: int) -> None:
+    """Now and then fold the journal in, or merge its newest folders as a counter carries digits."""
+
+    def winners(*parts: DataFrame) -> DataFrame:
+        return greatest_row(reduce(DataFrame.unionByName, parts), ["id"], order)
 
-    with cached(greatest_row(events, ["id"], order)) as latest:
-        in_parallel(tables[0].spark, *(partial(merge_into, t, latest, winners) for t in tables))
+    while batches % TIDY_EVERY == 0 and (folders := journal.version.folders):
+        if estimated_bytes(journal.rows()) >= FOLD_SHARE * estimated_bytes(table.rows()):
+            merge_into(table, journal.rows(), winners)
+            journal.commit(removed=folders)
+        else:
+            newest = folders[-TIDY_EVERY:]
+            journal.commit(journal.stage(winners(journal.rows_in(newest))), newest)
+        batches //= TIDY_EVERY
