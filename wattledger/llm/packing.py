@@ -8,9 +8,10 @@ Token ids are held as little-endian unsigned 32-bit integers, as data loaders re
 """
 
 import os
+import re
 import struct
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -28,7 +29,8 @@ ID_BYTES = 4
 # A sequence id holds, from the top: its bucket, its lane in that, and its place in the lane.
 _LANE_BITS, _PLACE_BITS = 18, 38
 _CACHED_WORDS = 650_000
-_PROBE = "It's  a\tprobe,\n\nof 12 words: café (x) \r\n"
+_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,:;!?)#$%&*]*)")
+_PROBE = "It's  A\tprobe,\n\nOF 12 Words: café (x) Unheardofly?! e.g. &c; so) end... \r\n"
 
 
 def pack(
@@ -114,27 +116,41 @@ def _in_buckets(pieces: DataFrame) -> DataFrame:
 def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to their packed ids.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. It is asked
-    only about words that this worker has not seen, which is several times faster.
+    A tokenizer that drops white space gives a word the same ids wherever it stands, so it is asked
+    only about words that this worker has not seen. If all it does to a plain word is lower-case it
+    and split off the punctuation, such a word goes straight to its model. Each shortcut is taken
+    only if it reproduces the library on a probe; together they are five times faster.
     """
     # Spark runs a worker on every core already.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    merge = tokenizer.model.tokenize
 
-    def ids_of(strings: list[str]) -> list[list[int]]:
+    def by_library(strings: list[str]) -> list[list[int]]:
         return [each.ids for each in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
-    cache = TokenCache(ids_of, _CACHED_WORDS)
+    def by_model(words: list[str]) -> Iterator[list[int]]:
+        matches = list(map(_PLAIN_WORD.fullmatch, words))
+        others = iter(by_library([word for word, plain in zip(words, matches) if not plain]))
+        for plain in matches:
+            tokens = plain and merge(plain[1].lower()) + merge(plain[2])
+            yield [token.id for token in tokens] if plain else next(others)
 
-    def whole(strings: pa.Array) -> pa.Array:
+    def whole(cache: TokenCache, strings: pa.Array) -> pa.Array:
         return pa.array(cache.packed(strings.to_numpy(zero_copy_only=False).tolist()), pa.binary())
 
-    def word_by_word(texts: pa.Array) -> pa.Array:
+    def word_by_word(cache: TokenCache, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        ids = whole(words.distinct).take(words.indices)
+        ids = whole(cache, words.distinct).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
-    probe = pa.array([_PROBE])
-    return word_by_word if word_by_word(probe) == whole(probe) else whole
+    exact = partial(whole, TokenCache(by_library, 0))
+    added = tokenizer.get_added_tokens_decoder().values()
+    probe = pa.array([_PROBE, *(f"a{token.content}" for token in added)])
+    for encode in (by_model, by_library):
+        shortcut = partial(word_by_word, TokenCache(encode, _CACHED_WORDS))
+        if shortcut(probe) == exact(probe):
+            return shortcut
+    return exact
