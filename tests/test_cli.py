@@ -4,6 +4,8 @@ import pytest
 
 from tests.rows import frame, polls, readings, values
 from wattledger.cli import main
+from wattledger.functions.periods import UTC_MONTHS
+from wattledger.jobs.summaries import StoredSummary
 from wattledger.schema import CHANGES, RECORDS
 from wattledger.sources.database import DatabaseTable, embedded_database
 from wattledger.sources.landing import land
@@ -108,7 +110,8 @@ def test_streams(spark, tmp_path, run):
     run("follow meter-state ~/landing ~/state --checkpoint ~/c1")
     assert values(Table(spark, f"{tmp_path}/state").read(), "pwr") == [(2,)]
     run("summary follow month ~/landing ~/months --checkpoint ~/c2")
-    assert values(Table(spark, f"{tmp_path}/months").read(), "month") == [("2024-01-01",)]
+    months = StoredSummary(spark, f"{tmp_path}/months", UTC_MONTHS)
+    assert (values(months.read(), "month"), values(months.meters())) == ([("2024-01-01",)], [(1,)])
 
     land(frame(spark, RECORDS, "id", (1,), (2,)), f"{tmp_path}/records")
     land(frame(spark, CHANGES, "change_seq node_name op id", (1, "a", "D", 1)), f"{tmp_path}/log")

@@ -1,9 +1,11 @@
 """Stored tables: what a write changes, what it leaves, and what a stop does to it."""
 
 from datetime import date
+from importlib import import_module
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from wattledger.schema import ORDERS, READINGS
 from wattledger.sources.folders import scratch_folder, shared_folder
 from wattledger.sources.layout import folder_grain_for, readings_layout
 from wattledger.sources.table import Batch, Table, store
+from wattledger.workers import BATCH_BYTES, prepare_workers
 
 
 @pytest.fixture
@@ -164,3 +167,14 @@ def test_a_cluster_must_name_its_shared_folder():
     assert Path(shared_folder(session("local[2]"))).is_dir()
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn"))
+
+
+def test_workers_get_the_library_and_bounded_batches(spark):
+    prepare_workers(spark)
+
+    def location(_):
+        return [pa.record_batch({"file": [import_module("wattledger").__file__]})]
+
+    assert spark.range(1).mapInArrow(location, "file string").first().file.endswith("__init__.py")
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == str(BATCH_BYTES)
+    assert any(name.endswith(".zip") for name in spark.sparkContext.listFiles)
