@@ -9,8 +9,9 @@ Texts are compressed block by block. In one piece a long text would soon refer t
 the dictionary, and only its beginning would count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ DICTIONARY_BYTES = 16 * 1024
 LEVEL = 1
 # One labelled text in so many is kept from the dictionaries, to calibrate on.
 CALIBRATION_STRIDE = 3
+# A run of so many words is boilerplate if so many excerpts have it.
+PHRASE_WORDS, BOILERPLATE_EXCERPTS = 6, 3
 
 
 @dataclass(frozen=True)
@@ -66,10 +69,8 @@ def train_quality(
     kinds occur, the model gives every text the smoothed share of good ones.
     """
     prepare_workers(documents.sparkSession)
-    good, bad = (
-        sample_ids(labels.where(F.col(label).cast("int") == mark), id_column, max_per_label)
-        for mark in (1, 0)
-    )
+    marked = [labels.where(F.col(label).cast("int") == mark) for mark in (1, 0)]
+    good, bad = (sample_ids(rows, id_column, max_per_label) for rows in marked)
     sample = texts_of(documents, good, bad, id_column, text).where("text != ''")
     # Copies of one text count once, or calibration would meet what the dictionaries have seen.
     keyed = sample.selectExpr("label", "xxhash64(text) AS key", "binary(text) AS text").distinct()
@@ -83,14 +84,17 @@ def train_quality(
             return QualityModel(b"", b"", (0, 0, np.log(odds)))
 
         held = {row.key for kind in kinds for row in kind[::CALIBRATION_STRIDE]}
-        excerpts = [
+        excerpts = _without_boilerplate(
             [bytes(row.excerpt) for row in kind if row.key not in held or len(kind) == 1]
             for kind in kinds
-        ]
+        )
         # The larger of two unequal dictionaries would win on every text.
         size = min(DICTIONARY_BYTES, *(sum(map(len, kind)) for kind in excerpts))
         model = QualityModel(*(_dictionary(kind, size) for kind in excerpts))
-        return _calibrated(model, examples.where(f"key IN ({', '.join(map(str, held))})"))
+        # The sample thins the commoner kind more, which the probabilities must not reflect.
+        good_step, bad_step = (max(rows.count() / max_per_label, 1) for rows in marked)
+        calibration = examples.where(f"key IN ({', '.join(map(str, held))})")
+        return _calibrated(model, calibration, good_step / bad_step)
 
 
 def with_quality(documents: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
@@ -128,13 +132,35 @@ def platt_scaling(inputs: np.ndarray, is_good: np.ndarray) -> tuple[float, ...]:
     return tuple(line.tolist())
 
 
-def _calibrated(model: QualityModel, examples: DataFrame) -> QualityModel:
+def _calibrated(model: QualityModel, examples: DataFrame, odds_factor: float) -> QualityModel:
     @F.arrow_udf("array<double>")
     def evidence(texts: pa.Array) -> pa.Array:
         return pa.array(model.evidence(texts.to_pylist()).tolist(), pa.list_(pa.float64()))
 
     inputs, labels = zip(*sorted(examples.select(evidence("text"), "label").collect()))
-    return replace(model, weights=platt_scaling(np.array(inputs), np.array(labels)))
+    *slopes, intercept = platt_scaling(np.array(inputs), np.array(labels))
+    return replace(model, weights=(*slopes, intercept + np.log(odds_factor)))
+
+
+def _without_boilerplate(kinds: Iterable[list[bytes]]) -> list[list[bytes]]:
+    """The excerpts without their lines that share a phrase with several other excerpts.
+
+    A footer that both kinds of text carry could end up in one dictionary alone, and would then
+    decide the score of every short text that has it.
+    """
+
+    def phrases(line: bytes) -> set[int]:
+        words = line.split()
+        return set(map(hash, zip(*(words[step:] for step in range(PHRASE_WORDS)))))
+
+    split = [[excerpt.split(b"\n") for excerpt in kind] for kind in kinds]
+    mentions = (set().union(*map(phrases, lines)) for kind in split for lines in kind)
+    distinct, counts = np.unique_counts(np.fromiter(chain.from_iterable(mentions), np.int64))
+    common = set(distinct[counts >= BOILERPLATE_EXCERPTS].tolist())
+    return [
+        [b"\n".join(line for line in lines if common.isdisjoint(phrases(line))) for lines in kind]
+        for kind in split
+    ]
 
 
 def _blocks(text: bytes) -> list[bytes]:
