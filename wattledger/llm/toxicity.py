@@ -100,7 +100,7 @@ def train_toxicity(
     positive = sample_ids(confirmed, id_column, max_confirmed)
     unlabelled = sample_ids(documents, id_column, max_unlabelled)
     with materialized(texts_of(documents, positive, unlabelled, id_column, text)) as examples:
-        vocabulary = _telling_terms(examples)
+        vocabulary = _telling_terms(examples, prior)
         features, is_positive = _collect_features(examples, vocabulary)
     weights, bias = fit_positive_unlabelled(features, is_positive, len(vocabulary.terms), prior)
     return ToxicityModel(vocabulary, weights, bias)
@@ -195,8 +195,12 @@ def _term_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": names, "label": np.full(len(names), label), **sums})
 
 
-def _telling_terms(examples: DataFrame) -> Vocabulary:
-    """The terms that confirmed texts mention most clearly more often than unlabelled ones."""
+def _telling_terms(examples: DataFrame, prior: float) -> Vocabulary:
+    """The terms that confirmed texts mention most clearly more often than unlabelled ones.
+
+    In a large sample everyday words differ significantly too, but only slightly. A term must be
+    about twice as frequent in confirmed texts, or less so where a high prior allows no such lift.
+    """
     schema = "term string, label boolean, occurrences double, mentions double"
     totals = (
         examples.mapInArrow(_term_totals, schema)
@@ -218,8 +222,9 @@ def _telling_terms(examples: DataFrame) -> Vocabulary:
             toxic * F.log(toxic / (toxic + usual) / share)
             + usual * F.log(usual / (toxic + usual) / (1 - share))
         )
+        lift = (toxic / words.toxic) / (usual / words.usual)
         best = (
-            terms.where((toxic > share * (toxic + usual)) & (evidence >= MIN_EVIDENCE))
+            terms.where((lift > 2 / (1 + prior)) & (evidence >= MIN_EVIDENCE))
             .orderBy(evidence.desc(), "term")
             .limit(MAX_TERMS)
             .collect()
