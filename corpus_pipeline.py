@@ -19,8 +19,8 @@ from wattledger.sources.folders import materialize, scratch_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
-# A text that scores less shares hardly more than an alphabet with any learned language.
-MIN_LANGUAGE_SCORE = 0.15
+# Random letters of a known alphabet score about 0.2, and texts in a learned language 0.4 or more.
+MIN_LANGUAGE_SCORE = 0.25
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
