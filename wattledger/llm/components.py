@@ -23,9 +23,9 @@ def merged(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
 def connected_components(links: DataFrame) -> DataFrame:
     """`component`, the smallest reachable node, for each `node` that reaches a smaller one.
 
-    `links` has two columns of nodes. In each round a node takes its smallest neighbour as parent,
+    `links` has two columns of nodes. In each pass a node takes its smallest neighbour as parent,
     hands its other smaller neighbours over to that parent, and then skips to the parent's parent.
-    Paths halve each time, so the rounds grow with the logarithm of the longest one.
+    Paths halve each time, so the passes grow with the logarithm of the longest one.
 
     Links are grouped by their larger end only. The many links that point at the smallest node of
     a large component meet in a join, which is split, and never in one group.
