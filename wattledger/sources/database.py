@@ -30,7 +30,8 @@ class DatabaseTable:
     `properties` go to JDBC as they are, for instance `user` and `password`. Set `time_as_micros`
     for a database without a zone-aware timestamp: `tm` is then kept as microseconds since the
     epoch, which cannot shift in the hour that clocks repeat. `meter_id` names the meter of a
-    table that serves only one and so has no such column.
+    table that serves only one and so has no such column. `time_column` stands in for `tm` in a
+    table of something other than readings.
 
     Rows are added all at once and exactly once, by way of a staging table. Without `staged` they
     go in directly, which is faster, but an executor that is lost just after its commit inserts

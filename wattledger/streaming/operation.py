@@ -1,4 +1,4 @@
-"""One round of operating a readings table: ingest, sync, compaction and a summary, side by side."""
+"""Operating a readings table: ingest, sync, compaction and a summary, side by side."""
 
 from itertools import pairwise
 
