@@ -15,7 +15,7 @@ from wattledger.jobs.updates import consolidate, upsert
 from wattledger.schema import ORDERS, READINGS
 from wattledger.sources.folders import scratch_folder, shared_folder
 from wattledger.sources.layout import folder_grain_for, readings_layout
-from wattledger.sources.table import Batch, Table, store
+from wattledger.sources.table import Batch, store
 from wattledger.workers import BATCH_BYTES, prepare_workers
 
 
