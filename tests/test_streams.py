@@ -95,11 +95,11 @@ def test_ingest_remembers_the_last_time_over_a_batch_without_readings(spark, rig
 
 
 def test_polls_that_a_file_limit_puts_out_of_order_are_not_lost(spark, rig):
-    good = [(seq, f'[{{"tm":{seq}}}]') for seq in range(6)]
-    for delivery in (good[4:], [good[0], good[4], (-1, "")], [good[0], good[2], (-1, "")]):
+    good = [(seq, f'[{{"tm":{time}}}]') for seq, time in enumerate((0, 7, 8, 7, 4, 5))]
+    for delivery in (good[4:], [good[1], good[3], good[4], (-1, "")], [*good[:3], (-1, "")]):
         land(polls(spark, "seq body", *delivery).coalesce(1), rig.landing, "json")
     start_ingest(spark, rig.landing, rig.target, rig.checkpoint, max_files=1).awaitTermination()
-    assert values(rig.stored(), "seq") == [(0,), (2,), (4,), (5,)]
+    assert values(rig.stored(), "seq") == [(seq,) for seq in range(6)]
     assert values(rig.stored("_rejects"), "seq reason") == [(-1, "json")]
 
 
