@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from threading import Lock
@@ -102,8 +102,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """As `materialize`, for rows that are needed only within a block."""
-    with scratch_folder(rows.sparkSession) as scratch:
-        yield _through_files(rows, f"{scratch}/rows")
+    with scratch_tables(rows.sparkSession) as stored:
+        yield stored(rows)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `materialize`, whose tables are all removed when the block ends."""
+    with scratch_folder(spark) as scratch:
+        yield lambda rows: _through_files(rows, f"{scratch}/{uuid.uuid4().hex}")
 
 
 def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
