@@ -1,20 +1,20 @@
 """Properties of the executed plans that decide whether they hold at scale."""
 
-import re
-
 import pytest
 
+from tests.plans import assert_spreads, executed_nodes
 from tests.rows import at, readings, values
 from tests.settings import settings
 from wattledger.functions.periods import LOCAL_ZONE, UTC, UTC_DAYS, Calendar
 from wattledger.jobs import updates
 from wattledger.jobs.dashboard import usage_panel
 from wattledger.jobs.summaries import StoredSummary
-from wattledger.operators import compaction, copies, keys, polls, records, reports
+from wattledger.operators import compaction, copies, keys, lookups, polls, records, reports
 from wattledger.operators.series import even_blocks
 from wattledger.plans.catalog import QUERIES
 from wattledger.schema import READING_KEY
 from wattledger.sources.dataset import SCHEMAS, load, load_readings, path_of
+from wattledger.sources.folders import materialize
 from wattledger.sources.layout import readings_layout
 from wattledger.sources.table import store
 
@@ -66,33 +66,6 @@ def skewed(spark, folders, tmp_path_factory):
         yield folder
 
 
-def executed_nodes(result):
-    """Run a query and yield every node of the plan that it ended up with."""
-    execution = result._jdf.queryExecution()
-    execution.toRdd().count()
-    pending = [execution.executedPlan()]
-    while pending:
-        node = pending.pop()
-        yield node
-        if node.nodeName() == "AdaptiveSparkPlan":
-            pending.append(node.executedPlan())
-        elif node.nodeName().endswith("QueryStage"):
-            pending.append(node.plan())
-        else:
-            pending += [node.children().apply(n) for n in range(node.children().size())]
-
-
-def assert_spreads(result):
-    """No task gets a quarter of a large shuffle, and none joins all pairs or runs slow Python."""
-    for node in executed_nodes(result):
-        assert not re.search("Cartesian|NestedLoop|BatchEvalPython|Pandas", node.nodeName())
-        if node.nodeName() == "ShuffleQueryStage":
-            rows = node.shuffle().metrics().apply("shuffleRecordsWritten").value()
-            if rows > ROWS / 10:
-                sizes = list(node.mapStats().get().bytesByPartitionId())
-                assert max(sizes) < sum(sizes) / 4, node.shuffle().simpleString(10)
-
-
 def test_the_check_catches_a_window_per_meter(spark, skewed):
     lagged = "lag(p1) OVER (PARTITION BY meter_id ORDER BY tm)"
     with pytest.raises(AssertionError):
@@ -127,6 +100,24 @@ def test_a_time_stored_very_often_does_not_end_up_in_one_task(spark, skewed):
     assert_spreads(keys.with_new_ids(missing, READING_KEY, after=0))
 
 
+def test_missing_times_find_their_rows_without_gathering_a_hot_one(spark, skewed):
+    rows = load_readings(spark, skewed)
+    held = rows.where("id % 4 = 1")
+    times = materialize(copies.missing_times(rows, held), "times")
+    missing = copies.one_per_time(lookups.look_up(rows, times, READING_KEY))
+    assert_spreads(missing)
+    assert values(missing, "meter_id id") == values(copies.missing_rows(rows, held), "meter_id id")
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_with_hot_keys_equals_the_plain_join(spark, how):
+    key = "CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id div 8 END AS key"
+    rows = spark.range(8_000).selectExpr("id", key, "'own' AS count")
+    counted = rows.where("key < 500").groupBy("key").count().selectExpr("*", "2 * key AS value")
+    plain = rows.join(counted.drop("count"), "key", how)
+    assert values(lookups.look_up(rows, counted, ["key"], how)) == values(plain)
+
+
 def test_cursors_reach_a_hot_meter_without_gathering_it(spark, skewed):
     captured = load(spark, skewed, "meter_polls")
     cursors = spark.range(30).selectExpr("id AS meter_id", "5L AS last_seq")
