@@ -14,10 +14,15 @@ from tests.llm.corpus import documents, nulls_first, prose, vocabulary
 from tests.rows import values
 from wattledger.llm import byte_bpe
 from wattledger.llm.packing import pack, write_buckets
+from wattledger.llm.pre_tokens import pre_tokens
+
+# The split pattern as it is published with the rank files.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 BITS = [*" \n\t'sretlvmd!.19é漢😀́ \x1c\x85İΣ", "'re", "'ll", "  ", "\r\n", "<|endoftext|>"]
 ODD_ROWS = [(None, "no id " * 9), (None, None), (-1, ""), (-2, " "), (-3, "one id " * 9)]
 ODD_ROWS += [(-3, "two texts " * 9), *[(-4, "a repeated row " * 9)] * 3]
+ODD_ROWS += [(-5, "recent\u088f's digits 1\U00011de0's " * 9)]
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +38,7 @@ def library_encoder(ranks_file: str):
     lines = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding(
-        "whole", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "whole", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}
     ).encode_ordinary
 
 
@@ -52,6 +57,22 @@ def test_chunks_encode_like_the_whole_text_and_decode_to_it(spark, rows, length,
     assert all(np.frombuffer(row[3], "<u4").tolist() == row[1] for row in found)
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_character_is_classed_as_the_library_does(plane):
+    codes = (code for code in range(plane << 16, plane + 1 << 16) if not 0xD800 <= code < 0xE000)
+    text = "".join(f"a{chr(code)}1{chr(code)}!" for code in codes)
+    # The only merges join "a", "1" or "!" with a neighbouring byte, so the ids show each boundary.
+    tokens = {bytes([byte]) for byte in range(256)}
+    tokens |= {x for t in tokens for mark in (b"a", b"1", b"!") for x in (mark + t, t + mark)}
+    ranks = {token: rank for rank, token in enumerate(sorted(tokens))}
+    whole, single = (
+        tiktoken.Encoding("marks", pat_str=own, mergeable_ranks=ranks, special_tokens={})
+        for own in (PATTERN, "(?s).+")
+    )
+    found = [token for piece in pre_tokens(text) for token in single.encode_ordinary(piece)]
+    assert np.array_equal(found, whole.encode_ordinary(text))
+
+
 def test_decoding_joins_raw_bytes_and_gives_null_for_unknown_ids(spark):
     lists = "(1, array(165)), (2, array()), (3, NULL), (4, array(0, 50256)), (5, array(-1, NULL))"
     decoded = byte_bpe.decode(spark, vocabulary("byte_bpe_50k.tiktoken"))

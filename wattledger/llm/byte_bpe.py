@@ -11,14 +11,13 @@ are encoded as one span. A text that fits in one chunk has no seam, and skips th
 
 import base64
 from collections.abc import Iterable
-from functools import lru_cache, partial
+from functools import lru_cache
 from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,17 +25,13 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.batches import TokenCache, offsets_of
 from wattledger.llm.columns import once, readable
+from wattledger.llm.pre_tokens import pre_tokens
 from wattledger.workers import prepare_workers
 
-# The split pattern that belongs to the public byte-level rank files.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # Cutting a text can move the pattern's boundaries only within so many characters of the cut.
 _UNSURE = 3
 _CACHED_PIECES = 300_000
 
-_pre_tokens = partial(regex.compile(PATTERN).findall, concurrent=False)
-
 
 def encode(
     documents: DataFrame,
@@ -58,7 +53,7 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def encode_chunk(texts: pa.Array) -> pa.Array:
-        return _token_ids(ranks, (_pre_tokens(each.as_py()) for each in texts))
+        return _token_ids(ranks, (pre_tokens(each.as_py()) for each in texts))
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     is_long = (F.octet_length("text") > chunk_length).eqNullSafe(True)
@@ -110,7 +105,7 @@ def _pre_tokenised_chunks(rows: DataFrame, length: int, overlap: int) -> DataFra
 
     @F.arrow_udf("array<int>")
     def ends_of(chunks: pa.Array) -> pa.Array:
-        ends = (accumulate(map(len, _pre_tokens(each.as_py()))) for each in chunks)
+        ends = (accumulate(map(len, pre_tokens(each.as_py()))) for each in chunks)
         return pa.array([np.fromiter(each, np.int32) for each in ends], pa.list_(pa.int32()))
 
     document = F.struct("id", F.sha2("text", 256).alias("digest")).alias("document")
