@@ -1,12 +1,11 @@
 """Connected components: within one task, and over a table of links of any size."""
 
-from itertools import count
-
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.sources.folders import materialize, scratch_folder
+from wattledger.operators.lookups import look_up
+from wattledger.sources.folders import materialize, scratch_tables
 
 
 def merged(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -28,22 +27,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     Paths halve each time, so the passes grow with the logarithm of the longest one.
 
     Links are grouped by their larger end only. The many links that point at the smallest node of
-    a large component meet in a join, which is split, and never in one group.
+    a large component are only counted, and never meet in one task.
     """
     spark, ends = links.sparkSession, links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("target"))
     edges = edges.where("node != target")
-    with scratch_folder(spark) as scratch:
-        for number in count():
+    with scratch_tables(spark) as stored:
+        while True:
             parent = F.min("target").over(Window.partitionBy("node"))
-            hooked = edges.distinct().withColumn("parent", parent)
-            hooked.write.parquet(f"{scratch}/{number}")
-            hooked = spark.read.schema(hooked.schema).parquet(f"{scratch}/{number}")
-
+            hooked = stored(edges.distinct().withColumn("parent", parent))
             parents = hooked.where("target = parent").selectExpr("node AS parent", "parent AS next")
-            step = hooked.join(parents, "parent", "left")
-            if step.where("target != parent OR next IS NOT NULL").count() == 0:
+            skips = stored(hooked.groupBy("parent").count().join(parents, "parent"))
+            if skips.isEmpty() and hooked.where("target != parent").isEmpty():
                 return materialize(hooked.selectExpr("node", "parent AS component"), "components")
-            edges = step.selectExpr(
+            edges = look_up(hooked, skips, ["parent"], "left").selectExpr(
                 "if(target = parent, node, target) AS node", "coalesce(next, parent) AS target"
             )

@@ -1,20 +1,22 @@
 """Removing runs of lines that occurred earlier anywhere in the corpus.
 
 Every window of a few consecutive lines is hashed. The earliest occurrence of each window is found
-by an aggregate, which Spark combines before the shuffle, so a footer under a third of all
-documents costs no more than any other window. Only hashes and line numbers take part in that
-search; the texts are joined in once, to cut the lines out.
+by an aggregate, which Spark combines before the shuffle, and is broadcast for the most frequent
+windows. A footer under a third of all documents thus never gathers in one task. Only hashes and
+line numbers take part in that search; the texts are joined in once, to cut the lines out.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.columns import let, unused_name, with_fields
-from wattledger.sources.folders import materialize
+from wattledger.operators.lookups import look_up
+from wattledger.sources.folders import materialize, scratch_tables
 
 _MARGIN = " \t\r"
 # Two hashes of 64 bits: with one, a corpus of a trillion windows would have chance matches.
 _HASHES = ["hash_0", "hash_1"]
+_PLACE = "struct(document, first)"
 
 
 def remove_repeated_lines(
@@ -40,13 +42,16 @@ def remove_repeated_lines(
         ids.isNull().alias("nameless"), ids.alias("id"), F.xxhash64(text).alias("digest")
     )
     occurrences = documents.select(document.alias("document"), F.inline(_windows(text, window)))
-    key, covered = unused_name(), unused_name()
-    removals = _covered_lines(materialize(occurrences, "line-windows")).toDF(key, covered)
+    with scratch_tables(documents.sparkSession) as stored:
+        occurrences = stored(occurrences)
+        repeats = look_up(occurrences, stored(_repeated_windows(occurrences)), _HASHES)
+        removals = materialize(_covered_lines(repeats), "removed-lines")
 
+    key, covered = unused_name(), unused_name()
     removed = F.coalesce(covered, F.array().cast("array<int>"))
     remaining = F.when(F.size(removed) > 0, _without(text, removed)).otherwise(F.col(text))
     return with_fields(
-        documents.join(removals, document == F.col(key), "left"),
+        documents.join(removals.toDF(key, covered), document == F.col(key), "left"),
         F.struct(remaining.alias(text), removed.alias("removed_lines")),
     ).drop(key, covered)
 
@@ -73,21 +78,19 @@ def _windows(text: str, window: int) -> Column:
     return let(filled, all_windows)
 
 
-def _covered_lines(occurrences: DataFrame) -> DataFrame:
-    """Each document with later occurrences, and the merged line numbers that they cover."""
-    place = F.struct("document", "first")
-    repeated = (
+def _repeated_windows(occurrences: DataFrame) -> DataFrame:
+    """The windows that occur more than once, with their `earliest` place and their `count`."""
+    return (
         occurrences.groupBy(*_HASHES)
-        .agg(F.min(place).alias("earliest"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
+        .agg(F.expr(f"min({_PLACE}) AS earliest"), F.count("*").alias("count"))
+        .where("count > 1")
     )
+
+
+def _covered_lines(repeats: DataFrame) -> DataFrame:
+    """Each document with later occurrences, and the merged line numbers that they cover."""
     lines = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
-    return (
-        occurrences.join(materialize(repeated, "repeated-windows"), _HASHES)
-        .where(place != F.col("earliest"))
-        .groupBy("document")
-        .agg(F.sort_array(lines))
-    )
+    return repeats.where(f"{_PLACE} != earliest").groupBy("document").agg(F.sort_array(lines))
 
 
 def _without(text: str, numbers: Column) -> Column:

@@ -18,8 +18,9 @@ from xxhash import xxh64_intdigest
 from wattledger.llm.columns import unused_name
 from wattledger.llm.components import connected_components, merged
 from wattledger.llm.vantage_trees import build_tree, close_pairs, leaves_of
+from wattledger.operators.lookups import look_up
 from wattledger.session import shuffle_partitions
-from wattledger.sources.folders import materialize
+from wattledger.sources.folders import materialize, materialized
 from wattledger.workers import prepare_workers
 
 SEED = 42
@@ -73,10 +74,12 @@ def simhash_groups(
     own_print = fingerprints(F.col(text).cast("binary")).alias("fingerprint")
     rows = documents.select(F.col(id_column).cast("long").alias("id"), own_print)
     rows = materialize(rows, "fingerprints")
-    distinct = rows.dropna().groupBy("fingerprint").agg(F.min("id").alias("node"))
-    distinct = materialize(distinct, "distinct-fingerprints")
-    groups = distinct.join(connected_components(_links(distinct, max_distance)), "node", "left")
-    return rows.join(groups, "fingerprint", "left").select(
+    totals = F.min("id").alias("node"), F.count("*").alias("count")
+    with materialized(rows.groupBy("fingerprint").agg(*totals)) as distinct:
+        nodes = distinct.select("fingerprint", "node").dropna()
+        components = connected_components(_links(nodes, max_distance))
+        groups = materialize(distinct.join(components, "node", "left"), "fingerprint-groups")
+    return look_up(rows, groups, ["fingerprint"], "left").select(
         F.col("id").alias(id_column),
         "fingerprint",
         F.expr("nvl2(id, coalesce(component, node), NULL) AS component_id"),
