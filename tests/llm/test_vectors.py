@@ -8,8 +8,11 @@ import pytest
 
 from tests.llm.corpus import embeddings, smallest_reachable
 from tests.rows import values
+from tests.settings import settings
+from wattledger.llm import embedding_dedup
 from wattledger.llm.ball_trees import HIGHEST, LOWEST, Search, build_tree
 from wattledger.llm.cap_filters import FilterPlan, ProductCode, normalised, product_codes
+from wattledger.llm.components import connected_components
 from wattledger.llm.embedding_dedup import embedding_groups
 from wattledger.llm.top_k import top_matches
 
@@ -57,6 +60,25 @@ def test_links_and_groups_equal_brute_force(spark):
     assert values(found) == [(n, linked[n].sum() - 1, first) for n, first in components.items()]
 
 
+def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    centre = random.standard_normal(64)
+    noise = np.repeat([0.05, 0.48], [6000, 4])[:, None] * random.standard_normal((6004, 64))
+    units, edges = normalised(centre + noise), []
+
+    def counting(links):
+        edges.append(links.distinct().count())
+        return connected_components(links)
+
+    monkeypatch.setattr(embedding_dedup, "connected_components", counting)
+    # Short batches cut the group into over 300 bundles, which would make 45,000 pairs.
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
+        found = values(embedding_groups(embeddings(spark, enumerate(units)), recall=1 - 1e-9))
+    n_links = (units @ units.T >= 0.9).sum(axis=1) - 1
+    assert found == [(n, links, 0 if links else n) for n, links in enumerate(n_links)]
+    assert 300 <= edges[0] < 5000
+
+
 def test_groups_of_odd_vectors(spark):
     alone = [*UNUSABLE, *UNUSABLE, [0.0, 0.0], [0.0, 0.0], [], [], [-1.0], [3.0, 1.0, 0.0, 0.0]]
     rows = [(20, [3.0, 1.0, 0.0]), (21, [3.0, 0.0, 1.0]), (22, [1e300, 0.0]), (23, [1e-300, 0.0])]

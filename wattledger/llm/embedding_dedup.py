@@ -1,37 +1,42 @@
 """Near-duplicate embeddings by spherical-cap filters.
 
 Every vector is list-decoded to the filters that it passes, vectors are joined on their filters,
-and what the join finds is verified by the exact cosine. Two reductions keep groups of copies from
+and what the join finds is verified by the exact cosine. Three reductions keep groups of copies from
 turning into all of their pairs:
 
 - Equal vectors become one, with a count.
 - Vectors that have the same nearest filter and link with one leader form a bundle of bounded size.
-  A bundle enters the join once, with the filters of all its members. Links within it are counted on
-  the spot, and two tight bundles are linked in full by the triangle inequality alone.
+  Links within it are counted on the spot.
+- Bundles that lie within half the linking angle of one centre form a clique of any size, in which
+  all vectors link by the triangle inequality. Any other bundle stands alone as one. A clique
+  enters the join once, with the filters of all its members, and two cliques that are close enough
+  are linked in full without looking at a member.
 
 The join carries a short sketch instead of the vector, so its cost is the same in any dimension.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.batches import matrix_of, offsets_of
 from wattledger.llm.cap_filters import SKETCH_BITS, FilterPlan, normalised, product_codes, sketches
 from wattledger.llm.columns import is_finite
 from wattledger.llm.components import connected_components
-from wattledger.sources.folders import materialize
+from wattledger.operators.lookups import look_up
+from wattledger.sources.folders import materialize, scratch_tables
 from wattledger.workers import prepare_workers
 
 MAX_BUNDLE = 1024
 
 _SKETCH = [f"sketch_{word}" for word in range(SKETCH_BITS // 64)]
+_OUTLINE = ["centre", "radius", "weight", *_SKETCH]
 # Sketches may differ by this many standard deviations more than a linked pair's do on average.
 _SKETCH_SLACK = 5.5
 # Rounding leaves angles unsure by less than this; such cases go to the exact check.
@@ -62,25 +67,30 @@ def embedding_groups(
     ids = F.col(id_column).cast("long").alias("id")
     rows = embeddings.select(ids, F.col(vector).alias("vector"))
     usable = F.expr("id IS NOT NULL AND exists(vector, x -> x != 0)") & is_finite("vector")
-    digest = F.expr("struct(xxhash64(0, vector) AS high, xxhash64(1, vector) AS low)")
-    rows = rows.withColumn("digest", F.when(usable, digest))
+    # A row that links with nothing is known by its id, so that all such rows do not share a key.
+    digest = F.when(usable, _digest("vector", 0)).otherwise(_digest("id", 2))
+    rows = rows.withColumn("digest", digest)
     distinct = (
-        rows.where("digest IS NOT NULL")
+        rows.where(usable)
         .groupBy("digest")
         .agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector"))
         .toDF("digest", "node", "copies", "vector")
     )
-    distinct = materialize(distinct, "distinct-vectors")
-
-    plan = FilterPlan(distinct.count(), threshold, recall)
-    bundles = materialize(_bundles(distinct, plan), "vector-bundles")
-    return rows.join(_link(bundles, threshold), "digest", "left").select(
+    with scratch_tables(embeddings.sparkSession) as stored:
+        distinct = stored(distinct)
+        bundles = stored(_bundles(distinct, FilterPlan(distinct.count(), threshold, recall)))
+        groups = materialize(_link(bundles, threshold, stored), "vector-groups")
+    return look_up(rows, groups, ["digest"], "left").select(
         F.col("id").alias(id_column),
         F.expr("nvl(n_links, 0) AS n_links"),
         F.expr("coalesce(component, id) AS component_id"),
     )
 
 
+def _digest(column: str, seed: int) -> Column:
+    return F.expr(f"struct(xxhash64({seed}, {column}) high, xxhash64({seed + 1}, {column}) low)")
+
+
 def _bundles(distinct: DataFrame, plan: FilterPlan) -> DataFrame:
     """One row per `bundle`, which is named after its leader, the member with the smallest id."""
 
@@ -101,8 +111,11 @@ def _bundles(distinct: DataFrame, plan: FilterPlan) -> DataFrame:
 
     kind = distinct.schema["vector"].dataType.simpleString()
     schema = f"""
-        bundle long, centre array<double>, radius double, weight long, filters array<long>,
-        members array<struct<digest: struct<high: long, low: long>, node: long, links: long>>,
+        bundle long, nearest long, centre array<double>, radius double, weight long,
+        filters array<long>,
+        members array<struct<
+            digest: struct<high: long, low: long>, node: long, copies: long, links: long
+        >>,
         content array<struct<node: long, copies: long, vector: {kind}>>,
         {", ".join(f"{word} long" for word in _SKETCH)}
     """
@@ -127,7 +140,8 @@ def _bundled(rows: pa.RecordBatch, plan: FilterPlan) -> pa.RecordBatch:
     for number in np.flatnonzero(sizes > 1):
         own = order[offsets[number] : offsets[number + 1]]
         links[own] = _linked(vectors[own], vectors[own], plan.threshold) @ copies[own] - 1
-    angles = np.arccos(np.vecdot(units, units[followed]).clip(-1, 1))
+    centres = normalised(np.add.reduceat(units[order], offsets[:-1]))
+    angles = np.arccos(np.vecdot(units, centres[bundle_of]).clip(-1, 1))
 
     decoded = (code.decode(units) for code in product_codes(plan, units.shape[1]))
     passing, filters = map(np.concatenate, zip(*decoded))
@@ -142,13 +156,14 @@ def _bundled(rows: pa.RecordBatch, plan: FilterPlan) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "bundle": rows["node"].take(leaders),
-            "centre": pa.array(list(units[leaders])),
+            "nearest": rows["nearest"].take(leaders),
+            "centre": pa.array(list(centres)),
             "radius": np.maximum.reduceat(angles[order], offsets[:-1]),
             "weight": np.add.reduceat(copies[order], offsets[:-1]),
             "filters": entries.sort_by("bundle")["filter_distinct"].combine_chunks(),
-            "members": per_bundle("digest", "node", "links"),
+            "members": per_bundle("digest", "node", "copies", "links"),
             "content": per_bundle("node", "copies", "vector"),
-            **dict(zip(_SKETCH, sketches(units[leaders]).T)),
+            **dict(zip(_SKETCH, sketches(centres).T)),
         }
     )
 
@@ -165,15 +180,24 @@ def _leaders(units: np.ndarray, nearest: np.ndarray, threshold: float) -> np.nda
     return followed
 
 
-def _link(bundles: DataFrame, threshold: float) -> DataFrame:
-    """`n_links` and `component` for the `digest` of each distinct vector."""
-    pairs = materialize(_close_bundles(bundles, math.acos(threshold)), "bundle-pairs")
+def _link(
+    bundles: DataFrame, threshold: float, stored: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`n_links`, `component` and the `count` of rows for the `digest` of each distinct vector."""
+    max_angle = math.acos(threshold)
+    joined = stored(_joined_bundles(bundles, max_angle))
+    parts = _as_parts_of_cliques(bundles, joined)
+    pairs = stored(_close_cliques(parts, max_angle))
     whole = pairs.where("wholly_linked")
-    unsure = _with_sides(pairs.where("NOT wholly_linked").select("a", "b"), bundles, "content")
+
+    unsure = pairs.where("NOT wholly_linked").select("a", "b")
+    unsure = _per_bundle(_per_bundle(unsure, joined, "a"), joined, "b")
+    contents = _with_sides(unsure, bundles, "bundle", "content")
     schema = "a long, b long, node long, more long"
-    checked = materialize(unsure.mapInArrow(partial(_verify, threshold), schema), "verified-links")
+    checked = stored(contents.mapInArrow(partial(_verify, threshold), schema))
 
-    components = connected_components(whole.select("a", "b").union(checked.select("a", "b")))
+    links = whole.select("a", "b").union(checked.select("a", "b"))
+    components = connected_components(links.union(joined.select("bundle", "clique")))
     for_all_members = (
         whole.selectExpr("stack(2, a, b_weight, b, a_weight) AS (bundle, weight)")
         .groupBy("bundle")
@@ -181,44 +205,100 @@ def _link(bundles: DataFrame, threshold: float) -> DataFrame:
     )
     for_single_members = checked.groupBy("node").agg(F.sum("more").alias("more"))
     return (
-        bundles.join(components.withColumnRenamed("node", "bundle"), "bundle", "left")
-        .join(for_all_members, "bundle", "left")
-        .selectExpr("coalesce(component, bundle) AS component", "shared", "inline(members)")
+        parts.join(components.withColumnRenamed("node", "bundle"), "bundle", "left")
+        .join(_per_bundle(for_all_members, joined, "bundle"), "bundle", "left")
+        .selectExpr(
+            "coalesce(component, bundle) AS component",
+            "weight - own_weight + nvl(shared, 0) AS shared",
+            "inline(members)",
+        )
         .join(for_single_members, "node", "left")
-        .selectExpr("digest", "component", "links + nvl(shared, 0) + nvl(more, 0) AS n_links")
+        .selectExpr(
+            "digest", "component", "links + shared + nvl(more, 0) AS n_links", "copies AS count"
+        )
+    )
+
+
+def _joined_bundles(bundles: DataFrame, max_angle: float) -> DataFrame:
+    """The tight bundles that lie around the heaviest one of their nearest filter, its anchor.
+
+    Each gets the anchor's name as its `clique`, and the `outline` of that whole clique.
+    """
+    half = f"{max_angle / 2 - 2 * _ANGLE_SLACK}D"
+    tight = bundles.where(f"weight > 1 AND radius < {half}").select("bundle", "nearest", *_OUTLINE)
+    heaviest = F.max(F.struct("weight", "bundle", "centre", *_SKETCH)).alias("anchor")
+    anchors = tight.groupBy("nearest").agg(heaviest, F.count("*").alias("rivals"))
+    around = (
+        tight.join(anchors.where("rivals > 1"), "nearest")
+        .withColumn("reach", _angle("centre", "anchor.centre") + F.col("radius"))
+        .where(f"reach < {half} OR bundle = anchor.bundle")
+        .withColumn("clique", F.col("anchor.bundle"))
+    )
+    outline = F.struct(
+        (F.max("reach") + _ANGLE_SLACK).alias("radius"),
+        F.sum("weight").alias("weight"),
+        *(F.first(f"anchor.{name}").alias(name) for name in ("centre", *_SKETCH)),
+    )
+    outlines = around.groupBy("clique").agg(outline.alias("outline"))
+    return around.select("bundle", "clique").join(outlines, "clique")
+
+
+def _as_parts_of_cliques(bundles: DataFrame, joined: DataFrame) -> DataFrame:
+    """Every bundle with its `clique`, and with the clique's outline in place of its own."""
+    return bundles.join(joined, "bundle", "left").select(
+        "bundle",
+        "filters",
+        "members",
+        F.col("weight").alias("own_weight"),
+        F.coalesce("clique", "bundle").alias("clique"),
+        *(F.coalesce(f"outline.{name}", name).alias(name) for name in _OUTLINE),
     )
 
 
-def _close_bundles(bundles: DataFrame, max_angle: float) -> DataFrame:
-    """The bundles `a` and `b` that share a filter and lie close enough to hold a link."""
-    entries = bundles.select("bundle", "radius", *_SKETCH, F.explode("filters").alias("filter"))
+def _per_bundle(rows: DataFrame, joined: DataFrame, column: str) -> DataFrame:
+    """A row for each bundle of the clique that `column` names, with that bundle in its place."""
+    spread = rows.join(joined.selectExpr(f"clique AS {column}", "bundle AS part"), column, "left")
+    return spread.withColumn(column, F.coalesce("part", column)).drop("part")
+
+
+def _close_cliques(parts: DataFrame, max_angle: float) -> DataFrame:
+    """The cliques `a` and `b` that share a filter and lie close enough to hold a link."""
+    columns = ["clique", "radius", *_SKETCH, F.explode("filters").alias("filter")]
+    entries = parts.where("weight = own_weight").select(columns)
+    entries = entries.union(parts.where("weight > own_weight").select(columns).distinct())
     share = f"least(({max_angle}D + a.radius + b.radius) / pi(), 1)"
     expected = f"{SKETCH_BITS} * {share}"
     allowed = f"{expected} + {_SKETCH_SLACK}D * sqrt({expected} * (1 - {share})) + 1"
     differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _SKETCH)
-    condition = f"a.filter = b.filter AND a.bundle < b.bundle AND {differing} <= {allowed}"
+    condition = f"a.filter = b.filter AND a.clique < b.clique AND {differing} <= {allowed}"
     candidates = (
         entries.alias("a")
         .join(entries.alias("b").hint("merge"), F.expr(condition))
-        .selectExpr("a.bundle AS a", "b.bundle AS b")
+        .selectExpr("a.clique AS a", "b.clique AS b")
         .distinct()
     )
-    cosine = "reduce(zip_with(a_centre, b_centre, (x, y) -> x * y), 0D, (total, x) -> total + x)"
+    anchors = parts.where("bundle = clique")
     return (
-        _with_sides(candidates, bundles, "centre", "radius", "weight")
+        _with_sides(candidates, anchors, "clique", "centre", "radius", "weight")
         .where("size(a_centre) = size(b_centre)")
-        .withColumn("beyond", F.expr(f"acos(greatest(least({cosine}, 1), -1)) - {max_angle}D"))
+        .withColumn("beyond", _angle("a_centre", "b_centre") - max_angle)
         .withColumn("spread", F.expr(f"a_radius + b_radius + {_ANGLE_SLACK}D"))
         .where("beyond <= spread")
         .selectExpr("a", "b", "a_weight", "b_weight", "beyond < -spread AS wholly_linked")
     )
 
 
-def _with_sides(pairs: DataFrame, bundles: DataFrame, *columns: str) -> DataFrame:
-    """Add some columns of both bundles of each pair, as `a_<column>` and `b_<column>`."""
+def _angle(left: str, right: str) -> Column:
+    """The angle between two unit vectors of one length."""
+    cosine = f"reduce(zip_with({left}, {right}, (x, y) -> x * y), 0D, (total, x) -> total + x)"
+    return F.expr(f"acos(least(greatest({cosine}, -1), 1))")
+
+
+def _with_sides(pairs: DataFrame, rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Add some columns of the rows whose `key` is `a` and `b`, as `a_<column>` and `b_<column>`."""
     for side in "ab":
         renamed = (f"{name} AS {side}_{name}" for name in columns)
-        pairs = pairs.join(bundles.selectExpr(f"bundle AS {side}", *renamed), side)
+        pairs = pairs.join(rows.selectExpr(f"{key} AS {side}", *renamed), side)
     return pairs
 
 
