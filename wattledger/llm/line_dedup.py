@@ -48,10 +48,12 @@ def remove_repeated_lines(
         removals = materialize(_covered_lines(repeats), "removed-lines")
 
     key, covered = unused_name(), unused_name()
+    # The removals grow with the corpus, so they are never broadcast. Hashing leaves texts unsorted.
+    removals = removals.toDF(key, covered).hint("shuffle_hash")
     removed = F.coalesce(covered, F.array().cast("array<int>"))
     remaining = F.when(F.size(removed) > 0, _without(text, removed)).otherwise(F.col(text))
     return with_fields(
-        documents.join(removals.toDF(key, covered), document == F.col(key), "left"),
+        documents.join(removals, document == F.col(key), "left"),
         F.struct(remaining.alias(text), removed.alias("removed_lines")),
     ).drop(key, covered)
 
