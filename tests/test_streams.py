@@ -19,7 +19,7 @@ from wattledger.sources.dataset import SCHEMAS, load
 from wattledger.sources.landing import arriving, land
 from wattledger.sources.table import Table
 from wattledger.streaming import panels
-from wattledger.streaming.copies import start_copy, start_lag_watch, start_sync
+from wattledger.streaming.copies import lag_findings, start_copy, start_lag_watch, start_sync
 from wattledger.streaming.polls import start_failure_alerts, start_ingest
 from wattledger.streaming.replication import journal_of, live_records, replicate_between, subscribe
 from wattledger.streaming.summaries import start_closed_days, start_summary
@@ -215,17 +215,35 @@ def test_continuous_sync_keeps_ids_unique(rig):
     assert keys == [(number, f"A{number}") for number in sorted({number for number, _ in keys})]
 
 
-def test_later_arrivals_correct_and_withdraw_lag_findings(spark, rig):
-    def start():
-        replica = arriving(spark, f"{rig.landing}_replica", KEYED_READINGS)
-        primary = rig.stream(READINGS)
-        return start_lag_watch(primary, replica, rig.target, rig.checkpoint, folder_grain="year")
+def watch_lag(rig):
+    replica = arriving(rig.spark, f"{rig.landing}_replica", KEYED_READINGS)
+    primary = rig.stream(READINGS)
+    return start_lag_watch(primary, replica, rig.target, rig.checkpoint, folder_grain="year")
 
+
+@pytest.mark.parametrize("fold_after", [1, 64], ids=["folded", "appended"])
+def test_later_arrivals_correct_and_withdraw_lag_findings(spark, rig, monkeypatch, fold_after):
+    monkeypatch.setattr("wattledger.streaming.copies.FOLD_AFTER", fold_after)
     for primary, replica in zip(rig.split("meter_readings"), rig.split("replica_readings")):
         land(primary, rig.landing)
         land(replica, f"{rig.landing}_replica")
-        run_with_stops(lambda: start().awaitTermination())
-    rig.assert_equals_query(rig.stored(), "replica_lag_stream")
+        run_with_stops(lambda: watch_lag(rig).awaitTermination())
+    rig.assert_equals_query(lag_findings(spark, rig.target), "replica_lag_stream")
+
+
+def test_an_arrival_writes_only_the_lag_finding_that_it_changes(spark, rig):
+    def deliver(primary, replica):
+        land(readings(spark, "tm loaded_at", *replica), f"{rig.landing}_replica")
+        rig.deliver(readings(spark, "tm loaded_at", *primary), partial(watch_lag, rig))
+        return values(lag_findings(spark, rig.target), "tm lag_seconds")
+
+    a, b, c = (f"2024-01-0{day}" for day in (1, 2, 3))
+    noon = [(time, "2024-02-01 12:00") for time in (a, b, c)]
+    assert deliver(noon, [(c, "2024-02-01 14:00")]) == [(a, None), (b, None), (c, 7200)]
+    before = Table(spark, rig.target).version
+    assert deliver(noon, [(a, "2024-02-01 13:00")]) == [(b, None), (c, 7200)]
+    assert values(Table(spark, rig.target).appended_since(before), "tm withdrawn") == [(a, True)]
+    assert deliver([(a, "2024-02-01 11:59")], noon[2:]) == [(a, 3660), (b, None)]
 
 
 def test_a_small_batch_writes_only_its_own_rows(spark, rig, sixteen_buckets, monkeypatch):

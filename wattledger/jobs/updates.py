@@ -81,14 +81,16 @@ def upsert(table: Table, updates: DataFrame, key: Sequence[str], keep: str = "tr
         merge_into(table, updates, newer_wins)
 
 
-def consolidate(table: Table, max_folders: int = 1) -> None:
+def consolidate(
+    table: Table, max_folders: int = 1, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
     """Rewrite the partitions that appends have split over more folders than that.
 
-    Rows stay as they are, and others may go on appending meanwhile.
+    Rows stay as they are unless `fold` reduces them, and others may go on appending meanwhile.
     """
     partitions = (table.version.folders_of([name]) for name in table.version.partitions())
     if split := [folder for own in partitions if len(own) > max_folders for folder in own]:
-        table.commit(table.stage(table.rows_in(split)), split)
+        table.commit(table.stage(fold(table.rows_in(split))), split)
 
 
 def move_rows(

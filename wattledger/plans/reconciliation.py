@@ -18,7 +18,7 @@ from wattledger.sources.folders import workspace
 from wattledger.sources.landing import arriving
 from wattledger.sources.layout import folder_grain_for, readings_layout
 from wattledger.sources.table import Table
-from wattledger.streaming.copies import start_lag_watch, start_sync
+from wattledger.streaming.copies import lag_findings, start_lag_watch, start_sync
 from wattledger.streaming.replay import replay
 
 
@@ -232,4 +232,4 @@ def replica_lag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     arrivals = [rows.select(*READING_KEY, "loaded_at") for rows in (primary, replica)]
     replay(arrivals, "loaded_at", start)
-    return Table(spark, target).rows()
+    return lag_findings(spark, target)

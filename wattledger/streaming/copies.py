@@ -6,14 +6,15 @@ therefore looked up in stored tables, by the times of each batch, and not held i
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.functions.periods import HOUR, elapsed_seconds, micros
 from wattledger.jobs.readings import insert_readings
-from wattledger.jobs.updates import upsert, with_keys_of
+from wattledger.jobs.updates import consolidate, with_keys_of
 from wattledger.operators.copies import insertable, missing_rows
+from wattledger.operators.groups import least_row
 from wattledger.operators.ranges import timed
 from wattledger.schema import INGESTED_VALUES, OWN_KEYS, READING_KEY
 from wattledger.session import in_parallel
@@ -23,6 +24,8 @@ from wattledger.streaming.runner import for_each_batch
 
 # This bounds the list of file names that a batch collects. Further files wait for the next batch.
 FILES_PER_BATCH = 10_000
+# A period's lag findings lose their superseded rows once more batches than this have added some.
+FOLD_AFTER = 64
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -78,7 +81,8 @@ def start_lag_watch(
     """Keep a table of the readings that reached the replica later than `allowed`, or never.
 
     `<target>_arrivals` logs when each side stored each time. A batch judges all of its times
-    afresh against that log, so a later arrival corrects a finding or withdraws it.
+    afresh against that log, and appends the findings that it makes, corrects or withdraws. Its
+    cost thus follows its own size. Read the table through `lag_findings`.
     """
     spark = primary.sparkSession
     arrivals = timed(primary.selectExpr(*READING_KEY, "loaded_at AS primary_at")).unionByName(
@@ -87,28 +91,43 @@ def start_lag_watch(
     layout = readings_layout(folder_grain)
     findings = Table(spark, target, layout)
     log = Table(spark, f"{findings.path}_arrivals", layout).create(arrivals.schema)
-    in_time = f"unix_micros(replica_at) - unix_micros(primary_at) <= {micros(allowed)}"
-    is_finding = f"primary_at IS NOT NULL AND ({in_time}) IS NOT TRUE"
+
+    def is_finding(times: str) -> str:
+        lag = f"unix_micros({times}.replica_at) - unix_micros({times}.primary_at)"
+        return f"({times}.primary_at IS NOT NULL AND ({lag} <= {micros(allowed)}) IS NOT TRUE)"
+
+    def earliest(condition: str) -> Column:
+        sides = ("primary_at", "replica_at")
+        return F.struct(*(F.expr(f"min({n}) FILTER (WHERE {condition}) AS {n}") for n in sides))
 
     def judge(arrived: DataFrame, batch: Batch) -> None:
-        lags = (
+        news = (
             with_keys_of(arrived, log, READING_KEY)
-            .withColumn("in_batch", F.lit(False))
-            .unionByName(arrived.withColumn("in_batch", F.lit(True)))
+            .withColumn("logged", F.lit(True))
+            .unionByName(arrived.withColumn("logged", F.lit(False)))
             .groupBy(*READING_KEY)
-            .agg(
-                F.expr("min(primary_at) AS primary_at"),
-                F.expr("min(replica_at) AS replica_at"),
-                F.expr("any(in_batch) AS in_batch"),
-            )
-            .where("in_batch")
-            .drop("in_batch")
-            .withColumn("lag_seconds", elapsed_seconds("primary_at", "replica_at"))
+            .agg(earliest("logged").alias("old"), earliest("true").alias("new"))
+            .where(f"new != old AND ({is_finding('new')} OR {is_finding('old')})")
+            .selectExpr(*READING_KEY, "new.*", f"NOT {is_finding('new')} AS withdrawn")
         )
-        in_parallel(
-            spark,
-            lambda: upsert(findings, lags, READING_KEY, keep=is_finding),
-            lambda: log.append(arrived, batch),
+        found, logged = in_parallel(
+            spark, lambda: findings.create(news.schema).stage(news), lambda: log.stage(arrived)
         )
+        # The log comes last: a replayed batch that found itself there would have no news.
+        findings.commit(found, batch=batch)
+        log.commit(logged, batch=batch)
+        consolidate(findings, FOLD_AFTER, _standing)
 
     return for_each_batch(arrivals, judge, checkpoint, every)
+
+
+def lag_findings(spark: SparkSession, path: str) -> DataFrame:
+    """The findings of `start_lag_watch` as they stand, each with its lag in whole seconds."""
+    standing = _standing(Table(spark, path).rows()).drop("withdrawn")
+    return standing.withColumn("lag_seconds", elapsed_seconds("primary_at", "replica_at"))
+
+
+def _standing(findings: DataFrame) -> DataFrame:
+    """The last word on each reading, which has the earliest times, unless it is a withdrawal."""
+    order = ["primary_at", "replica_at IS NULL", "replica_at"]
+    return least_row(findings, READING_KEY, order).where("NOT withdrawn")
