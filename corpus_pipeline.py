@@ -3,8 +3,14 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns of `documents` and drop any others. An empty table stays empty, and
 texts of any length are handled whole.
+
+As a job, `spark-submit corpus_pipeline.py DATA_DIR FOLDER` keeps every stage's result in that
+folder, and resumes there if it is run again.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +20,9 @@ from wattledger.llm.line_dedup import remove_repeated_lines
 from wattledger.llm.packing import pack
 from wattledger.llm.secret_scan import redact_secrets, train_forest
 from wattledger.llm.simhash import drop_near_duplicates
+from wattledger.llm.stages import run_stages
 from wattledger.llm.starter_findings import starter_findings
+from wattledger.session import build_session
 from wattledger.sources.folders import materialize, scratch_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -74,16 +82,29 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, each to the stored result of the one before it."""
-    docs = queries.read_corpus(spark, sf_dir)
     *earlier, (last_name, last_stage) = STAGES
     with scratch_folder(spark) as scratch:
-        for name, stage in earlier:
-            stage(spark, docs, sf_dir).write.parquet(f"{scratch}/{name}")
-            docs = spark.read.parquet(f"{scratch}/{name}")
+        docs = spark.read.parquet(run_stages(spark, earlier, sf_dir, scratch)[-1].result)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 
+def main() -> None:
+    """Turn a data folder's documents into training sequences, skipping the finished stages."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("folder", help="where the results of all stages are kept")
+    parser.add_argument("--master", help="leave this out under spark-submit")
+    args = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wattledger").setLevel(logging.INFO)
+    run_stages(build_session(args.master), STAGES, args.data_dir, args.folder)
+
+
 def _recounted(docs: DataFrame, changed: Column) -> DataFrame:
     """The columns of `documents`, with `n_chars` brought up to date where the text changed."""
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     return docs.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
