@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from wattledger.operators.lookups import look_up
 from wattledger.sources.folders import materialize, scratch_tables
 
+LANES = 4096
+
 
 def merged(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Each position's smallest reachable position, given those so far and some more links."""
@@ -26,16 +28,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     hands its other smaller neighbours over to that parent, and then skips to the parent's parent.
     Paths halve each time, so the passes grow with the logarithm of the longest one.
 
-    Links are grouped by their larger end only. The many links that point at the smallest node of
-    a large component are only counted, and never meet in one task.
+    The links of a hub never meet in one task. Those to its smaller neighbours are dealt over
+    `LANES` groups, and those that point at it from larger ones are only counted.
     """
     spark, ends = links.sparkSession, links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("target"))
     edges = edges.where("node != target")
     with scratch_tables(spark) as stored:
         while True:
-            parent = F.min("target").over(Window.partitionBy("node"))
-            hooked = stored(edges.distinct().withColumn("parent", parent))
+            hooked = stored(_with_parents(edges.distinct()))
             parents = hooked.where("target = parent").selectExpr("node AS parent", "parent AS next")
             skips = stored(hooked.groupBy("parent").count().join(parents, "parent"))
             if skips.isEmpty() and hooked.where("target != parent").isEmpty():
@@ -43,3 +44,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             edges = look_up(hooked, skips, ["parent"], "left").selectExpr(
                 "if(target = parent, node, target) AS node", "coalesce(next, parent) AS target"
             )
+
+
+def _with_parents(edges: DataFrame) -> DataFrame:
+    """Add `parent`: the smallest `target` of a lane, and for that edge the node's smallest."""
+    in_lane = Window.partitionBy("node", "lane")
+    return (
+        edges.withColumn("lane", F.pmod(F.xxhash64("target"), LANES))
+        .withColumn("least", F.min("target").over(in_lane))
+        .withColumn("lane", F.expr("if(target = least, NULL, lane)"))
+        .select("node", "target", F.min("least").over(in_lane).alias("parent"))
+    )
