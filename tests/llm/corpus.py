@@ -1,8 +1,10 @@
 """Small corpora for the tests. All texts are made up, and so are the languages that they are in."""
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from random import Random
+from threading import Timer
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +67,17 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -
     return {node: root(node) for node in parents}
 
 
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
+    """Fail the jobs of a block that runs too long, as work in the square of a length would."""
+    timer = Timer(seconds, spark.sparkContext.cancelAllJobs)
+    timer.start()
+    try:
+        yield
+    finally:
+        timer.cancel()
+
+
 def _frame(spark: SparkSession, rows: Iterable[tuple], fields: dict) -> DataFrame:
     table = pa.Table.from_pylist([dict(zip(fields, row)) for row in rows], pa.schema(fields))
     extra = {name: F.lit("extra") for name in [*CLASHING, "odd.name"]}

@@ -41,7 +41,9 @@ def remove_repeated_lines(
     document = F.struct(
         ids.isNull().alias("nameless"), ids.alias("id"), F.xxhash64(text).alias("digest")
     )
-    occurrences = documents.select(document.alias("document"), F.inline(_windows(text, window)))
+    # In one projection with the windows, the whole text would be hashed again for each of them.
+    named = documents.select(document.alias("document"), F.col(text).alias("text"))
+    occurrences = named.select("document", F.inline(_windows("text", window)))
     with scratch_tables(documents.sparkSession) as stored:
         occurrences = stored(occurrences)
         repeats = look_up(occurrences, stored(_repeated_windows(occurrences)), _HASHES)
