@@ -5,6 +5,6 @@ its columns to the rows that it is given, replacing any of the same name. One th
 each other returns the id and its own columns only. Other columns therefore never get in the way.
 
 Tables that a job needs more than once are written to the folder in `spark.checkpoint.dir`, so the
-loss of an executor costs only its running tasks. A join on a key that may be hot reads both sides
-straight from a shuffle, which is the form in which adaptive execution splits it over many tasks.
+loss of an executor costs only the work since the last of them. A key that may be hot is counted
+first and broadcast, or its rows are dealt over many lanes.
 """
