@@ -100,7 +100,10 @@ def drop_near_duplicates(
     groups = simhash_groups(documents, shingle_words, max_distance, id_column, text)
     name = unused_name()
     surplus = groups.where(F.col(id_column) != F.col("component_id")).select(id_column).toDF(name)
-    kept = documents.join(surplus, F.col(id_column) == F.col(name), "left_anti")
+    kept = documents.join(surplus.hint("shuffle_hash"), F.col(id_column) == F.col(name), "anti")
+    # Looking for repeated rows sorts all texts, and there are none unless an id is repeated.
+    if groups.groupBy(F.col(id_column).alias(name)).count().where("count > 1").isEmpty():
+        return kept
     return kept.dropDuplicates([id_column, text])
 
 
