@@ -109,8 +109,10 @@ def _pre_tokenised_chunks(rows: DataFrame, length: int, overlap: int) -> DataFra
         return pa.array([np.fromiter(each, np.int32) for each in ends], pa.list_(pa.int32()))
 
     document = F.struct("id", F.sha2("text", 256).alias("digest")).alias("document")
+    # In one projection with the chunks, the whole text would be hashed again for each of them.
     return (
-        rows.select(document, F.posexplode(chunks_of(readable("text"))).alias("number", "chunk"))
+        rows.select(document, "text")
+        .select("document", F.posexplode(chunks_of(readable("text"))).alias("number", "chunk"))
         .groupBy("document", "number", "chunk")
         .agg(F.count("*").alias("copies"))
         .withColumn("ends", ends_of("chunk"))
