@@ -21,6 +21,12 @@ def executed_nodes(result):
             pending += [node.children().apply(n) for n in range(node.children().size())]
 
 
+def shuffled_rows(result):
+    """Run a query and count the rows that it wrote to all of its shuffles."""
+    stages = (node for node in executed_nodes(result) if node.nodeName() == "ShuffleQueryStage")
+    return sum(stage.shuffle().metrics().apply("shuffleRecordsWritten").value() for stage in stages)
+
+
 def assert_spreads(result):
     """No task gets a quarter of a large shuffle, and none joins all pairs or runs slow Python."""
     for node in executed_nodes(result):
